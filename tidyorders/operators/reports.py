@@ -209,3 +209,45 @@ def sentinel_counts(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("orders"),
     )
 
+
+
+def approx_customers_per_month(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct ordering customers per month."""
+    return orders.groupBy(month_of("order_date").alias("month")).agg(
+        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")
+    )
+
+
+def approx_line_value_quantiles(items: DataFrame, products: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line value per category.
+
+    ``percentile_approx`` keeps a bounded sketch per category (rank error at
+    most 1/accuracy of the group's lines) and returns values from the data.
+    """
+    lines = items_with_products(items, products, ("category",)).select(
+        "category", (F.col("quantity").cast("double") * F.col("unit_price").cast("double")).alias("_v")
+    ).where(F.col("_v").isNotNull())
+    q = F.percentile_approx("_v", [0.5, 0.9, 0.99], accuracy)
+    return lines.groupBy("category").agg(q.alias("_q")).select(
+        "category",
+        F.col("_q")[0].alias("p50"),
+        F.col("_q")[1].alias("p90"),
+        F.col("_q")[2].alias("p99"),
+    )
+
+
+def top_products_by_lines(items: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` products with the most lines, ties by product id.
+
+    Line counts per product are exact: a partially aggregated ``groupBy``
+    reduces every map task to one row per product before the shuffle, which
+    costs no more than a sketch and has no error.
+    """
+    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
+    top = counts.orderBy(F.col("est_lines").desc(), F.col("product_id").asc()).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(F.col("est_lines").desc(), F.col("product_id").asc()))
+        .cast("bigint").alias("rank"),
+        F.col("product_id").cast("bigint"),
+        F.col("est_lines").cast("bigint"),
+    )

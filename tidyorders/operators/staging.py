@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyorders.functions import standardize as S
+from tidyorders.sources.tables import EXPORT_TEXT_COLUMNS
 
 STAGING_COLUMNS = (
     "row_seq",
@@ -26,13 +27,9 @@ STAGING_COLUMNS = (
 )
 
 
-def clean_staging(raw: DataFrame) -> DataFrame:
-    """One typed staging row per export line; no row is dropped.
-
-    A single projection of native expressions: no shuffle, fully pipelined, and
-    only the twelve text columns plus ``row_seq`` and ``file_id`` are read.
-    """
-    return raw.select(
+def staging_columns() -> list[Column]:
+    """The typed staging columns as expressions over the raw export columns."""
+    return [
         F.col("row_seq").cast("bigint").alias("row_seq"),
         F.col("file_id").cast("bigint").alias("file_id"),
         S.parse_order_id("order_id").alias("order_id"),
@@ -48,7 +45,21 @@ def clean_staging(raw: DataFrame) -> DataFrame:
         S.impute_quantity("quantity").alias("clean_quantity"),
         S.standardize_date("order_date").alias("clean_order_date"),
         S.map_status("status").alias("clean_status"),
-    )
+    ]
+
+
+def clean_staging(raw: DataFrame) -> DataFrame:
+    """One typed staging row per export line; no row is dropped.
+
+    A single projection of native expressions: no shuffle, fully pipelined, and
+    only the twelve text columns plus ``row_seq`` and ``file_id`` are read.
+    """
+    return raw.select(*staging_columns())
+
+
+def clean_staging_with_raw(raw: DataFrame) -> DataFrame:
+    """Staging columns plus ``raw_<column>`` copies of the original text."""
+    return raw.select(*staging_columns(), *[F.col(c).alias(f"raw_{c}") for c in EXPORT_TEXT_COLUMNS])
 
 
 def add_identity_key(df: DataFrame, out: str = "identity_key") -> DataFrame:

@@ -20,13 +20,14 @@ from tidyorders.sources.tables import read_export_files, read_export_rows
 from tidyorders.sources.workspace import Workspace
 
 
-def _ws(spark: SparkSession, job: str) -> Workspace:
-    return Workspace.for_job(spark, job)
+def _ws(spark: SparkSession, tables_dir: str, job: str) -> Workspace:
+    """The job's workspace for this input folder (state never mixes inputs)."""
+    return Workspace.for_job(spark, job, tables_dir)
 
 
 def _tables(spark: SparkSession, tables_dir: str, job: str, write_all: bool = False):
     raw = read_export_rows(spark, tables_dir)
-    return pipeline.tables_from_export(raw, _ws(spark, job), write_all=write_all)
+    return pipeline.tables_from_export(raw, _ws(spark, tables_dir, job), write_all=write_all)
 
 
 # ---------------------------------------------------------------- staging
@@ -34,27 +35,27 @@ def _tables(spark: SparkSession, tables_dir: str, job: str, write_all: bool = Fa
 
 def clean_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed staging row per export line, written as the staging_orders stage."""
-    ws = _ws(spark, "clean_staging")
+    ws = _ws(spark, tables_dir, "clean_staging")
     return ws.save(_clean(read_export_rows(spark, tables_dir)), "staging_orders")
 
 
 def dedup_business_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First pass: earliest line per business key (staging_orders_deduped stage)."""
-    ws = _ws(spark, "dedup_business_key")
+    ws = _ws(spark, tables_dir, "dedup_business_key")
     staged = ws.save(_clean(read_export_rows(spark, tables_dir)), "staging_orders")
     return ws.save(dedup.dedup_keep_first(staged), "staging_orders_deduped")
 
 
 def dedup_order_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second pass: most complete, then latest, line per order id (staging_final)."""
-    ws = _ws(spark, "dedup_order_id")
+    ws = _ws(spark, tables_dir, "dedup_order_id")
     stages = pipeline.run_stages(read_export_rows(spark, tables_dir), ws, write_all=True)
     return stages.after_pass_2
 
 
 def stage_identity_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final staged rows with their customer identity key (staging_with_identity)."""
-    ws = _ws(spark, "stage_identity_keys")
+    ws = _ws(spark, tables_dir, "stage_identity_keys")
     return pipeline.run_stages(read_export_rows(spark, tables_dir), ws, write_all=True).with_identity
 
 
@@ -68,7 +69,7 @@ def dedup_order_line_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _built_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    ws = _ws(spark, f"build_{name}")
+    ws = _ws(spark, tables_dir, f"build_{name}")
     _stages, tables = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
     return ws.save(getattr(tables, name), name)
 
@@ -95,12 +96,12 @@ def build_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job with validated load; one summary row per target table."""
-    return pipeline.normalize_export(read_export_rows(spark, tables_dir), _ws(spark, "normalize_export"))
+    return pipeline.normalize_export(read_export_rows(spark, tables_dir), _ws(spark, tables_dir, "normalize_export"))
 
 
 def load_validated_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations per declared rule; the tables are loaded only when all are 0."""
-    ws = _ws(spark, "load_validated_tables")
+    ws = _ws(spark, tables_dir, "load_validated_tables")
     _stages, tables = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
     report, _committed = pipeline.load_tables(tables, ws)
     return report
@@ -161,7 +162,7 @@ def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_by_category_from_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue by category from the dirty export; customers are never built."""
-    ws = _ws(spark, "revenue_by_category_from_export")
+    ws = _ws(spark, tables_dir, "revenue_by_category_from_export")
     raw = read_export_rows(spark, tables_dir)
     final = ws.save(
         dedup.dedup_keep_most_complete(dedup.dedup_keep_first(_clean(raw))), "staging_final"
@@ -225,7 +226,7 @@ def orders_per_customer_histogram(spark: SparkSession, tables_dir: str) -> DataF
 
 def clean_flat_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Denormalized order lines, written as a table partitioned by order month."""
-    ws = _ws(spark, "clean_flat_export")
+    ws = _ws(spark, tables_dir, "clean_flat_export")
     _s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
     flat = reports.clean_flat_export(t.customers, t.products, t.orders, t.order_items)
     written = ws.save(flat.withColumn("order_month", F.trunc("order_date", "month")),
@@ -255,13 +256,13 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cell_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_export_rows(spark, tables_dir)
-    _s, t = pipeline.tables_from_export(raw, _ws(spark, "cell_footprint"))
+    _s, t = pipeline.tables_from_export(raw, _ws(spark, tables_dir, "cell_footprint"))
     return profile.cell_footprint(raw, t.as_dict())
 
 
 def count_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_export_rows(spark, tables_dir)
-    _s, t = pipeline.tables_from_export(raw, _ws(spark, "count_spellings"))
+    _s, t = pipeline.tables_from_export(raw, _ws(spark, tables_dir, "count_spellings"))
     return profile.count_spellings(raw, t.customers, t.products, t.orders)
 
 
@@ -270,7 +271,7 @@ def count_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_export_rows(spark, tables_dir)
-    s = pipeline.run_stages(raw, _ws(spark, "dedup_funnel"), write_all=True)
+    s = pipeline.run_stages(raw, _ws(spark, tables_dir, "dedup_funnel"), write_all=True)
     return profile.dedup_funnel(raw, s.after_pass_1, s.after_pass_2)
 
 
@@ -333,3 +334,337 @@ def map_status_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_export_rows(spark, tables_dir)
     return raw.select("row_seq", "status", S.map_status("status").alias("clean_status"))
 
+
+
+# ---------------------------------------------------------------- raw layer, quarantine, sinks
+
+
+def ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land export lines with file metadata; unknown files go to quarantine."""
+    from tidyorders.sources import raw as raw_layer
+
+    ws = _ws(spark, tables_dir, "ingest_export_files")
+    return raw_layer.ingest_export_files(
+        read_export_rows(spark, tables_dir), read_export_files(spark, tables_dir), ws
+    )
+
+
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead-letter table: one row per export line and failed reason."""
+    from tidyorders.operators import quality
+    from tidyorders.operators.staging import clean_staging_with_raw
+
+    ws = _ws(spark, tables_dir, "quarantine_bad_rows")
+    dead = quality.quarantine_rows(clean_staging_with_raw(read_export_rows(spark, tables_dir)))
+    return ws.save(dead, "dead_letters")
+
+
+def review_sample_per_defect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeatable review sample of at most 50 bad lines per reason."""
+    from tidyorders.operators import quality
+    from tidyorders.operators.staging import clean_staging_with_raw
+
+    ws = _ws(spark, tables_dir, "review_sample_per_defect")
+    dead = quality.quarantine_rows(clean_staging_with_raw(read_export_rows(spark, tables_dir)))
+    return ws.save(quality.review_sample(dead), "review_sample")
+
+
+def export_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the four tables as headered CSV and count the rows read back."""
+    from tidyorders.sources.csv_export import read_csv, write_csv
+    from tidyorders.sources.tables import TARGET_SCHEMAS
+
+    ws = _ws(spark, tables_dir, "export_tables_csv")
+    _s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
+    frames = []
+    for name, df in t.as_dict().items():
+        path = ws.path(f"csv/{name}")
+        write_csv(df, path)
+        back = read_csv(spark, path, TARGET_SCHEMAS[name])
+        frames.append(back.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def incremental_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger of files loaded batch by batch in arrival order."""
+    from tidyorders.plans.incremental import incremental_file_load as load
+
+    ws = _ws(spark, tables_dir, "incremental_file_load")
+    return load(read_export_rows(spark, tables_dir), read_export_files(spark, tables_dir), ws)
+
+
+def round_trip_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows surviving a flatten-and-normalize round trip unchanged, per table."""
+    from tidyorders.plans.roundtrip import round_trip
+
+    return round_trip(read_export_rows(spark, tables_dir), _ws(spark, tables_dir, "round_trip_tables"))
+
+
+# ---------------------------------------------------------------- lineage
+
+
+def dedup_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir, "dedup_lineage")
+    s = pipeline.run_stages(read_export_rows(spark, tables_dir), ws, write_all=True)
+    return dedup.dedup_lineage(s.staged, s.after_pass_1, s.after_pass_2)
+
+
+def row_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import lineage
+
+    ws = _ws(spark, tables_dir, "row_lineage")
+    s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws, write_all=True)
+    moves = ws.save(dedup.dedup_lineage(s.staged, s.after_pass_1, s.after_pass_2), "dedup_lineage")
+    return lineage.row_lineage(s.staged, moves, s.with_identity, t.customers, t.products)
+
+
+def product_spelling_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import lineage
+
+    raw = read_export_rows(spark, tables_dir)
+    _s, t = pipeline.tables_from_export(raw, _ws(spark, tables_dir, "product_spelling_map"))
+    return lineage.product_spelling_map(raw, t.products)
+
+
+def price_deviation_from_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import lineage
+    from tidyorders.sources.tables import read_table
+
+    staged = _clean(read_export_rows(spark, tables_dir))
+    return lineage.price_deviation_from_master(staged, read_table(spark, tables_dir, "product_master"))
+
+
+# ---------------------------------------------------------------- files
+
+
+def file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import files
+
+    raw = read_export_rows(spark, tables_dir)
+    s = pipeline.run_stages(raw, _ws(spark, tables_dir, "file_reconciliation"), write_all=False)
+    return files.file_reconciliation(read_export_files(spark, tables_dir), raw, s.after_pass_2)
+
+
+def duplicate_file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import files
+
+    return files.duplicate_file_deliveries(read_export_files(spark, tables_dir), read_export_rows(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import files
+
+    return files.late_arrival_report(read_export_files(spark, tables_dir), read_export_rows(spark, tables_dir))
+
+
+def resend_delay_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import files
+
+    ws = _ws(spark, tables_dir, "resend_delay_distribution")
+    s = pipeline.run_stages(read_export_rows(spark, tables_dir), ws, write_all=True)
+    moves = dedup.dedup_lineage(s.staged, s.after_pass_1, s.after_pass_2)
+    return files.resend_delay_distribution(moves, s.staged, read_export_files(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- SQL functions
+
+
+def sql_normalize_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register normalize_phone and normalize_date and use them from plain SQL."""
+    from tidyorders.functions.sql import register_normalize_functions
+
+    register_normalize_functions(spark)
+    read_export_rows(spark, tables_dir).createOrReplaceTempView("export_rows")
+    return spark.sql(
+        "SELECT row_seq, normalize_phone(phone) AS phone_norm, normalize_date(order_date) AS date_norm "
+        "FROM export_rows"
+    )
+
+
+# ---------------------------------------------------------------- masters and history
+
+
+def _read_master(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    from tidyorders.sources.tables import read_table
+
+    return read_table(spark, tables_dir, name)
+
+
+def upsert_customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge this load's customers into the earlier customers table, keeping ids."""
+    from tidyorders.operators import master
+
+    ws = _ws(spark, tables_dir, "upsert_customer_master")
+    _s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
+    old = _read_master(spark, tables_dir, "customer_master")
+    merged = ws.save(master.upsert_customers(old, t.customers), "merged_customers")
+    stamped = merged.join(old.select("identity_key", "loaded_at"), "identity_key", "left").withColumn(
+        "loaded_at",
+        F.when(F.col("change") == "unchanged", F.col("loaded_at")).otherwise(F.localtimestamp()),
+    )
+    ws.save(stamped, "customer_master")
+    return merged
+
+
+def upsert_product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge this load's products into the earlier products table, keeping ids."""
+    from tidyorders.operators import master
+
+    ws = _ws(spark, tables_dir, "upsert_product_master")
+    _s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
+    merged = master.upsert_products(_read_master(spark, tables_dir, "product_master"), t.products)
+    return ws.save(merged, "product_master")
+
+
+def customer_changes_since_last_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import master
+
+    _s, t = _tables(spark, tables_dir, "customer_changes_since_last_load")
+    return master.dimension_changes(
+        _read_master(spark, tables_dir, "customer_master"), t.customers, "identity_key", master.CUSTOMER_FIELDS
+    )
+
+
+def product_changes_since_last_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import master
+
+    _s, t = _tables(spark, tables_dir, "product_changes_since_last_load")
+    return master.dimension_changes(
+        _read_master(spark, tables_dir, "product_master"), t.products, "product_key", master.PRODUCT_FIELDS
+    )
+
+
+def customer_contact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import history
+
+    ws = _ws(spark, tables_dir, "customer_contact_history")
+    s = pipeline.run_stages(read_export_rows(spark, tables_dir), ws, write_all=False)
+    return history.contact_history(s.with_identity)
+
+
+# ---------------------------------------------------------------- identity
+
+
+def name_only_identity_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import identity
+
+    ws = _ws(spark, tables_dir, "name_only_identity_review")
+    s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
+    return ws.save(identity.name_only_identity_review(t.customers, t.orders, s.with_identity), "review_list")
+
+
+def shared_phone_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import identity
+
+    _s, t = _tables(spark, tables_dir, "shared_phone_identities")
+    return identity.shared_phone_identities(t.customers)
+
+
+def transitive_customer_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import identity
+
+    ws = _ws(spark, tables_dir, "transitive_customer_identity")
+    s = pipeline.run_stages(read_export_rows(spark, tables_dir), ws, write_all=False)
+    return identity.transitive_clusters(s.with_identity)
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_customers_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _s, t = _tables(spark, tables_dir, "approx_customers_per_month")
+    return reports.approx_customers_per_month(t.orders)
+
+
+def approx_line_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _s, t = _tables(spark, tables_dir, "approx_line_value_quantiles")
+    return reports.approx_line_value_quantiles(t.order_items, t.products)
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _s, t = _tables(spark, tables_dir, "approx_top_products")
+    return reports.top_products_by_lines(t.order_items)
+
+
+# ---------------------------------------------------------------- dirty export fixture
+
+
+def _star(spark: SparkSession, tables_dir: str):
+    from tidyorders.sources.tables import read_table
+
+    return [read_table(spark, tables_dir, n) for n in ("orders", "customer", "nation", "region", "part")]
+
+
+def flatten_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import noise
+
+    return noise.flatten_export(*_star(spark, tables_dir))
+
+
+def inject_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import noise
+
+    return noise.inject_duplicates(noise.flatten_export(*_star(spark, tables_dir))).select(
+        "order_key", "copy", "seq", "order_id"
+    )
+
+
+def inject_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import noise
+
+    copied = noise.inject_duplicates(noise.flatten_export(*_star(spark, tables_dir)))
+    return noise.inject_missing(copied).select("order_key", "copy", "email_na", "phone_empty", "quantity_empty")
+
+
+def inject_format_noise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import noise
+
+    return noise.inject_format_noise(noise.inject_duplicates(noise.flatten_export(*_star(spark, tables_dir))))
+
+
+def dirty_export_fixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.operators import noise
+
+    return noise.dirty_export(*_star(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_paths(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, str]:
+    ws = _ws(spark, tables_dir, job)
+    return ws.path("sink"), ws.path("checkpoint")
+
+
+def stream_clean_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.streaming import jobs as streams
+
+    sink, ckpt = _stream_paths(spark, tables_dir, "stream_clean_export")
+    return streams.stream_clean_export(spark, tables_dir, sink, ckpt, file_glob="export_rows.parquet")
+
+
+def stream_dedup_first_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.streaming import jobs as streams
+
+    sink, ckpt = _stream_paths(spark, tables_dir, "stream_dedup_first_arrival")
+    return streams.stream_dedup_first_arrival(spark, tables_dir, sink, ckpt, file_glob="export_rows.parquet")
+
+
+def stream_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.streaming import jobs as streams
+
+    sink, ckpt = _stream_paths(spark, tables_dir, "stream_arrivals_by_day")
+    return streams.stream_arrivals_by_day(
+        spark, tables_dir, read_export_files(spark, tables_dir), sink, ckpt, file_glob="export_rows.parquet"
+    )
+
+
+def stream_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tidyorders.streaming import jobs as streams
+
+    sink, ckpt = _stream_paths(spark, tables_dir, "stream_latest_status")
+    return streams.stream_latest_status(spark, tables_dir, sink, ckpt, file_glob="export_rows.parquet")

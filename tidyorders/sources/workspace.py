@@ -8,6 +8,7 @@ local session may fall back to a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,9 +46,17 @@ class Workspace:
         self.root = root.rstrip("/")
 
     @classmethod
-    def for_job(cls, spark: SparkSession, job: str) -> "Workspace":
-        """The workspace of a named job inside the session's shared folder."""
-        return cls(spark, f"{shared_folder(spark)}/tidyorders/{job}")
+    def for_job(cls, spark: SparkSession, job: str, source: str | None = None) -> "Workspace":
+        """The workspace of a named job inside the session's shared folder.
+
+        With ``source`` (the job's input location) each input gets its own
+        sub-folder, so stages, ledgers and stream checkpoints of one input are
+        never reused for another.
+        """
+        root = f"{shared_folder(spark)}/tidyorders/{job}"
+        if source is not None:
+            root += "/" + hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+        return cls(spark, root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
