@@ -43,26 +43,34 @@ def dedup_business_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First pass: earliest line per business key (staging_orders_deduped stage)."""
     ws = _ws(spark, tables_dir, "dedup_business_key")
     staged = ws.save(_clean(read_export_rows(spark, tables_dir)), "staging_orders")
-    return ws.save(dedup.dedup_keep_first(staged), "staging_orders_deduped")
+    kept = ws.save(dedup.dedup_keep_first(staged), "staging_orders_deduped")
+    return kept.select(
+        "row_seq", "order_id", "raw_name", "clean_email", "clean_phone", "product_key",
+        "clean_order_date", "clean_quantity", "clean_status",
+    )
 
 
 def dedup_order_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second pass: most complete, then latest, line per order id (staging_final)."""
     ws = _ws(spark, tables_dir, "dedup_order_id")
     stages = pipeline.run_stages(read_export_rows(spark, tables_dir), ws, write_all=True)
-    return stages.after_pass_2
+    return stages.after_pass_2.select(
+        "row_seq", "order_id", "clean_email", "clean_phone", "clean_status", "clean_quantity"
+    )
 
 
 def stage_identity_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final staged rows with their customer identity key (staging_with_identity)."""
     ws = _ws(spark, tables_dir, "stage_identity_keys")
-    return pipeline.run_stages(read_export_rows(spark, tables_dir), ws, write_all=True).with_identity
+    ident = pipeline.run_stages(read_export_rows(spark, tables_dir), ws, write_all=True).with_identity
+    return ident.select("row_seq", "order_id", "clean_email", "clean_phone", "raw_name", "identity_key")
 
 
 def dedup_order_line_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second pass keyed by (order_id, product_key), for multi-line exports."""
     staged = _clean(read_export_rows(spark, tables_dir))
-    return dedup.dedup_keep_most_complete(dedup.dedup_keep_first(staged), ("order_id", "product_key"))
+    kept = dedup.dedup_keep_most_complete(dedup.dedup_keep_first(staged), ("order_id", "product_key"))
+    return kept.select("order_id", "product_key", "row_seq", "clean_email", "clean_phone", "clean_quantity")
 
 
 # ---------------------------------------------------------------- builders

@@ -1,10 +1,322 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Reference SQL (DuckDB dialect) stating what the jobs return.
 
-Each entry reads the input tables as views named after them (``export_rows``,
-``export_files``, ...) and returns the same columns as the job. Tests compare
-the jobs with these statements on small inputs.
+Each statement reads the input tables as views named after them
+(``export_rows``, ``export_files``, ``customer_master``, ``product_master``,
+``orders``, ``customer``, ``nation``, ``region``, ``part``) and returns the
+same columns as the job of the same name. The statements are written from the
+job descriptions, independently of the Spark code, and the tests compare the
+two on small inputs. Surrogate ids use ``row_number()`` over the whole table,
+which is fine for a single-process reference but is exactly what the Spark
+jobs avoid.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+# Outer ASCII white space, as an RE2 character class.
+_WS = r"[ \t\n\r\f\v]"
+
+STAGED_CTE = rf"""
+stripped AS (
+  SELECT *, regexp_replace(order_date, '^{_WS}+|{_WS}+$', '', 'g') AS _d FROM export_rows
+),
+staged AS (
+  SELECT
+    row_seq,
+    file_id,
+    CASE WHEN regexp_matches(trim(order_id, ' '), '^[+-]?[0-9]+$')
+         THEN try_cast(trim(order_id, ' ') AS BIGINT) END AS order_id,
+    trim(customer_name, ' ') AS raw_name,
+    CASE WHEN lower(trim(email, ' ')) NOT IN ('', 'n/a') THEN lower(trim(email, ' ')) END AS clean_email,
+    nullif(regexp_extract(regexp_replace(phone, '[^0-9]', '', 'g'), '^1?([0-9]{{10}})$', 1), '') AS clean_phone,
+    trim(city, ' ') AS clean_city,
+    upper(trim(state, ' ')) AS clean_state,
+    replace(trim(product_name, ' '), '  ', ' ') AS raw_product_name,
+    lower(replace(trim(product_name, ' '), '  ', ' ')) AS product_key,
+    upper(substr(trim(category, ' '), 1, 1)) || lower(substr(trim(category, ' '), 2)) AS clean_category,
+    CASE WHEN regexp_matches(trim(unit_price, ' '), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+         THEN try_cast(try_cast(trim(unit_price, ' ') AS DECIMAL(38,10)) AS DECIMAL(18,2)) END AS clean_unit_price,
+    CASE WHEN quantity IS NULL OR trim(quantity, ' ') = '' THEN CAST(1 AS BIGINT)
+         WHEN regexp_matches(trim(quantity, ' '), '^[+-]?[0-9]+$')
+         THEN try_cast(trim(quantity, ' ') AS BIGINT) END AS clean_quantity,
+    coalesce(
+      CASE WHEN regexp_matches(_d, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$')
+                AND CAST(regexp_extract(_d, '^([0-9]{{4}})', 1) AS INT) > 0
+           THEN try_cast(printf('%04d-%02d-%02d',
+                  CAST(regexp_extract(_d, '^([0-9]+)-([0-9]+)-([0-9]+)$', 1) AS INT),
+                  CAST(regexp_extract(_d, '^([0-9]+)-([0-9]+)-([0-9]+)$', 2) AS INT),
+                  CAST(regexp_extract(_d, '^([0-9]+)-([0-9]+)-([0-9]+)$', 3) AS INT)) AS DATE) END,
+      CASE WHEN regexp_matches(_d, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$')
+                AND CAST(regexp_extract(_d, '([0-9]{{4}})$', 1) AS INT) > 0
+           THEN try_cast(printf('%04d-%02d-%02d',
+                  CAST(regexp_extract(_d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 3) AS INT),
+                  CAST(regexp_extract(_d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 1) AS INT),
+                  CAST(regexp_extract(_d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 2) AS INT)) AS DATE) END,
+      CASE WHEN regexp_matches(_d, '^[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}$')
+                AND CAST(regexp_extract(_d, '([0-9]{{4}})$', 1) AS INT) > 0
+           THEN try_cast(printf('%04d-%02d-%02d',
+                  CAST(regexp_extract(_d, '^([0-9]+)-([0-9]+)-([0-9]+)$', 3) AS INT),
+                  CAST(regexp_extract(_d, '^([0-9]+)-([0-9]+)-([0-9]+)$', 2) AS INT),
+                  CAST(regexp_extract(_d, '^([0-9]+)-([0-9]+)-([0-9]+)$', 1) AS INT)) AS DATE) END,
+      CASE WHEN regexp_matches(_d, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2}}$')
+           THEN try_cast(printf('%04d-%02d-%02d',
+                  CAST(regexp_extract(_d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 3) AS INT)
+                    + CASE WHEN CAST(regexp_extract(_d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 3) AS INT) >= 69
+                           THEN 1900 ELSE 2000 END,
+                  CAST(regexp_extract(_d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 1) AS INT),
+                  CAST(regexp_extract(_d, '^([0-9]+)/([0-9]+)/([0-9]+)$', 2) AS INT)) AS DATE) END
+    ) AS clean_order_date,
+    CASE lower(trim(status, ' '))
+      WHEN 'pending' THEN 'Pending' WHEN 'shipped' THEN 'Shipped'
+      WHEN 'delivered' THEN 'Delivered' WHEN 'cancelled' THEN 'Cancelled'
+      ELSE 'Pending' END AS clean_status
+  FROM stripped
+)"""
+
+PASSES_CTE = STAGED_CTE + r""",
+p1 AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY coalesce(clean_email, raw_name), product_key, clean_order_date, clean_quantity
+      ORDER BY row_seq) AS _rn
+    FROM staged) WHERE _rn = 1
+),
+p2 AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY order_id
+      ORDER BY clean_email IS NULL, clean_phone IS NULL, row_seq DESC) AS _rn
+    FROM p1) WHERE _rn = 1
+),
+ident AS (
+  SELECT *, coalesce(clean_email, clean_phone, lower(raw_name)) AS identity_key FROM p2
+)"""
+
+TABLES_CTE = PASSES_CTE + r""",
+cust_win AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY identity_key ORDER BY order_id DESC NULLS LAST, row_seq DESC) AS _rn
+    FROM ident WHERE identity_key IS NOT NULL) WHERE _rn = 1
+),
+customers AS (
+  SELECT CAST(row_number() OVER (ORDER BY row_seq) AS BIGINT) AS customer_id,
+         upper(substr(raw_name, 1, 1)) || lower(substr(raw_name, 2)) AS full_name,
+         clean_email AS email, clean_phone AS phone, clean_city AS city, clean_state AS state,
+         identity_key
+  FROM cust_win
+),
+variants AS (
+  SELECT product_key, raw_product_name, clean_category, clean_unit_price, count(*) AS _n
+  FROM p2 WHERE product_key IS NOT NULL
+  GROUP BY product_key, raw_product_name, clean_category, clean_unit_price
+),
+best AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY product_key
+      ORDER BY _n DESC, raw_product_name ASC NULLS LAST, clean_category ASC NULLS LAST,
+               clean_unit_price ASC NULLS LAST) AS _rn
+    FROM variants) WHERE _rn = 1
+),
+products AS (
+  SELECT CAST(row_number() OVER (ORDER BY product_key) AS BIGINT) AS product_id,
+         raw_product_name AS product_name, clean_category AS category,
+         clean_unit_price AS unit_price, product_key
+  FROM best
+),
+orders_t AS (
+  SELECT i.order_id, c.customer_id, coalesce(i.clean_order_date, DATE '1900-01-01') AS order_date,
+         i.clean_status AS status
+  FROM ident i JOIN customers c ON c.identity_key = i.identity_key
+),
+items AS (
+  SELECT CAST(row_number() OVER (ORDER BY s.row_seq) AS BIGINT) AS order_item_id, s.order_id,
+         p.product_id, s.clean_quantity AS quantity, s.clean_unit_price AS unit_price
+  FROM p2 s JOIN products p ON p.product_key = s.product_key
+),
+lines AS (
+  SELECT *, CAST(CAST(quantity AS DECIMAL(20,0)) * unit_price AS DECIMAL(38,2)) AS _v FROM items
+)"""
+
+
+def _with(cte: str, body: str) -> str:
+    return "WITH " + cte.strip() + "\n" + body.strip()
+
+
+_REV = "CAST(coalesce(sum(_v), 0) AS DECIMAL(38,2))"
+
+ORACLE_SQL: dict[str, str] = {
+    "clean_staging": _with(STAGED_CTE, "SELECT * FROM staged"),
+    "standardize_dates": _with(STAGED_CTE, """
+        SELECT s.row_seq, e.order_date, s.clean_order_date
+        FROM staged s JOIN export_rows e USING (row_seq)"""),
+    "standardize_phones": _with(STAGED_CTE, """
+        SELECT s.row_seq, e.phone, s.clean_phone FROM staged s JOIN export_rows e USING (row_seq)"""),
+    "standardize_emails": _with(STAGED_CTE, """
+        SELECT s.row_seq, e.email, s.clean_email FROM staged s JOIN export_rows e USING (row_seq)"""),
+    "map_status_vocabulary": _with(STAGED_CTE, """
+        SELECT s.row_seq, e.status, s.clean_status FROM staged s JOIN export_rows e USING (row_seq)"""),
+    "sql_normalize_functions": _with(STAGED_CTE, """
+        SELECT row_seq, clean_phone AS phone_norm, clean_order_date AS date_norm FROM staged"""),
+    "dedup_business_key": _with(PASSES_CTE, """
+        SELECT row_seq, order_id, raw_name, clean_email, clean_phone, product_key, clean_order_date,
+               clean_quantity, clean_status FROM p1"""),
+    "dedup_order_id": _with(PASSES_CTE, """
+        SELECT row_seq, order_id, clean_email, clean_phone, clean_status, clean_quantity FROM p2"""),
+    "stage_identity_keys": _with(PASSES_CTE, """
+        SELECT row_seq, order_id, clean_email, clean_phone, raw_name, identity_key FROM ident"""),
+    "dedup_order_line_key": _with(PASSES_CTE, """
+        SELECT order_id, product_key, row_seq, clean_email, clean_phone, clean_quantity FROM (
+          SELECT *, row_number() OVER (
+            PARTITION BY order_id, product_key
+            ORDER BY clean_email IS NULL, clean_phone IS NULL, row_seq DESC) AS _rn
+          FROM p1) WHERE _rn = 1"""),
+    "build_customers": _with(TABLES_CTE, "SELECT * FROM customers"),
+    "build_products": _with(TABLES_CTE, "SELECT * FROM products"),
+    "build_orders": _with(TABLES_CTE, "SELECT * FROM orders_t"),
+    "build_order_items": _with(TABLES_CTE, "SELECT * FROM items"),
+    "revenue_by_category": _with(TABLES_CTE, f"""
+        SELECT p.category, {_REV} AS revenue, count(*) AS line_items
+        FROM lines l JOIN products p USING (product_id)
+        GROUP BY p.category ORDER BY revenue DESC, category"""),
+    "revenue_by_category_from_export": _with(TABLES_CTE, f"""
+        SELECT p.category, {_REV} AS revenue, count(*) AS line_items
+        FROM lines l JOIN products p USING (product_id)
+        GROUP BY p.category ORDER BY revenue DESC, category"""),
+    "revenue_total": _with(TABLES_CTE, f"SELECT {_REV} AS revenue, count(*) AS line_items FROM lines"),
+    "revenue_by_month": _with(TABLES_CTE, f"""
+        SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month, {_REV} AS revenue,
+               count(DISTINCT l.order_id) AS orders, CAST(coalesce(sum(l.quantity), 0) AS BIGINT) AS units
+        FROM lines l JOIN orders_t o USING (order_id) GROUP BY 1"""),
+    "revenue_by_state": _with(TABLES_CTE, f"""
+        SELECT c.state, {_REV} AS revenue, count(DISTINCT l.order_id) AS orders,
+               count(DISTINCT c.customer_id) AS customers
+        FROM lines l JOIN orders_t o USING (order_id) JOIN customers c USING (customer_id)
+        GROUP BY c.state"""),
+    "customer_order_summary": _with(TABLES_CTE, f"""
+        SELECT c.customer_id, c.identity_key,
+               CAST(coalesce(oo.n, 0) AS BIGINT) AS orders, oo.first_order_date, oo.last_order_date,
+               CAST(coalesce(rr.revenue, 0) AS DECIMAL(38,2)) AS revenue
+        FROM customers c
+        LEFT JOIN (SELECT customer_id, count(*) AS n,
+                          min(CASE WHEN order_date <> DATE '1900-01-01' THEN order_date END) AS first_order_date,
+                          max(CASE WHEN order_date <> DATE '1900-01-01' THEN order_date END) AS last_order_date
+                   FROM orders_t GROUP BY customer_id) oo USING (customer_id)
+        LEFT JOIN (SELECT o.customer_id, {_REV} AS revenue
+                   FROM lines l JOIN orders_t o USING (order_id) GROUP BY o.customer_id) rr USING (customer_id)"""),
+    "top_customers_by_revenue": _with(TABLES_CTE, f"""
+        SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customer_id) AS BIGINT) AS rank,
+               customer_id, full_name, revenue
+        FROM (SELECT c.customer_id, c.full_name, CAST(coalesce(rr.revenue, 0) AS DECIMAL(38,2)) AS revenue
+              FROM customers c
+              LEFT JOIN (SELECT o.customer_id, {_REV} AS revenue
+                         FROM lines l JOIN orders_t o USING (order_id) GROUP BY o.customer_id) rr
+              USING (customer_id))
+        ORDER BY revenue DESC, customer_id LIMIT 10"""),
+    "product_sales_summary": _with(TABLES_CTE, f"""
+        SELECT p.product_id, p.product_key, CAST(coalesce(x.lines, 0) AS BIGINT) AS lines,
+               CAST(coalesce(x.units, 0) AS BIGINT) AS units,
+               CAST(coalesce(x.revenue, 0) AS DECIMAL(38,2)) AS revenue,
+               CAST(coalesce(x.customers, 0) AS BIGINT) AS customers
+        FROM products p LEFT JOIN (
+          SELECT l.product_id, count(*) AS lines, sum(l.quantity) AS units, {_REV} AS revenue,
+                 count(DISTINCT o.customer_id) AS customers
+          FROM lines l LEFT JOIN orders_t o USING (order_id) GROUP BY l.product_id) x USING (product_id)"""),
+    "product_price_history": _with(TABLES_CTE, """
+        SELECT p.product_key, l.unit_price, count(*) AS lines,
+               min(CASE WHEN o.order_date <> DATE '1900-01-01' THEN o.order_date END) AS first_order_date,
+               max(CASE WHEN o.order_date <> DATE '1900-01-01' THEN o.order_date END) AS last_order_date
+        FROM items l JOIN orders_t o USING (order_id) JOIN products p USING (product_id)
+        WHERE l.unit_price IS NOT NULL GROUP BY p.product_key, l.unit_price"""),
+    "orders_by_status_month": _with(TABLES_CTE, """
+        SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, status, count(*) AS orders
+        FROM orders_t GROUP BY 1, 2"""),
+    "order_details": _with(TABLES_CTE, """
+        SELECT l.order_id, c.full_name, c.email, o.order_date, p.product_name, l.quantity, l.unit_price
+        FROM items l JOIN orders_t o USING (order_id) JOIN customers c USING (customer_id)
+        JOIN products p USING (product_id)
+        ORDER BY l.order_id LIMIT 5"""),
+    "orders_per_customer_histogram": _with(TABLES_CTE, """
+        SELECT n AS orders, count(*) AS customers
+        FROM (SELECT customer_id, count(*) AS n FROM orders_t WHERE customer_id IS NOT NULL GROUP BY 1)
+        GROUP BY 1"""),
+    "clean_flat_export": _with(TABLES_CTE, """
+        SELECT l.order_item_id, l.order_id, o.order_date, o.status, c.customer_id, c.full_name, c.email,
+               c.phone, c.city, c.state, p.product_id, p.product_name, p.category, l.quantity,
+               l.unit_price, l._v AS line_value
+        FROM lines l JOIN orders_t o USING (order_id) JOIN customers c USING (customer_id)
+        JOIN products p USING (product_id)"""),
+    "distinct_statuses": _with(TABLES_CTE, "SELECT status, count(*) AS orders FROM orders_t GROUP BY 1"),
+    "count_sentinel_dates": _with(TABLES_CTE, """
+        SELECT count(*) FILTER (WHERE order_date = DATE '1900-01-01') AS sentinel_orders, count(*) AS orders
+        FROM orders_t"""),
+    "identity_breakdown": _with(TABLES_CTE, """
+        SELECT CASE WHEN email IS NOT NULL THEN 'email' WHEN phone IS NOT NULL THEN 'phone' ELSE 'name' END
+                 AS identity_kind, count(*) AS customers
+        FROM customers GROUP BY 1"""),
+    "table_counts": _with(TABLES_CTE, """
+        SELECT 'customers' AS table_name, count(*) AS row_count FROM customers
+        UNION ALL SELECT 'products', count(*) FROM products
+        UNION ALL SELECT 'orders', count(*) FROM orders_t
+        UNION ALL SELECT 'order_items', count(*) FROM items"""),
+    "cell_footprint": _with(TABLES_CTE, """
+        SELECT raw_cells, table_cells, 100.0 * (raw_cells - table_cells) / raw_cells AS saved_pct
+        FROM (SELECT (SELECT count(*) * 12 FROM export_rows) AS raw_cells,
+                     (SELECT count(*) * 7 FROM customers) + (SELECT count(*) * 5 FROM products)
+                     + (SELECT count(*) * 4 FROM orders_t) + (SELECT count(*) * 5 FROM items) AS table_cells)"""),
+    "dedup_funnel": _with(PASSES_CTE + """,
+c AS (SELECT (SELECT count(*) FROM export_rows) AS r, (SELECT count(*) FROM p1) AS a,
+             (SELECT count(*) FROM p2) AS b)""", """
+        SELECT 'raw' AS stage, CAST(1 AS BIGINT) AS step, r AS row_count, CAST(0 AS BIGINT) AS removed,
+               CAST(0.0 AS DOUBLE) AS removed_pct FROM c
+        UNION ALL SELECT 'after_pass_1', 2, a, r - a, 100.0 * (r - a) / r FROM c
+        UNION ALL SELECT 'after_pass_2', 3, b, a - b, 100.0 * (a - b) / a FROM c
+        UNION ALL SELECT 'total', 4, b, r - b, 100.0 * (r - b) / r FROM c"""),
+    "count_exact_duplicates": """
+        SELECT 'all_fields' AS column_set, CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS surplus_copies,
+               count(*) AS groups
+        FROM (SELECT count(*) AS n FROM export_rows
+              GROUP BY order_id, customer_name, email, phone, city, state, product_name, category,
+                       unit_price, quantity, order_date, status HAVING count(*) > 1)
+        UNION ALL
+        SELECT 'all_but_order_id', CAST(coalesce(sum(n - 1), 0) AS BIGINT), count(*)
+        FROM (SELECT count(*) AS n FROM export_rows
+              GROUP BY customer_name, email, phone, city, state, product_name, category,
+                       unit_price, quantity, order_date, status HAVING count(*) > 1)""",
+    "phone_format_breakdown": _with(STAGED_CTE, """
+        SELECT regexp_replace(e.phone, '[0-9]', 'd', 'g') AS pattern, count(*) AS rows,
+               count(s.clean_phone) AS valid_rows
+        FROM staged s JOIN export_rows e USING (row_seq) GROUP BY 1"""),
+    "status_spelling_map": _with(STAGED_CTE, """
+        SELECT e.status, any_value(s.clean_status) AS clean_status, count(*) AS rows
+        FROM staged s JOIN export_rows e USING (row_seq) GROUP BY e.status"""),
+    "file_reconciliation": _with(PASSES_CTE, """
+        SELECT f.file_id, f.file_name, f.declared_rows, CAST(coalesce(r.n, 0) AS BIGINT) AS rows_received,
+               CAST(coalesce(k.n, 0) AS BIGINT) AS rows_kept,
+               CASE WHEN f.declared_rows IS NOT NULL THEN f.declared_rows <> coalesce(r.n, 0) END AS mismatch
+        FROM export_files f
+        LEFT JOIN (SELECT file_id, count(*) AS n FROM export_rows GROUP BY 1) r USING (file_id)
+        LEFT JOIN (SELECT file_id, count(*) AS n FROM p2 GROUP BY 1) k USING (file_id)"""),
+    "late_arrival_report": _with(STAGED_CTE, """
+        SELECT CAST(date_trunc('month', f.received_at) AS DATE) AS received_month, count(*) AS rows,
+               count(s.clean_order_date) AS dated_rows,
+               count(*) FILTER (WHERE CAST(f.received_at AS DATE) - s.clean_order_date > 7) AS late_rows,
+               CAST(max(CAST(f.received_at AS DATE) - s.clean_order_date) AS BIGINT) AS max_lag_days
+        FROM staged s JOIN export_files f USING (file_id) GROUP BY 1"""),
+    "price_deviation_from_master": _with(STAGED_CTE, """
+        SELECT s.product_key, count(*) AS lines, count(s.clean_unit_price) AS priced_lines,
+               count(*) FILTER (WHERE s.clean_unit_price IS NOT NULL AND s.clean_unit_price <> m.unit_price)
+                 AS deviating_lines,
+               min(s.clean_unit_price) AS min_price, max(s.clean_unit_price) AS max_price
+        FROM staged s JOIN product_master m USING (product_key) GROUP BY 1"""),
+    "product_spelling_map": _with(TABLES_CTE, """
+        SELECT e.product_name, e.product_key, p.product_id, e.rows
+        FROM (SELECT product_name, lower(replace(trim(product_name, ' '), '  ', ' ')) AS product_key,
+                     count(*) AS rows
+              FROM export_rows WHERE product_name IS NOT NULL GROUP BY product_name) e
+        LEFT JOIN products p USING (product_key)"""),
+    "shared_phone_identities": _with(TABLES_CTE, """
+        SELECT phone, count(*) AS customers, list_sort(list(customer_id)) AS customer_ids
+        FROM customers WHERE phone IS NOT NULL GROUP BY phone HAVING count(*) > 1"""),
+}
+
