@@ -7,7 +7,7 @@ no row ever passes through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tokens that mean "no value" in a text field once outer spaces are removed
@@ -52,9 +52,12 @@ def trim_spaces(c: Column | str) -> Column:
     return F.trim(_col(c))
 
 
+ASCII_WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip_whitespace(c: Column | str) -> Column:
     """Remove outer ASCII white space (space, tab, CR, LF, FF, VT)."""
-    return F.regexp_replace(_col(c), rf"^{_ASCII_WS}+|{_ASCII_WS}+$", "")
+    return F.trim(_col(c), F.lit(ASCII_WHITESPACE))
 
 
 def is_missing(c: Column | str) -> Column:
@@ -136,29 +139,103 @@ def parse_order_id(c: Column | str) -> Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
-def _date_branch(text: Column, regex: str, yi: int, mi: int, di: int, two_digit: bool) -> Column:
-    y = F.regexp_extract(text, regex, yi).cast("int")
-    m = F.regexp_extract(text, regex, mi).cast("int")
-    d = F.regexp_extract(text, regex, di).cast("int")
-    if two_digit:
-        y = y + F.when(y >= TWO_DIGIT_YEAR_PIVOT, 1900).otherwise(2000)
-    iso = F.format_string("%04d-%02d-%02d", y, m, d)
-    return F.when(text.rlike(regex) & (y > 0), F.try_to_date(iso, "yyyy-MM-dd"))
+def _digits_only(part: Column) -> Column:
+    return (F.length(part) > 0) & (F.translate(part, "0123456789", "") == "")
+
+
+def _format_of(text: Column, parts: Column) -> Column:
+    """Index 1..4 of the date format whose shape ``text`` has, else 0.
+
+    The shapes of the four formats are mutually exclusive (separator and
+    digit counts), so the first format whose shape matches is the only
+    candidate. The shape is read from the three parts around one kind of
+    separator, with plain string functions rather than regular expressions.
+    """
+    slash, dash = F.instr(text, "/") > 0, F.instr(text, "-") > 0
+    p = [F.get(parts, i) for i in range(3)]
+    n = [F.length(x) for x in p]
+    three_numbers = (F.size(parts) == 3) & _digits_only(p[0]) & _digits_only(p[1]) & _digits_only(p[2])
+    short = [x.between(1, 2) for x in n]
+    shape = (
+        F.when(dash & (n[0] == 4) & short[1] & short[2], F.lit(1))
+        .when(slash & short[0] & short[1] & (n[2] == 4), F.lit(2))
+        .when(dash & short[0] & short[1] & (n[2] == 4), F.lit(3))
+        .when(slash & short[0] & short[1] & (n[2] == 2), F.lit(4))
+        .otherwise(F.lit(0))
+    )
+    return F.when(three_numbers & ~(slash & dash), shape).otherwise(F.lit(0))
+
+
+def _by_format(values: list, fmt: Column) -> Column:
+    """``values[fmt]`` for a format index 0..4 (slot 0 stands for no format)."""
+    return F.element_at(F.array(*[F.lit(v) for v in values]), fmt + 1)
+
+
+def _pick_field(fmt: Column, parts: Column, field: str) -> Column:
+    """Year, month or day of the parts, by format, as an int (null if no format).
+
+    The part index per format comes from a constant array (slot 0, for no
+    format, points past the three parts), so no branch runs per format;
+    two-digit years get their century from the pivot.
+    """
+    index = [4] + [{"y": yi, "m": mi, "d": di}[field] for _n, _rx, yi, mi, di, _two in DATE_FORMATS]
+    value = F.try_element_at(parts, _by_format(index, fmt)).try_cast("int")
+    if field != "y":
+        return value
+    two_digit = _by_format([False] + [two for *_r, two in DATE_FORMATS], fmt)
+    century = F.when(value >= TWO_DIGIT_YEAR_PIVOT, 1900).otherwise(2000)
+    return value + F.when(two_digit, century).otherwise(0)
+
+
+def _date_parts(c: Column | str) -> tuple[Column, Column, Column, Column]:
+    """(format index 1..4, or 0 for none; year; month; day) of the stripped text."""
+    text = strip_whitespace(c)
+    parts = F.split(F.translate(text, "/", "-"), "-")
+    fmt = _format_of(text, parts)
+    return fmt, _pick_field(fmt, parts, "y"), _pick_field(fmt, parts, "m"), _pick_field(fmt, parts, "d")
+
+
+# Days per month of a common year, January first.
+DAYS_IN_MONTH = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
+
+
+def _date_from_parts(y: Column, m: Column, d: Column) -> Column:
+    """The date, or null unless (y, m, d) is a real calendar date with year > 0."""
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    month_ok = m.between(1, 12)
+    days = F.element_at(F.array(*[F.lit(n) for n in DAYS_IN_MONTH]), F.when(month_ok, m).otherwise(1)) + F.when(
+        (m == 2) & leap, 1
+    ).otherwise(0)
+    valid = y.between(1, 9999) & month_ok & d.between(1, days)
+    return F.when(valid, F.make_date(y, m, d))
 
 
 def standardize_date(c: Column | str) -> Column:
     """Parse the first matching known format to a real calendar date, else null."""
-    text = strip_whitespace(c)
-    return F.coalesce(*[_date_branch(text, rx, yi, mi, di, two) for _, rx, yi, mi, di, two in DATE_FORMATS])
+    _fmt, y, m, d = _date_parts(c)
+    return _date_from_parts(y, m, d)
 
 
 def date_format_name(c: Column | str) -> Column:
     """Name of the first known format that yields a date, or ``none``."""
-    text = strip_whitespace(c)
-    out = F.lit(NO_DATE_FORMAT)
-    for name, rx, yi, mi, di, two in reversed(DATE_FORMATS):
-        out = F.when(_date_branch(text, rx, yi, mi, di, two).isNotNull(), F.lit(name)).otherwise(out)
-    return out
+    fmt, y, m, d = _date_parts(c)
+    return _format_name(fmt, _date_from_parts(y, m, d))
+
+
+def _format_name(fmt: Column, date: Column) -> Column:
+    names = [NO_DATE_FORMAT] + [name for name, *_rest in DATE_FORMATS]
+    return F.when(date.isNull(), F.lit(NO_DATE_FORMAT)).otherwise(_by_format(names, fmt))
+
+
+def with_standard_date(df: DataFrame, col: str, out: str, format_out: str | None = None) -> DataFrame:
+    """Add the parsed date of text column ``col`` as ``out`` (and its format name)."""
+    cols = df.columns
+    fmt, y, m, d = _date_parts(col)
+    date = _date_from_parts(y, m, d)
+    extra = [date.alias(out)]
+    if format_out:
+        extra.append(_format_name(fmt, date).alias(format_out))
+    return df.select(*cols, *extra)
 
 
 def is_padded(c: Column | str) -> Column:

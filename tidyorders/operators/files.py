@@ -64,7 +64,7 @@ def duplicate_file_deliveries(files: DataFrame, raw: DataFrame) -> DataFrame:
 
 def late_arrival_report(files: DataFrame, raw: DataFrame, lag_days: int = 7) -> DataFrame:
     """Per month of receipt: lines, dated lines, lines later than ``lag_days``."""
-    lines = raw.join(checked_broadcast(files.select("file_id", "received_at")), "file_id", "inner").select(
+    lines = raw.join(checked_broadcast(files, "file_id", "received_at"), "file_id", "inner").select(
         F.to_date("received_at").alias("_recv"),
         S.standardize_date("order_date").alias("_date"),
     )
@@ -80,7 +80,7 @@ def late_arrival_report(files: DataFrame, raw: DataFrame, lag_days: int = 7) ->
 def resend_delay_distribution(lineage: DataFrame, staged: DataFrame, files: DataFrame) -> DataFrame:
     """Whole days between a kept line's file and its re-sent copy's file."""
     received = staged.select("row_seq", "file_id").join(
-        checked_broadcast(files.select("file_id", "received_at")), "file_id", "inner"
+        checked_broadcast(files, "file_id", "received_at"), "file_id", "inner"
     )
     resends = lineage.where((F.col("pass") == 1) & F.col("same_order_id"))
     pairs = resends.join(

@@ -2,8 +2,10 @@
 
 ``row_number()`` over an unpartitioned window moves every row to one task. This
 operator instead range-partitions on the order columns, sorts each partition,
-and pins the result with a reliable checkpoint (range bounds are sampled and
-could move if a lost partition were recomputed). Each row's position is its
+and records each row's (partition, place) in one pass that writes the rows to
+Parquet in the session's shared folder. Range bounds are sampled, so the
+positions are pinned as data before anything else reads them: a lost executor
+later re-reads the written files instead of re-partitioning. A row's id is its
 partition's running offset plus its place inside the partition; the offsets
 table has one row per partition, so broadcasting it is bounded by the
 partition count, not by the data.
@@ -11,29 +13,37 @@ partition count, not by the data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyorders.sources.workspace import shared_folder
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the record index in the low 33 bits
 
 
 def assign_dense_ids(df: DataFrame, id_col: str, order_by: list[str | Column],
-                     num_partitions: int | None = None) -> DataFrame:
+                     num_partitions: int | None = None, pin_path: str | None = None) -> DataFrame:
     """Add ``id_col`` numbering the rows 1..n in ``order_by`` order.
 
     ``order_by`` should be unique so that ids are repeatable for the same
-    input. The returned DataFrame is checkpointed: ids never change between
-    actions or after an executor loss.
+    input. The rows are written once (to ``pin_path``, by default a new folder
+    in the shared checkpoint folder), so ids never change between actions or
+    after an executor loss.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    ranged = (
+    path = pin_path or f"{shared_folder(spark)}/tidyorders/_pinned/{uuid.uuid4().hex}"
+    (
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.mode("overwrite")
+        .parquet(path)
     )
+    ranged = spark.read.parquet(path)
     part = F.shiftright("_pos", _POS_BITS)
     sizes = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(

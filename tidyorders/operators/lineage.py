@@ -33,8 +33,8 @@ def row_lineage(staged: DataFrame, lineage: DataFrame, staged_with_identity: Dat
     )
     mapped = final_survivor(staged, lineage).join(survivors, "survivor_row_seq", "left")
     return (
-        mapped.join(checked_broadcast(customers.select("identity_key", "customer_id")), "identity_key", "left")
-        .join(checked_broadcast(products.select("product_key", "product_id")), "product_key", "left")
+        mapped.join(checked_broadcast(customers, "identity_key", "customer_id"), "identity_key", "left")
+        .join(checked_broadcast(products, "product_key", "product_id"), "product_key", "left")
         .select(
             "row_seq",
             (F.col("row_seq") == F.col("survivor_row_seq")).alias("kept"),
@@ -54,7 +54,7 @@ def product_spelling_map(raw: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("product_key", match_key("product_name"))
     )
     return spellings.join(
-        checked_broadcast(products.select("product_key", "product_id")), "product_key", "left"
+        checked_broadcast(products, "product_key", "product_id"), "product_key", "left"
     ).select("product_name", "product_key", F.col("product_id").cast("bigint"), "rows")
 
 

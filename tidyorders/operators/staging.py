@@ -28,7 +28,11 @@ STAGING_COLUMNS = (
 
 
 def staging_columns() -> list[Column]:
-    """The typed staging columns as expressions over the raw export columns."""
+    """The typed staging columns as expressions over the raw export columns.
+
+    The order date is read from ``_order_date``, added beforehand by
+    ``functions.standardize.with_standard_date``.
+    """
     return [
         F.col("row_seq").cast("bigint").alias("row_seq"),
         F.col("file_id").cast("bigint").alias("file_id"),
@@ -43,7 +47,7 @@ def staging_columns() -> list[Column]:
         S.sentence_case("category").alias("clean_category"),
         S.coerce_price("unit_price").alias("clean_unit_price"),
         S.impute_quantity("quantity").alias("clean_quantity"),
-        S.standardize_date("order_date").alias("clean_order_date"),
+        F.col("_order_date").alias("clean_order_date"),
         S.map_status("status").alias("clean_status"),
     ]
 
@@ -54,12 +58,13 @@ def clean_staging(raw: DataFrame) -> DataFrame:
     A single projection of native expressions: no shuffle, fully pipelined, and
     only the twelve text columns plus ``row_seq`` and ``file_id`` are read.
     """
-    return raw.select(*staging_columns())
+    return S.with_standard_date(raw, "order_date", "_order_date").select(*staging_columns())
 
 
 def clean_staging_with_raw(raw: DataFrame) -> DataFrame:
     """Staging columns plus ``raw_<column>`` copies of the original text."""
-    return raw.select(*staging_columns(), *[F.col(c).alias(f"raw_{c}") for c in EXPORT_TEXT_COLUMNS])
+    dated = S.with_standard_date(raw, "order_date", "_order_date")
+    return dated.select(*staging_columns(), *[F.col(c).alias(f"raw_{c}") for c in EXPORT_TEXT_COLUMNS])
 
 
 def add_identity_key(df: DataFrame, out: str = "identity_key") -> DataFrame:

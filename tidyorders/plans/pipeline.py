@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +38,31 @@ class Stages:
     with_identity: DataFrame
 
 
-@dataclass
 class Tables:
-    customers: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    order_items: DataFrame
+    """The four target tables of one export, each built on first use.
+
+    Building a dimension writes its numbered rows once; a job that needs only
+    products and items never builds customers.
+    """
+
+    def __init__(self, with_identity: DataFrame):
+        self._ident = with_identity
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return conform(dimensions.build_customers(self._ident), TARGET_SCHEMAS["customers"])
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return conform(dimensions.build_products(self._ident), TARGET_SCHEMAS["products"])
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return conform(dimensions.build_orders(self._ident, self.customers), TARGET_SCHEMAS["orders"])
+
+    @cached_property
+    def order_items(self) -> DataFrame:
+        return conform(dimensions.build_order_items(self._ident, self.products), TARGET_SCHEMAS["order_items"])
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TARGET_TABLES}
@@ -72,17 +92,7 @@ def run_stages(raw: DataFrame, ws: Workspace, write_all: bool = True) -> Stages:
 
 def build_tables(stages: Stages) -> Tables:
     """Customers, products, orders and order items from the final stage."""
-    ident = stages.with_identity
-    customers = dimensions.build_customers(ident)
-    products = dimensions.build_products(ident)
-    orders = dimensions.build_orders(ident, customers)
-    items = dimensions.build_order_items(ident, products)
-    return Tables(
-        conform(customers, TARGET_SCHEMAS["customers"]),
-        conform(products, TARGET_SCHEMAS["products"]),
-        conform(orders, TARGET_SCHEMAS["orders"]),
-        conform(items, TARGET_SCHEMAS["order_items"]),
-    )
+    return Tables(stages.with_identity)
 
 
 def tables_from_export(raw: DataFrame, ws: Workspace, write_all: bool = False) -> tuple[Stages, Tables]:

@@ -40,7 +40,7 @@ def land_raw_layer(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFr
     Landed lines carry the file's name, source system and receipt time; the
     twelve text fields pass through unchanged.
     """
-    meta = checked_broadcast(files.select("file_id", "file_name", "source_system", "received_at"))
+    meta = checked_broadcast(files, "file_id", "file_name", "source_system", "received_at")
     landed = rows.join(meta, "file_id", "inner").select(*RAW_COLUMNS)
     unknown = rows.join(meta.select("file_id"), "file_id", "left_anti")
     return landed, unknown

@@ -96,9 +96,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has fewer splits than cores.
+
+    A large input already has many more splits than cores and is returned as
+    is; a small one (a single Parquet row group is one split) would otherwise
+    run the whole cleaning projection in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The export lines with their declared all-text schema (no inference)."""
-    return spark.read.schema(EXPORT_ROWS_SCHEMA).parquet(table_path(folder, "export_rows"))
+    return spread(spark.read.schema(EXPORT_ROWS_SCHEMA).parquet(table_path(folder, "export_rows")))
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
