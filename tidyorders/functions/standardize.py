@@ -166,6 +166,10 @@ def _format_of(text: Column, parts: Column) -> Column:
     return F.when(three_numbers & ~(slash & dash), shape).otherwise(F.lit(0))
 
 
+# Part index used when no format matched: beyond the end of any split text.
+_NO_PART = 1 << 30
+
+
 def _by_format(values: list, fmt: Column) -> Column:
     """``values[fmt]`` for a format index 0..4 (slot 0 stands for no format)."""
     return F.element_at(F.array(*[F.lit(v) for v in values]), fmt + 1)
@@ -175,10 +179,10 @@ def _pick_field(fmt: Column, parts: Column, field: str) -> Column:
     """Year, month or day of the parts, by format, as an int (null if no format).
 
     The part index per format comes from a constant array (slot 0, for no
-    format, points past the three parts), so no branch runs per format;
+    format, points past any part), so no branch runs per format;
     two-digit years get their century from the pivot.
     """
-    index = [4] + [{"y": yi, "m": mi, "d": di}[field] for _n, _rx, yi, mi, di, _two in DATE_FORMATS]
+    index = [_NO_PART] + [{"y": yi, "m": mi, "d": di}[field] for _n, _rx, yi, mi, di, _two in DATE_FORMATS]
     value = F.try_element_at(parts, _by_format(index, fmt)).try_cast("int")
     if field != "y":
         return value
