@@ -232,14 +232,25 @@ def _format_name(fmt: Column, date: Column) -> Column:
 
 
 def with_standard_date(df: DataFrame, col: str, out: str, format_out: str | None = None) -> DataFrame:
-    """Add the parsed date of text column ``col`` as ``out`` (and its format name)."""
+    """Add the parsed date of text column ``col`` as ``out`` (and its format name).
+
+    The same computation as ``standardize_date``, in four small projections
+    (strip, split and classify, pick the parts, validate) so that every
+    intermediate value is computed once per row and referenced by name. Spark
+    keeps the projections apart because merging them would repeat non-trivial
+    expressions; the plan stays small and every row does each step once.
+    """
     cols = df.columns
-    fmt, y, m, d = _date_parts(col)
-    date = _date_from_parts(y, m, d)
-    extra = [date.alias(out)]
+    step = df.select("*", strip_whitespace(col).alias("_dt"))
+    step = step.select("*", F.split(F.translate("_dt", "/", "-"), "-").alias("_dp"))
+    step = step.select("*", _format_of(F.col("_dt"), F.col("_dp")).alias("_df"))
+    fmt, parts = F.col("_df"), F.col("_dp")
+    step = step.select("*", *[_pick_field(fmt, parts, f).alias(f"_p{f}") for f in ("y", "m", "d")])
+    step = step.select("*", _date_from_parts(F.col("_py"), F.col("_pm"), F.col("_pd")).alias(out))
+    extra = [out]
     if format_out:
-        extra.append(_format_name(fmt, date).alias(format_out))
-    return df.select(*cols, *extra)
+        extra.append(_format_name(fmt, F.col(out)).alias(format_out))
+    return step.select(*cols, *extra)
 
 
 def is_padded(c: Column | str) -> Column:
