@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyorders.operators.dimensions import checked_broadcast
+from tidyorders.operators.keys import assign_dense_ids
 from tidyorders.sources.tables import EXPORT_TEXT_COLUMNS, RAW_EXPORT_SCHEMA
 from tidyorders.sources.workspace import Workspace
 
@@ -15,14 +16,16 @@ RAW_COLUMNS = ("row_seq", "file_id", "file_name", "source_system", "received_at"
 def read_raw_export(spark: SparkSession, path: str) -> DataFrame:
     """Read headered CSV export files with every field as untouched text.
 
-    The schema is declared, never inferred; no trimming, and an empty field
-    stays an empty string (not null). ``_seq`` gives each line its position
-    in arrival order: file path, then byte offset of its split, then its place
-    inside the split, all taken on the scan before any shuffle.
+    The schema is declared, never inferred, and nothing is trimmed. A plain
+    CSV file cannot tell an empty field from a missing one: an unquoted empty
+    field reads as null, a quoted one (``""``) as the empty string; the
+    standardizers treat both as blank. Each line keeps where it came from: the
+    file, the byte offset of its split and its place inside the split, all
+    taken on the scan before any shuffle (see ``add_arrival_order``).
     """
     df = (
         spark.read.schema(RAW_EXPORT_SCHEMA)
-        .options(header=True, escape='"', multiLine=False, emptyValue="",
+        .options(header=True, quote='"', escape='"', multiLine=False, emptyValue="",
                  ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="PERMISSIVE")
         .csv(path)
     )
@@ -34,6 +37,21 @@ def read_raw_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def add_arrival_order(lines: DataFrame, out: str = "row_seq") -> DataFrame:
+    """Number lines 1..n in arrival order: file path, split offset, place in split.
+
+    The position inside a split comes from ``monotonically_increasing_id``
+    taken on the scan, so it follows the file's line order; the three-part key
+    is unique and the numbering is dense (``operators.keys``). A caller's own
+    ``out`` column is kept as it is.
+    """
+    helpers = ["_file", "_block", "_in_split"]
+    if out in lines.columns:
+        return lines.drop(*helpers)
+    numbered = assign_dense_ids(lines, out, helpers)
+    return numbered.drop(*helpers)
+
+
 def land_raw_layer(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split export lines into (landed, quarantined) by whether their file is known.
 
