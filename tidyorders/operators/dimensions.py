@@ -33,6 +33,34 @@ def checked_broadcast(dim: DataFrame, *cols: str, max_rows: int = BROADCAST_MAX_
     return F.broadcast(out) if rows <= max_rows else out
 
 
+def latest_per_entity(df: DataFrame, key: str, version: str = "order_id") -> DataFrame:
+    """The whole row with the highest ``version`` per non-null ``key`` (nulls included).
+
+    Ties (and null versions, which sort last) fall to the larger ``row_seq``.
+    """
+    return keep_top(
+        df.where(F.col(key).isNotNull()),
+        [key],
+        [F.col(version).desc_nulls_last(), F.col("row_seq").desc()],
+    )
+
+
+def most_frequent_variant(df: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """Per non-null ``key``, the most frequent combination of ``attrs`` as a whole.
+
+    Combinations are counted with a partially aggregated ``groupBy``; ties go
+    to the smallest attribute values in order, nulls last.
+    """
+    variants = df.where(F.col(key).isNotNull()).groupBy(key, *attrs).agg(F.count(F.lit(1)).alias("_n"))
+    order = [F.col("_n").desc()] + [F.col(a).asc_nulls_last() for a in attrs]
+    return keep_top(variants, [key], order).drop("_n")
+
+
+def fill_sentinel(c: str, value: datetime.date = SENTINEL_DATE):
+    """The date, or ``value`` when it is null (an unparsed date stays visible)."""
+    return F.coalesce(F.col(c), F.lit(value))
+
+
 def build_customers(staged_with_identity: DataFrame) -> DataFrame:
     """One customer per identity key, contact fields from its highest order id.
 
@@ -40,11 +68,7 @@ def build_customers(staged_with_identity: DataFrame) -> DataFrame:
     ``customer_id`` numbers the customers 1..n in ascending ``row_seq`` of the
     winning rows.
     """
-    winners = keep_top(
-        staged_with_identity.where(F.col("identity_key").isNotNull()),
-        ["identity_key"],
-        [F.col("order_id").desc_nulls_last(), F.col("row_seq").desc()],
-    ).select(
+    winners = latest_per_entity(staged_with_identity, "identity_key").select(
         "row_seq",
         sentence_case("raw_name", trim=False).alias("full_name"),
         F.col("clean_email").alias("email"),
@@ -63,20 +87,8 @@ def build_products(final: DataFrame) -> DataFrame:
     ``groupBy``; ties go to the smallest name, category, then price with nulls
     last. ``product_id`` numbers products 1..n in ``product_key`` order.
     """
-    variants = (
-        final.where(F.col("product_key").isNotNull())
-        .groupBy("product_key", "raw_product_name", "clean_category", "clean_unit_price")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    best = keep_top(
-        variants,
-        ["product_key"],
-        [
-            F.col("_n").desc(),
-            F.col("raw_product_name").asc_nulls_last(),
-            F.col("clean_category").asc_nulls_last(),
-            F.col("clean_unit_price").asc_nulls_last(),
-        ],
+    best = most_frequent_variant(
+        final, "product_key", ["raw_product_name", "clean_category", "clean_unit_price"]
     ).select(
         F.col("raw_product_name").alias("product_name"),
         F.col("clean_category").alias("category"),
@@ -94,7 +106,7 @@ def build_orders(staged_with_identity: DataFrame, customers: DataFrame) -> DataF
     return staged_with_identity.join(dim, "identity_key", "inner").select(
         "order_id",
         "customer_id",
-        F.coalesce("clean_order_date", F.lit(SENTINEL_DATE)).alias("order_date"),
+        fill_sentinel("clean_order_date").alias("order_date"),
         F.col("clean_status").alias("status"),
     )
 
