@@ -106,3 +106,18 @@ def transitive_clusters(rows: DataFrame, max_rounds: int = 1000) -> DataFrame:
             F.col("cluster_size").cast("bigint"),
         )
     )
+
+
+def orders_without_identity(staged_with_identity: DataFrame, items: DataFrame) -> DataFrame:
+    """Final lines with no email, phone or name: their order is dropped, their item kept.
+
+    These lines are why order items can point at orders that do not exist; the
+    report lists them with the item they produced (if their product matched).
+    """
+    lost = staged_with_identity.where(F.col("identity_key").isNull()).select(
+        "row_seq", "order_id", "raw_name", "clean_email", "clean_phone"
+    )
+    return lost.join(items.withColumnRenamed("order_id", "_item_order_id"),
+                     lost["order_id"].eqNullSafe(F.col("_item_order_id")), "left").select(
+        "row_seq", "order_id", "raw_name", "order_item_id", "product_id", "quantity", "unit_price"
+    )

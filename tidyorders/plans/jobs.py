@@ -676,3 +676,11 @@ def stream_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     sink, ckpt = _stream_paths(spark, tables_dir, "stream_latest_status")
     return streams.stream_latest_status(spark, tables_dir, sink, ckpt, file_glob="export_rows.parquet")
+
+
+def orders_without_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final lines whose order is dropped for lack of any identity, with their items."""
+    from tidyorders.operators import identity
+
+    s, t = _tables(spark, tables_dir, "orders_without_identity")
+    return identity.orders_without_identity(s.with_identity, t.order_items)

@@ -700,3 +700,8 @@ m AS (
         FROM staged s JOIN export_files f USING (file_id) GROUP BY 1, 2"""),
     "export_tables_csv": ORACLE_SQL["table_counts"],
 })
+
+ORACLE_SQL["orders_without_identity"] = _with(TABLES_CTE, """
+    SELECT i.row_seq, i.order_id, i.raw_name, t.order_item_id, t.product_id, t.quantity, t.unit_price
+    FROM ident i LEFT JOIN items t ON t.order_id IS NOT DISTINCT FROM i.order_id
+    WHERE i.identity_key IS NULL""")
