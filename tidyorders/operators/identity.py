@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyorders.operators.keys import pin
+
 
 def shared_phone_identities(customers: DataFrame) -> DataFrame:
     """Phones held by two or more customers, with the customer ids in order.
@@ -72,10 +74,11 @@ def transitive_clusters(rows: DataFrame, max_rounds: int = 1000) -> DataFrame:
     by alternating ``min`` aggregations: node label = min over its rows, row
     label = min over its nodes. Both steps are partially aggregated, and the
     loop ends when no label changes (at most the graph's diameter). Every
-    round's labels are checkpointed to keep the lineage short.
+    round's labels are written once (``operators.keys.pin``) to keep the
+    lineage short.
     """
-    edges = _attribute_edges(rows).checkpoint(eager=True)
-    labels = rows.select("row_seq", F.col("row_seq").alias("label")).checkpoint(eager=True)
+    edges = pin(_attribute_edges(rows))
+    labels = pin(rows.select("row_seq", F.col("row_seq").alias("label")))
     for _ in range(max_rounds):
         node_label = (
             edges.join(labels, "row_seq").groupBy("node").agg(F.min("label").alias("nlabel"))
@@ -83,11 +86,11 @@ def transitive_clusters(rows: DataFrame, max_rounds: int = 1000) -> DataFrame:
         row_label = (
             edges.join(node_label, "node").groupBy("row_seq").agg(F.min("nlabel").alias("best"))
         )
-        new_labels = labels.join(row_label, "row_seq", "left").select(
+        new_labels = pin(labels.join(row_label, "row_seq", "left").select(
             "row_seq",
             F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"),
             (F.col("best") < F.col("label")).alias("_moved"),
-        ).checkpoint(eager=True)
+        ))
         moved = new_labels.where("_moved").limit(1).count()
         labels = new_labels.drop("_moved")
         if moved == 0:

@@ -23,6 +23,18 @@ from tidyorders.sources.workspace import shared_folder
 _POS_BITS = 33  # monotonically_increasing_id keeps the record index in the low 33 bits
 
 
+def pin(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` once to Parquet (by default in the shared checkpoint folder) and read it back.
+
+    Cuts the lineage with a single computation of ``df``; ``checkpoint()``
+    would compute it twice (once to count, once to write).
+    """
+    spark = df.sparkSession
+    target = path or f"{shared_folder(spark)}/tidyorders/_pinned/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def assign_dense_ids(df: DataFrame, id_col: str, order_by: list[str | Column],
                      num_partitions: int | None = None, pin_path: str | None = None) -> DataFrame:
     """Add ``id_col`` numbering the rows 1..n in ``order_by`` order.

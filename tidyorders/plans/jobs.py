@@ -112,7 +112,7 @@ def load_validated_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _ws(spark, tables_dir, "load_validated_tables")
     _stages, tables = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
     report, _committed = pipeline.load_tables(tables, ws)
-    return report
+    return report.where("rule <> 'rows'")
 
 
 # ---------------------------------------------------------------- validation

@@ -143,10 +143,11 @@ def load_tables(tables: Tables, ws: Workspace) -> tuple[DataFrame, bool]:
     validation report (collected, tiny) and whether the load was committed.
     """
     spark = ws.spark
-    report = validation_report(tables.as_dict())
+    report = validation_report(tables.as_dict(), with_row_counts=True)
     rows = report.collect()
+    checks = [r for r in rows if r["rule"] != "rows"]
     report_df = spark.createDataFrame(rows, report.schema)
-    if any(r["violations"] for r in rows):
+    if any(r["violations"] for r in checks):
         return report_df, False
     load = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     for name in TARGET_TABLES:
@@ -162,17 +163,11 @@ def normalize_export(raw: DataFrame, ws: Workspace) -> DataFrame:
     its rule violations. The tables are written only when every table has zero
     violations.
     """
-    stages, tables = tables_from_export(raw, ws, write_all=True)
+    _stages, tables = tables_from_export(raw, ws, write_all=True)
     report, _committed = load_tables(tables, ws)
-    counts = [
-        getattr(tables, t).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        .select(F.lit(t).alias("table_name"), "row_count")
-        for t in TARGET_TABLES
-    ]
-    summary = counts[0]
-    for c in counts[1:]:
-        summary = summary.unionByName(c)
-    viol = report.groupBy("table_name").agg(F.sum("violations").cast("bigint").alias("violations"))
-    return summary.join(viol, "table_name", "left").select(
-        "table_name", "row_count", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
-    )
+    per_table = {r["table_name"]: r for r in report.where("rule = 'rows'").collect()}
+    totals: dict[str, int] = {}
+    for r in report.where("rule <> 'rows'").collect():
+        totals[r["table_name"]] = totals.get(r["table_name"], 0) + r["violations"]
+    rows = [(t, per_table[t]["violations"], totals.get(t, 0)) for t in TARGET_TABLES]
+    return ws.spark.createDataFrame(rows, "table_name string, row_count bigint, violations bigint")
