@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tidyorders.operators import dedup, dimensions
 from tidyorders.operators.staging import add_identity_key, clean_staging
+from tidyorders.operators.keys import pin
 from tidyorders.operators.validate import validation_report
 from tidyorders.sources.tables import TARGET_SCHEMAS, TARGET_TABLES, conform
 from tidyorders.sources.workspace import Workspace
@@ -41,8 +42,9 @@ class Stages:
 class Tables:
     """The four target tables of one export, each built on first use.
 
-    Building a dimension writes its numbered rows once; a job that needs only
-    products and items never builds customers.
+    Each table is written once when first used (dense ids pin their rows;
+    orders are pinned as they are), and a job that needs only products and
+    items never builds customers.
     """
 
     def __init__(self, with_identity: DataFrame):
@@ -58,7 +60,8 @@ class Tables:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return conform(dimensions.build_orders(self._ident, self.customers), TARGET_SCHEMAS["orders"])
+        # Written once: validation, reports and the load all read it several times.
+        return pin(conform(dimensions.build_orders(self._ident, self.customers), TARGET_SCHEMAS["orders"]))
 
     @cached_property
     def order_items(self) -> DataFrame:
