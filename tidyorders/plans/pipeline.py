@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidyorders.operators import dedup, dimensions
 from tidyorders.operators.staging import add_identity_key, clean_staging
@@ -103,10 +102,6 @@ def tables_from_export(raw: DataFrame, ws: Workspace, write_all: bool = False) -
     return stages, build_tables(stages)
 
 
-class LoadRejected(RuntimeError):
-    """A load found constraint violations and left the earlier tables in place."""
-
-
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
