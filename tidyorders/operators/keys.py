@@ -45,19 +45,22 @@ def assign_dense_ids(df: DataFrame, id_col: str, order_by: list[str | Column],
     after an executor loss.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     path = pin_path or f"{shared_folder(spark)}/tidyorders/_pinned/{uuid.uuid4().hex}"
+    # Without a fixed count, adaptive execution merges adjacent range partitions
+    # of a small input (order is kept), so a small dimension is not pinned as
+    # thousands of tiny files on a large cluster.
+    ranged = df.repartitionByRange(num_partitions, *order_by) if num_partitions else df.repartitionByRange(*order_by)
     (
-        df.repartitionByRange(n, *order_by)
+        ranged
         .sortWithinPartitions(*order_by)
         .withColumn("_pos", F.monotonically_increasing_id())
         .write.mode("overwrite")
         .parquet(path)
     )
-    ranged = spark.read.parquet(path)
+    pinned = spark.read.parquet(path)
     part = F.shiftright("_pos", _POS_BITS)
-    sizes = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = pinned.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(
         "_part",
         F.coalesce(
@@ -65,7 +68,7 @@ def assign_dense_ids(df: DataFrame, id_col: str, order_by: list[str | Column],
             F.lit(0),
         ).alias("_offset"),
     )
-    numbered = ranged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    numbered = pinned.withColumn("_part", part).join(F.broadcast(offsets), "_part")
     local = F.col("_pos") - F.shiftleft(F.col("_part"), _POS_BITS)
     return numbered.select(
         (F.col("_offset") + local + 1).cast("bigint").alias(id_col), *cols
