@@ -49,3 +49,21 @@ def test_csv_export_round_trip(spark, tiny_dir):
                 else F.col(c) for c, t in ((f.name, f.dataType) for f in df.schema.fields)]
         a, b = df.select(norm), back.select(norm)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_unknown_files_are_quarantined(spark, tiny_dir):
+    from tidyorders.sources.raw import ingest_export_files
+    from tidyorders.sources.tables import read_export_files
+
+    rows = read_export_rows(spark, tiny_dir)
+    # A made-up line from a file id that no delivered file has.
+    stray = rows.limit(1).withColumn("file_id", F.lit(-7).cast("bigint")).withColumn(
+        "row_seq", F.lit(10**12).cast("bigint"))
+    ws = Workspace(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    landed = ingest_export_files(rows.unionByName(stray), read_export_files(spark, tiny_dir), ws)
+    assert landed.where("file_id = -7").count() == 0
+    quarantined = ws.load("raw_quarantine_unknown_file")
+    assert [r.row_seq for r in quarantined.collect()] == [10**12]
+    ledger = ws.load("raw_loaded_files")
+    assert ledger.agg(F.sum("rows_loaded")).first()[0] == landed.count()
+    assert landed.select("received_at").where("received_at IS NULL").count() == 0
