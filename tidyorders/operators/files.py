@@ -64,9 +64,11 @@ def duplicate_file_deliveries(files: DataFrame, raw: DataFrame) -> DataFrame:
 
 def late_arrival_report(files: DataFrame, raw: DataFrame, lag_days: int = 7) -> DataFrame:
     """Per month of receipt: lines, dated lines, lines later than ``lag_days``."""
-    lines = raw.join(checked_broadcast(files, "file_id", "received_at"), "file_id", "inner").select(
-        F.to_date("received_at").alias("_recv"),
-        S.standardize_date("order_date").alias("_date"),
+    joined = raw.select("file_id", "order_date").join(
+        checked_broadcast(files, "file_id", "received_at"), "file_id", "inner"
+    )
+    lines = S.with_standard_date(joined, "order_date", "_date").select(
+        F.to_date("received_at").alias("_recv"), "_date"
     )
     lag = F.datediff("_recv", "_date")
     return lines.groupBy(F.trunc("_recv", "month").alias("received_month")).agg(

@@ -171,7 +171,8 @@ def phone_format_breakdown(raw: DataFrame) -> DataFrame:
 
 def date_format_breakdown(raw: DataFrame) -> DataFrame:
     """Rows per first matching date format, with how many were padded."""
-    return raw.groupBy(S.date_format_name("order_date").alias("date_format")).agg(
+    dated = S.with_standard_date(raw.select("order_date"), "order_date", "_date", "date_format")
+    return dated.groupBy("date_format").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_if(S.is_padded("order_date")).cast("bigint").alias("padded_rows"),
     )
@@ -257,7 +258,7 @@ def data_quality_scorecard(raw: DataFrame) -> DataFrame:
         "phone": S.clean_phone("phone").isNull(),
         "unit_price": S.coerce_price("unit_price").isNull(),
         "quantity": F.coalesce(S.impute_quantity("quantity") <= 0, F.lit(True)),
-        "order_date": S.standardize_date("order_date").isNull(),
+        "order_date": F.col("_date").isNull(),
         "status": ~S.status_in_vocabulary("status"),
     }
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -267,7 +268,7 @@ def data_quality_scorecard(raw: DataFrame) -> DataFrame:
             F.count_if(miss).alias(f"{c}__missing"),
             F.count_if(~miss & bad).alias(f"{c}__invalid"),
         ]
-    row = raw.agg(*aggs)
+    row = S.with_standard_date(raw, "order_date", "_date").agg(*aggs)
     row = row.select(
         "*", *[F.col("_rows").alias(f"{c}__rows") for c in checks]
     )
