@@ -13,11 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyorders.functions import standardize as S
-from tidyorders.operators import dedup, profile, reports, validate
+from tidyorders.functions.sql import register_normalize_functions
+from tidyorders.operators import (
+    dedup,
+    dimensions,
+    files,
+    history,
+    identity,
+    lineage,
+    master,
+    noise,
+    profile,
+    quality,
+    reports,
+    validate,
+)
 from tidyorders.operators.staging import clean_staging as _clean
+from tidyorders.operators.staging import clean_staging_with_raw
 from tidyorders.plans import pipeline
-from tidyorders.sources.tables import read_export_files, read_export_rows
+from tidyorders.plans.incremental import incremental_file_load as _incremental_load
+from tidyorders.plans.roundtrip import round_trip
+from tidyorders.sources import raw as raw_layer
+from tidyorders.sources.csv_export import read_csv, write_csv
+from tidyorders.sources.tables import TARGET_SCHEMAS, read_export_files, read_export_rows, read_table
 from tidyorders.sources.workspace import Workspace
+from tidyorders.streaming import jobs as streams
 
 
 def _ws(spark: SparkSession, tables_dir: str, job: str) -> Workspace:
@@ -175,8 +195,6 @@ def revenue_by_category_from_export(spark: SparkSession, tables_dir: str) -> Dat
     final = ws.save(
         dedup.dedup_keep_most_complete(dedup.dedup_keep_first(_clean(raw))), "staging_final"
     )
-    from tidyorders.operators import dimensions
-
     products = dimensions.build_products(final)
     items = dimensions.build_order_items(final, products)
     return reports.revenue_by_category(items, products)
@@ -349,8 +367,6 @@ def map_status_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land export lines with file metadata; unknown files go to quarantine."""
-    from tidyorders.sources import raw as raw_layer
-
     ws = _ws(spark, tables_dir, "ingest_export_files")
     return raw_layer.ingest_export_files(
         read_export_rows(spark, tables_dir), read_export_files(spark, tables_dir), ws
@@ -359,9 +375,6 @@ def ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead-letter table: one row per export line and failed reason."""
-    from tidyorders.operators import quality
-    from tidyorders.operators.staging import clean_staging_with_raw
-
     ws = _ws(spark, tables_dir, "quarantine_bad_rows")
     dead = quality.quarantine_rows(clean_staging_with_raw(read_export_rows(spark, tables_dir)))
     return ws.save(dead, "dead_letters")
@@ -369,9 +382,6 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_sample_per_defect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeatable review sample of at most 50 bad lines per reason."""
-    from tidyorders.operators import quality
-    from tidyorders.operators.staging import clean_staging_with_raw
-
     ws = _ws(spark, tables_dir, "review_sample_per_defect")
     dead = quality.quarantine_rows(clean_staging_with_raw(read_export_rows(spark, tables_dir)))
     return ws.save(quality.review_sample(dead), "review_sample")
@@ -379,9 +389,6 @@ def review_sample_per_defect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the four tables as headered CSV and count the rows read back."""
-    from tidyorders.sources.csv_export import read_csv, write_csv
-    from tidyorders.sources.tables import TARGET_SCHEMAS
-
     ws = _ws(spark, tables_dir, "export_tables_csv")
     _s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
     frames = []
@@ -399,16 +406,12 @@ def export_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger of files loaded batch by batch in arrival order."""
-    from tidyorders.plans.incremental import incremental_file_load as load
-
     ws = _ws(spark, tables_dir, "incremental_file_load")
-    return load(read_export_rows(spark, tables_dir), read_export_files(spark, tables_dir), ws)
+    return _incremental_load(read_export_rows(spark, tables_dir), read_export_files(spark, tables_dir), ws)
 
 
 def round_trip_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows surviving a flatten-and-normalize round trip unchanged, per table."""
-    from tidyorders.plans.roundtrip import round_trip
-
     return round_trip(read_export_rows(spark, tables_dir), _ws(spark, tables_dir, "round_trip_tables"))
 
 
@@ -422,8 +425,6 @@ def dedup_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import lineage
-
     ws = _ws(spark, tables_dir, "row_lineage")
     s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws, write_all=True)
     moves = ws.save(dedup.dedup_lineage(s.staged, s.after_pass_1, s.after_pass_2), "dedup_lineage")
@@ -431,17 +432,12 @@ def row_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_spelling_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import lineage
-
     raw = read_export_rows(spark, tables_dir)
     _s, t = pipeline.tables_from_export(raw, _ws(spark, tables_dir, "product_spelling_map"))
     return lineage.product_spelling_map(raw, t.products)
 
 
 def price_deviation_from_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import lineage
-    from tidyorders.sources.tables import read_table
-
     staged = _clean(read_export_rows(spark, tables_dir))
     return lineage.price_deviation_from_master(staged, read_table(spark, tables_dir, "product_master"))
 
@@ -450,28 +446,20 @@ def price_deviation_from_master(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import files
-
     raw = read_export_rows(spark, tables_dir)
     s = pipeline.run_stages(raw, _ws(spark, tables_dir, "file_reconciliation"), write_all=False)
     return files.file_reconciliation(read_export_files(spark, tables_dir), raw, s.after_pass_2)
 
 
 def duplicate_file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import files
-
     return files.duplicate_file_deliveries(read_export_files(spark, tables_dir), read_export_rows(spark, tables_dir))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import files
-
     return files.late_arrival_report(read_export_files(spark, tables_dir), read_export_rows(spark, tables_dir))
 
 
 def resend_delay_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import files
-
     ws = _ws(spark, tables_dir, "resend_delay_distribution")
     s = pipeline.run_stages(read_export_rows(spark, tables_dir), ws, write_all=True)
     moves = dedup.dedup_lineage(s.staged, s.after_pass_1, s.after_pass_2)
@@ -483,8 +471,6 @@ def resend_delay_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def sql_normalize_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register normalize_phone and normalize_date and use them from plain SQL."""
-    from tidyorders.functions.sql import register_normalize_functions
-
     register_normalize_functions(spark)
     read_export_rows(spark, tables_dir).createOrReplaceTempView("export_rows")
     return spark.sql(
@@ -497,15 +483,11 @@ def sql_normalize_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _read_master(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    from tidyorders.sources.tables import read_table
-
     return read_table(spark, tables_dir, name)
 
 
 def upsert_customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge this load's customers into the earlier customers table, keeping ids."""
-    from tidyorders.operators import master
-
     ws = _ws(spark, tables_dir, "upsert_customer_master")
     _s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
     old = _read_master(spark, tables_dir, "customer_master")
@@ -520,8 +502,6 @@ def upsert_customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge this load's products into the earlier products table, keeping ids."""
-    from tidyorders.operators import master
-
     ws = _ws(spark, tables_dir, "upsert_product_master")
     _s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
     merged = master.upsert_products(_read_master(spark, tables_dir, "product_master"), t.products)
@@ -529,8 +509,6 @@ def upsert_product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_changes_since_last_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import master
-
     _s, t = _tables(spark, tables_dir, "customer_changes_since_last_load")
     return master.dimension_changes(
         _read_master(spark, tables_dir, "customer_master"), t.customers, "identity_key", master.CUSTOMER_FIELDS
@@ -538,8 +516,6 @@ def customer_changes_since_last_load(spark: SparkSession, tables_dir: str) -> Da
 
 
 def product_changes_since_last_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import master
-
     _s, t = _tables(spark, tables_dir, "product_changes_since_last_load")
     return master.dimension_changes(
         _read_master(spark, tables_dir, "product_master"), t.products, "product_key", master.PRODUCT_FIELDS
@@ -547,8 +523,6 @@ def product_changes_since_last_load(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def customer_contact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import history
-
     ws = _ws(spark, tables_dir, "customer_contact_history")
     s = pipeline.run_stages(read_export_rows(spark, tables_dir), ws, write_all=False)
     return history.contact_history(s.with_identity)
@@ -558,23 +532,17 @@ def customer_contact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def name_only_identity_review(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import identity
-
     ws = _ws(spark, tables_dir, "name_only_identity_review")
     s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
     return ws.save(identity.name_only_identity_review(t.customers, t.orders, s.with_identity), "review_list")
 
 
 def shared_phone_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import identity
-
     _s, t = _tables(spark, tables_dir, "shared_phone_identities")
     return identity.shared_phone_identities(t.customers)
 
 
 def transitive_customer_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import identity
-
     ws = _ws(spark, tables_dir, "transitive_customer_identity")
     s = pipeline.run_stages(read_export_rows(spark, tables_dir), ws, write_all=False)
     return identity.transitive_clusters(s.with_identity)
@@ -602,41 +570,29 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, tables_dir: str):
-    from tidyorders.sources.tables import read_table
-
     return [read_table(spark, tables_dir, n) for n in ("orders", "customer", "nation", "region", "part")]
 
 
 def flatten_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import noise
-
     return noise.flatten_export(*_star(spark, tables_dir))
 
 
 def inject_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import noise
-
     return noise.inject_duplicates(noise.flatten_export(*_star(spark, tables_dir))).select(
         "order_key", "copy", "seq", "order_id"
     )
 
 
 def inject_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import noise
-
     copied = noise.inject_duplicates(noise.flatten_export(*_star(spark, tables_dir)))
     return noise.inject_missing(copied).select("order_key", "copy", "email_na", "phone_empty", "quantity_empty")
 
 
 def inject_format_noise(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import noise
-
     return noise.inject_format_noise(noise.inject_duplicates(noise.flatten_export(*_star(spark, tables_dir))))
 
 
 def dirty_export_fixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.operators import noise
-
     return noise.dirty_export(*_star(spark, tables_dir))
 
 
@@ -649,22 +605,16 @@ def _stream_paths(spark: SparkSession, tables_dir: str, job: str) -> tuple[str,
 
 
 def stream_clean_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.streaming import jobs as streams
-
     sink, ckpt = _stream_paths(spark, tables_dir, "stream_clean_export")
     return streams.stream_clean_export(spark, tables_dir, sink, ckpt, file_glob="export_rows.parquet")
 
 
 def stream_dedup_first_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.streaming import jobs as streams
-
     sink, ckpt = _stream_paths(spark, tables_dir, "stream_dedup_first_arrival")
     return streams.stream_dedup_first_arrival(spark, tables_dir, sink, ckpt, file_glob="export_rows.parquet")
 
 
 def stream_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.streaming import jobs as streams
-
     sink, ckpt = _stream_paths(spark, tables_dir, "stream_arrivals_by_day")
     return streams.stream_arrivals_by_day(
         spark, tables_dir, read_export_files(spark, tables_dir), sink, ckpt, file_glob="export_rows.parquet"
@@ -672,15 +622,11 @@ def stream_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidyorders.streaming import jobs as streams
-
     sink, ckpt = _stream_paths(spark, tables_dir, "stream_latest_status")
     return streams.stream_latest_status(spark, tables_dir, sink, ckpt, file_glob="export_rows.parquet")
 
 
 def orders_without_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final lines whose order is dropped for lack of any identity, with their items."""
-    from tidyorders.operators import identity
-
     s, t = _tables(spark, tables_dir, "orders_without_identity")
     return identity.orders_without_identity(s.with_identity, t.order_items)
