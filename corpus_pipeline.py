@@ -36,7 +36,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Cut passages that repeat anywhere in the corpus out of the documents."""
     others = tuple(name for name in docs.columns if name not in ("doc_id", "text", "n_chars"))
     # A cut may leave single bytes of a character behind; they go as well.
-    text = F.replace(F.decode("kept", "UTF-8"), F.lit("�"), F.lit(""))
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\uFFFD"), F.lit(""))
     cut = remove_repeated_text(docs, keep=others).select("doc_id", text.alias("text"), "others.*")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
