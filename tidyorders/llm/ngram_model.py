@@ -209,7 +209,6 @@ def score_documents(
     # About one word in seven bytes; most pairs of a block are distinct.
     parts = {WORD: max(1, size // 28 // part_names), PAIR: max(1, size // 8 // part_names)}
     counts = steps.save(count_ngrams(blocks, parts), "counts")
-    steps.release()
     totals = counts.where(f"kind = {WORD}").groupBy("part").agg(F.max("distinct").alias("distinct"), F.max("total").alias("total"))
     distinct, total = totals.agg(F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
 
@@ -233,7 +232,6 @@ def score_documents(
     )
     # Rounded estimates: at most some thousand rows, however large the corpus.
     weights = learn_weights(seen.toPandas())
-    steps.release()
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         counted = Counted.of(table, answers, deleted=False)

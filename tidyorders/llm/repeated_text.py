@@ -8,7 +8,7 @@ difference-cover idea behind distributed suffix arrays is, applied to prefixes o
 
 1. **Sorted samples.** A difference cover D of v has, for any two offsets i and j,
    a shift k < v that takes both into D. So only offsets in D (modulo v) are
-   sampled, about one in eleven. Each gets the *name* of the tuple of
+   sampled, one in nine. Each gets the *name* of the tuple of
    ``length - v + 1`` bytes that starts there. Two equal strings of ``length`` bytes
    always share a name at some common shift, so text whose names are all unique is
    done.
@@ -34,12 +34,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyorders.llm.store import Steps
+from tidyorders.llm.store import Steps, small_batches
 from tidyorders.llm.window_names import window_names
 
-#: A perfect difference set: every non-zero difference modulo 133 occurs exactly once.
-PERIOD = 133
-COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
+#: A perfect difference set: every non-zero difference modulo 91 occurs exactly once.
+PERIOD = 91
+COVER = (0, 1, 3, 9, 27, 49, 56, 61, 77, 81)
 REPEATED, UNSURE = 1, 2
 NAMES = "part int, docs binary, names binary, tuples binary, known boolean"
 ANSWERS = "row long, names binary, marks binary, unsure boolean"
@@ -140,7 +140,7 @@ def repeated_names(
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("part", pa.int32()), ("docs", pa.binary()), ("names", pa.binary()), ("tuples", pa.binary()), ("known", pa.bool_())])
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             held = [(row, *name(*values)) for row, *values in zip(batch.column(0).to_pylist(), *batch.columns[1:])]
             held = [x for x in held if len(x[1])]
             if not held:
@@ -271,7 +271,7 @@ def _per_document(answers: DataFrame, prefix: str) -> DataFrame:
 
 
 def remove_repeated_text(
-    docs: DataFrame, length: int = 200, keep: tuple[str, ...] = (), part_names: int = 3_000_000
+    docs: DataFrame, length: int = 200, keep: tuple[str, ...] = (), part_names: int = 2_000_000
 ) -> DataFrame:
     """Each document (``doc_id``, ``text`` as UTF-8) without its repeated strings.
 
@@ -295,13 +295,11 @@ def remove_repeated_text(
     parts = max(1, size * len(COVER) // PERIOD // part_names)
 
     sampled = steps.save(repeated_names(texts.select("row", "text"), _sample_names(length), parts), "samples")
-    steps.release()
     doubtful = _per_document(sampled, "sample").where("sample_unsure").drop("sample_unsure")
     suffixes = steps.save(
         repeated_names(texts.select("row", "text").join(doubtful, "row"), _suffix_names(length), parts),
         "suffixes",
     )
-    steps.release()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
