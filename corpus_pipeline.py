@@ -68,5 +68,4 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = steps.save(stage(spark, docs, folder), name.replace(" ", "-"))
-        steps.release()
     return docs
