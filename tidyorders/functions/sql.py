@@ -14,44 +14,44 @@ from pyspark.sql import SparkSession
 NORMALIZE_PHONE_SQL = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION normalize_phone(phone STRING)
 RETURNS STRING
-RETURN nullif(regexp_extract(regexp_replace(phone, '[^0-9]', ''), '^1?([0-9]{10})$', 1), '')
+RETURN nullif(regexp_extract(regexp_replace(phone, '[^0-9]', ''), '^1?([0-9]{10})\\z', 1), '')
 """
 
 # One branch per accepted format, first match wins; see DATE_FORMATS.
 NORMALIZE_DATE_SQL = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION normalize_date(d STRING)
 RETURNS DATE
-RETURN normalize_stripped_date(regexp_replace(d, '^[ \t\n\r\f\u000B]+|[ \t\n\r\f\u000B]+$', ''))
+RETURN normalize_stripped_date(trim(BOTH ' \t\n\r\u000C\u000B' FROM d))
 """
 
 NORMALIZE_STRIPPED_DATE_SQL = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION normalize_stripped_date(s STRING)
 RETURNS DATE
 RETURN coalesce(
-    CASE WHEN s RLIKE '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$'
+    CASE WHEN s RLIKE '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\\z'
               AND int(regexp_extract(s, '^([0-9]{4})-', 1)) > 0
          THEN try_to_date(format_string('%04d-%02d-%02d',
-                int(regexp_extract(s, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 1)),
-                int(regexp_extract(s, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 2)),
-                int(regexp_extract(s, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 3))), 'yyyy-MM-dd') END,
-    CASE WHEN s RLIKE '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$'
-              AND int(regexp_extract(s, '/([0-9]{4})$', 1)) > 0
+                int(regexp_extract(s, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\\z', 1)),
+                int(regexp_extract(s, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\\z', 2)),
+                int(regexp_extract(s, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\\z', 3))), 'yyyy-MM-dd') END,
+    CASE WHEN s RLIKE '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\\z'
+              AND int(regexp_extract(s, '/([0-9]{4})\\z', 1)) > 0
          THEN try_to_date(format_string('%04d-%02d-%02d',
-                int(regexp_extract(s, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', 3)),
-                int(regexp_extract(s, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', 1)),
-                int(regexp_extract(s, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$', 2))), 'yyyy-MM-dd') END,
-    CASE WHEN s RLIKE '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$'
-              AND int(regexp_extract(s, '-([0-9]{4})$', 1)) > 0
+                int(regexp_extract(s, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\\z', 3)),
+                int(regexp_extract(s, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\\z', 1)),
+                int(regexp_extract(s, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\\z', 2))), 'yyyy-MM-dd') END,
+    CASE WHEN s RLIKE '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\\z'
+              AND int(regexp_extract(s, '-([0-9]{4})\\z', 1)) > 0
          THEN try_to_date(format_string('%04d-%02d-%02d',
-                int(regexp_extract(s, '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$', 3)),
-                int(regexp_extract(s, '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$', 2)),
-                int(regexp_extract(s, '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$', 1))), 'yyyy-MM-dd') END,
-    CASE WHEN s RLIKE '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$'
+                int(regexp_extract(s, '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\\z', 3)),
+                int(regexp_extract(s, '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\\z', 2)),
+                int(regexp_extract(s, '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\\z', 1))), 'yyyy-MM-dd') END,
+    CASE WHEN s RLIKE '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\\z'
          THEN try_to_date(format_string('%04d-%02d-%02d',
-                int(regexp_extract(s, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$', 3))
-                  + CASE WHEN int(regexp_extract(s, '/([0-9]{2})$', 1)) >= 69 THEN 1900 ELSE 2000 END,
-                int(regexp_extract(s, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$', 1)),
-                int(regexp_extract(s, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$', 2))), 'yyyy-MM-dd') END
+                int(regexp_extract(s, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\\z', 3))
+                  + CASE WHEN int(regexp_extract(s, '/([0-9]{2})\\z', 1)) >= 69 THEN 1900 ELSE 2000 END,
+                int(regexp_extract(s, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\\z', 1)),
+                int(regexp_extract(s, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\\z', 2))), 'yyyy-MM-dd') END
 )
 """
 

@@ -101,11 +101,6 @@ def halve_space_pairs(c: Column | str) -> Column:
     return F.replace(trim_spaces(c), F.lit("  "), F.lit(" "))
 
 
-def collapse_spaces(c: Column | str) -> Column:
-    """Trim and reduce every run of spaces to one."""
-    return F.regexp_replace(trim_spaces(c), " +", " ")
-
-
 def match_key(c: Column | str) -> Column:
     """Lower-cased, space-halved product name used as the join key."""
     return F.lower(halve_space_pairs(c))
@@ -120,8 +115,10 @@ def sentence_case(c: Column | str, trim: bool = True) -> Column:
 def coerce_price(c: Column | str) -> Column:
     """Plain decimal text rounded half up to cents; ``$``, commas, blanks give null."""
     t = trim_spaces(c)
-    plain = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
-    return F.when(plain, t.try_cast("decimal(38,10)").try_cast("decimal(18,2)"))
+    plain = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
+    # The third decimal alone decides how a price is rounded; a longer cast would round twice.
+    thousandths = F.regexp_replace(t, r"(\.[0-9]{3})[0-9]+\z", "$1")
+    return F.when(plain, thousandths.try_cast("decimal(38,3)").try_cast("decimal(18,2)"))
 
 
 def impute_quantity(c: Column | str, default: int = 1) -> Column:
@@ -129,14 +126,14 @@ def impute_quantity(c: Column | str, default: int = 1) -> Column:
     t = trim_spaces(c)
     return (
         F.when(_col(c).isNull() | (t == ""), F.lit(default).cast("bigint"))
-        .when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+        .when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint"))
     )
 
 
 def parse_order_id(c: Column | str) -> Column:
     """Trimmed, optionally signed decimal text as BIGINT, else null."""
     t = trim_spaces(c)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def _digits_only(part: Column) -> Column:

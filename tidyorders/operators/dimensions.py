@@ -13,25 +13,6 @@ from tidyorders.operators.keys import assign_dense_ids
 
 SENTINEL_DATE = datetime.date(1900, 1, 1)
 
-# A dimension is broadcast to the fact join only when its counted row count is
-# at most this; beyond it the join shuffles both sides and adaptive execution
-# splits skewed keys.
-BROADCAST_MAX_ROWS = 500_000
-
-
-def checked_broadcast(dim: DataFrame, *cols: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` (projected to ``cols``) with a broadcast hint if its row count is within ``max_rows``.
-
-    The count runs once per DataFrame object and is remembered on it. Call it
-    on a materialized (written) dimension so the count is cheap.
-    """
-    rows = getattr(dim, "_tidyorders_rows", None)
-    if rows is None:
-        rows = dim.count()
-        dim._tidyorders_rows = rows
-    out = dim.select(*cols) if cols else dim
-    return F.broadcast(out) if rows <= max_rows else out
-
 
 def latest_per_entity(df: DataFrame, key: str, version: str = "order_id") -> DataFrame:
     """The whole row with the highest ``version`` per non-null ``key`` (nulls included).
@@ -102,7 +83,7 @@ def build_products(final: DataFrame) -> DataFrame:
 
 def build_orders(staged_with_identity: DataFrame, customers: DataFrame) -> DataFrame:
     """Order headers linked to customers; an unparsed date gets the sentinel."""
-    dim = checked_broadcast(customers, "identity_key", "customer_id")
+    dim = customers.select("identity_key", "customer_id")
     return staged_with_identity.join(dim, "identity_key", "inner").select(
         "order_id",
         "customer_id",
@@ -116,7 +97,7 @@ def build_order_items(final: DataFrame, products: DataFrame) -> DataFrame:
 
     ``order_item_id`` numbers the items 1..n in ascending ``row_seq``.
     """
-    dim = checked_broadcast(products, "product_key", "product_id")
+    dim = products.select("product_key", "product_id")
     items = final.join(dim, "product_key", "inner").select(
         "row_seq",
         "order_id",

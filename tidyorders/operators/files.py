@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyorders.functions import standardize as S
-from tidyorders.operators.dimensions import checked_broadcast
 from tidyorders.sources.tables import EXPORT_TEXT_COLUMNS
 
 
@@ -44,7 +43,7 @@ def duplicate_file_deliveries(files: DataFrame, raw: DataFrame) -> DataFrame:
     members = files.join(repeated.select("file_name", "deliveries"), "file_name", "inner").select(
         "file_id", "file_name", "deliveries"
     )
-    lines = raw.join(checked_broadcast(members), "file_id", "inner")
+    lines = raw.join(members, "file_id", "inner")
     per_file_line = lines.groupBy("file_name", "deliveries", "file_id", *EXPORT_TEXT_COLUMNS).agg(
         F.count(F.lit(1)).alias("_n")
     )
@@ -65,7 +64,7 @@ def duplicate_file_deliveries(files: DataFrame, raw: DataFrame) -> DataFrame:
 def late_arrival_report(files: DataFrame, raw: DataFrame, lag_days: int = 7) -> DataFrame:
     """Per month of receipt: lines, dated lines, lines later than ``lag_days``."""
     joined = raw.select("file_id", "order_date").join(
-        checked_broadcast(files, "file_id", "received_at"), "file_id", "inner"
+        files.select("file_id", "received_at"), "file_id", "inner"
     )
     lines = S.with_standard_date(joined, "order_date", "_date").select(
         F.to_date("received_at").alias("_recv"), "_date"
@@ -82,7 +81,7 @@ def late_arrival_report(files: DataFrame, raw: DataFrame, lag_days: int = 7) ->
 def resend_delay_distribution(lineage: DataFrame, staged: DataFrame, files: DataFrame) -> DataFrame:
     """Whole days between a kept line's file and its re-sent copy's file."""
     received = staged.select("row_seq", "file_id").join(
-        checked_broadcast(files, "file_id", "received_at"), "file_id", "inner"
+        files.select("file_id", "received_at"), "file_id", "inner"
     )
     resends = lineage.where((F.col("pass") == 1) & F.col("same_order_id"))
     pairs = resends.join(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyorders.operators.components import connected_components
 from tidyorders.operators.keys import pin
 
 
@@ -32,8 +33,10 @@ def name_only_identity_review(customers: DataFrame, orders: DataFrame,
         "customer_id", "identity_key"
     )
     n_orders = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    # Distinct pairs first: a common name may have very many lines.
     cities = (
-        staged_with_identity.join(named.select("identity_key"), "identity_key", "left_semi")
+        staged_with_identity.select("identity_key", "clean_city").distinct()
+        .join(named.select("identity_key"), "identity_key", "left_semi")
         .groupBy("identity_key")
         .agg(F.count_distinct("clean_city").alias("cities"))
     )
@@ -45,70 +48,37 @@ def name_only_identity_review(customers: DataFrame, orders: DataFrame,
     )
 
 
-def _attribute_edges(rows: DataFrame) -> DataFrame:
-    """(row_seq, node) for every identifying attribute of a row.
+def _attribute_nodes() -> Column:
+    """The identifying attributes of a row.
 
-    Nodes are typed (``e:`` email, ``p:`` phone, ``n:`` name) so values of
-    different kinds never collide. A name is a node only for rows with
-    neither email nor phone.
+    Nodes are typed (``e:`` email, ``p:`` phone, ``n:`` name) so values of different kinds
+    never collide. A name is a node only for rows with neither email nor phone.
     """
-    nodes = F.array_compact(
-        F.array(
-            F.when(F.col("clean_email").isNotNull(), F.concat(F.lit("e:"), "clean_email")),
-            F.when(F.col("clean_phone").isNotNull(), F.concat(F.lit("p:"), "clean_phone")),
-            F.when(
-                F.col("clean_email").isNull() & F.col("clean_phone").isNull() & F.col("identity_key").isNotNull(),
-                F.concat(F.lit("n:"), "identity_key"),
-            ),
-        )
+    email, phone = F.col("clean_email"), F.col("clean_phone")
+    named = email.isNull() & phone.isNull() & F.col("identity_key").isNotNull()
+    return F.array_compact(
+        F.array(F.concat(F.lit("e:"), email), F.concat(F.lit("p:"), phone), F.when(named, F.concat(F.lit("n:"), "identity_key")))
     )
-    return rows.select("row_seq", F.explode(nodes).alias("node"))
 
 
-def transitive_clusters(rows: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Connected components of rows linked by a shared email, phone or name node.
+def transitive_clusters(rows: DataFrame) -> DataFrame:
+    """Rows linked by a shared email, phone or name, directly or over other rows.
 
-    The graph is bipartite (rows -- attribute nodes), so a hot attribute such
-    as a wholesale account's email is one node with many edges rather than
-    all pairs of its rows. Labels start at each row's ``row_seq`` and spread
-    by alternating ``min`` aggregations: node label = min over its rows, row
-    label = min over its nodes. Both steps are partially aggregated, and the
-    loop ends when no label changes (at most the graph's diameter). Every
-    round's labels are written once (``operators.keys.pin``) to keep the
-    lineage short.
+    The graph has one node per distinct attribute and one link per distinct pair of email
+    and phone, so a wholesale account with a tenth of all rows is a single node. Rows meet
+    the components once, at the end. A row without any attribute is a cluster of its own.
     """
-    edges = pin(_attribute_edges(rows))
-    labels = pin(rows.select("row_seq", F.col("row_seq").alias("label")))
-    for _ in range(max_rounds):
-        node_label = (
-            edges.join(labels, "row_seq").groupBy("node").agg(F.min("label").alias("nlabel"))
-        )
-        row_label = (
-            edges.join(node_label, "node").groupBy("row_seq").agg(F.min("nlabel").alias("best"))
-        )
-        new_labels = pin(labels.join(row_label, "row_seq", "left").select(
-            "row_seq",
-            F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"),
-            (F.col("best") < F.col("label")).alias("_moved"),
-        ))
-        moved = new_labels.where("_moved").limit(1).count()
-        labels = new_labels.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (
-        rows.select("row_seq", "identity_key")
-        .join(labels, "row_seq")
-        .join(sizes, "label")
-        .select(
-            "row_seq",
-            "identity_key",
-            F.col("label").cast("bigint").alias("cluster_id"),
-            F.col("cluster_size").cast("bigint"),
-        )
+    known = pin(rows.select("row_seq", "identity_key", _attribute_nodes().alias("nodes")))
+    links = known.where(F.size("nodes") > 1).select(F.col("nodes")[0].alias("left"), F.col("nodes")[1].alias("right")).distinct()
+    component = connected_components(links, "left", "right", lambda df, name: pin(df))
+    labelled = known.join(component, F.get("nodes", F.lit(0)) == F.col("node"), "left").select(
+        "row_seq", "identity_key",
+        F.coalesce("component", F.get("nodes", F.lit(0)), F.concat(F.lit("r:"), F.col("row_seq"))).alias("component"),
+    )
+    clusters = labelled.groupBy("component").agg(
+        F.min("row_seq").cast("bigint").alias("cluster_id"), F.count(F.lit(1)).cast("bigint").alias("cluster_size")
     )
+    return labelled.join(clusters, "component").select("row_seq", "identity_key", "cluster_id", "cluster_size")
 
 
 def orders_without_identity(staged_with_identity: DataFrame, items: DataFrame) -> DataFrame:

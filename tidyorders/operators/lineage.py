@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyorders.functions.standardize import match_key
-from tidyorders.operators.dimensions import checked_broadcast
 
 
 def final_survivor(staged: DataFrame, lineage: DataFrame) -> DataFrame:
@@ -33,8 +32,8 @@ def row_lineage(staged: DataFrame, lineage: DataFrame, staged_with_identity: Dat
     )
     mapped = final_survivor(staged, lineage).join(survivors, "survivor_row_seq", "left")
     return (
-        mapped.join(checked_broadcast(customers, "identity_key", "customer_id"), "identity_key", "left")
-        .join(checked_broadcast(products, "product_key", "product_id"), "product_key", "left")
+        mapped.join(customers.select("identity_key", "customer_id"), "identity_key", "left")
+        .join(products.select("product_key", "product_id"), "product_key", "left")
         .select(
             "row_seq",
             (F.col("row_seq") == F.col("survivor_row_seq")).alias("kept"),
@@ -54,15 +53,13 @@ def product_spelling_map(raw: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("product_key", match_key("product_name"))
     )
     return spellings.join(
-        checked_broadcast(products, "product_key", "product_id"), "product_key", "left"
+        products.select("product_key", "product_id"), "product_key", "left"
     ).select("product_name", "product_key", F.col("product_id").cast("bigint"), "rows")
 
 
 def price_deviation_from_master(staged: DataFrame, product_master: DataFrame) -> DataFrame:
     """Per catalogue product: sold lines, priced lines, lines off the catalogue price."""
-    master = checked_broadcast(
-        product_master.select("product_key", F.col("unit_price").alias("_master_price"))
-    )
+    master = product_master.select("product_key", F.col("unit_price").alias("_master_price"))
     lines = staged.select("product_key", "clean_unit_price").join(master, "product_key", "inner")
     priced = F.col("clean_unit_price").isNotNull()
     return lines.groupBy("product_key").agg(

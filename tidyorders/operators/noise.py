@@ -8,9 +8,13 @@ union; the only join is the flattening itself.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyorders.functions.standardize import STATUS_VOCABULARY
+
 # Linear congruential multiplier and modulus used to scramble arrival order.
 SEQ_MULTIPLIER = 1103515245
 SEQ_MODULUS = 2147483647
@@ -18,8 +22,7 @@ SEQ_MODULUS = 2147483647
 # Order ids start here; each source order k gets 1001 + 2k (re-keyed copies +1).
 ORDER_ID_BASE = 1001
 
-# Status spellings rendered by key, in order.
-STATUS_SPELLINGS = ("Shipped", "shipped", "SHIPPED", "Delivered", "delivered", "Pending", "cancelled", "Cancelled")
+STATUSES = tuple(sorted(set(STATUS_VOCABULARY.values())))
 
 # First digits of every generated ten-digit phone and the per-customer step.
 PHONE_BASE = 2000000000
@@ -102,45 +105,49 @@ def inject_missing(copied: DataFrame) -> DataFrame:
     )
 
 
-def _case_variant(text: Column, key: Column) -> Column:
-    """As is, upper, padded with one space each side, lower; by ``key mod 4``."""
-    return _pick(key, [text, F.upper(text), F.concat(F.lit(" "), text, F.lit(" ")), F.lower(text)])
+def _styled(text: Column, key: Column) -> Column:
+    """The text in title, upper or lower case by the key's last base-3 digit, padded by the next one."""
+    cased = _pick(key, [F.initcap(text), F.upper(text), F.lower(text)])
+    side = F.floor(key / 3)
+    return _pick(side, [cased, F.concat(cased, F.lit(" ")), F.concat(F.lit(" "), cased)])
+
+
+# How the order system writes phones: a digit of the number for each 9.
+PHONE_TEMPLATES = ("(999) 999-9999", "999-999-9999", "999.999.9999", "9999999999", "+19999999999", "1 999 999 9999")
 
 
 def _phone_text(c: Column, r: Column) -> Column:
+    """The customer's number in one of the templates; now and then without area code, or blank."""
     digits = (F.lit(PHONE_BASE) + F.lit(PHONE_STEP) * c).cast("string")
-    a, b, d = F.substring(digits, 1, 3), F.substring(digits, 4, 3), F.substring(digits, 7, 4)
-    by_customer = _pick(c, [
-        F.concat(F.lit("("), a, F.lit(") "), b, F.lit("-"), d),
-        F.concat(a, F.lit("-"), b, F.lit("-"), d),
-        F.concat(a, F.lit("."), b, F.lit("."), d),
-        digits,
-        F.concat(F.lit("+1"), digits),
-        F.lit(""),
-    ])
+    written = []
+    for template in PHONE_TEMPLATES:
+        parts, used = [], 0
+        for run in re.findall("9+|[^9]+", template):
+            if run[0] == "9":
+                parts.append(F.substring(digits, used + 1, len(run)))
+                used += len(run)
+            else:
+                parts.append(F.lit(run))
+        written.append(F.concat(*parts))
     return (
         F.when(F.pmod(r, F.lit(31)) == 0, F.lit(""))
         .when(F.pmod(r, F.lit(101)) == 0, F.substring(digits, 4, 7))
-        .otherwise(by_customer)
+        .otherwise(_pick(c, written))
     )
 
 
 def _date_text(d: Column, k: Column) -> Column:
-    rendered = _pick(F.pmod(k, F.lit(23)), [
-        F.date_format(d, "yyyy-MM-dd"),
-        F.date_format(d, "M/d/yyyy"),
-        F.date_format(d, "dd-MM-yyyy"),
-        F.date_format(d, "M/d/yy"),
-    ])
-    return F.when(F.pmod(k, F.lit(211)) == 0, F.lit("unknown")).otherwise(rendered)
+    """The date in one of the layouts that the date standardizer knows; rarely none at all."""
+    layouts = [F.date_format(d, layout) for layout in sorted(("yyyy-MM-dd", "dd-MM-yyyy", "M/d/yyyy", "M/d/yy"))]
+    return F.when(F.pmod(k, F.lit(211)) == 0, F.lit("unknown")).otherwise(_pick(k, layouts))
 
 
 def inject_format_noise(copied: DataFrame) -> DataFrame:
     """Render every field of the copied rows as text with key-chosen noise.
 
-    Names and emails vary in case and padding, phones take five formats (or
-    are blank or cut to seven digits), dates four formats, statuses eight
-    spellings, product names are upper-cased or space-doubled, categories
+    Names and emails vary in case and padding, phones take six formats (or
+    are blank or cut to seven digits), dates four formats, statuses any
+    case and padding, product names are upper-cased or space-doubled, categories
     lower-cased, cities lower-cased or padded, states lower-cased.
     """
     k, c, copy = F.col("order_key"), F.col("customer_key"), F.col("copy")
@@ -158,12 +165,12 @@ def inject_format_noise(copied: DataFrame) -> DataFrame:
         (F.lit(1) + F.pmod(F.pmod(k, F.lit(19)), F.lit(5))).cast("string")
     )
     status = F.when(F.pmod(k, F.lit(97)) == 0, F.lit("on hold")).otherwise(
-        _pick(F.pmod(k, F.lit(29)), [F.lit(s) for s in STATUS_SPELLINGS])
+        _styled(_pick(F.floor(k / 9), [F.lit(s) for s in STATUSES]), k)
     )
     return copied.select(
         F.col("seq").alias("_seq"),
         "order_id",
-        _case_variant(F.col("customer_name"), k).alias("customer_name"),
+        _styled(F.col("customer_name"), k).alias("customer_name"),
         email_text.alias("email"),
         _phone_text(c, r).alias("phone"),
         city.alias("city"),

@@ -56,7 +56,7 @@ def dedup_funnel(raw: DataFrame, after_pass_1: DataFrame, after_pass_2: DataFram
 
     def step(name: str, n: int, rows: Column, prev: Column | None) -> Column:
         removed = (prev - rows) if prev is not None else F.lit(0).cast("bigint")
-        pct = (F.lit(100.0) * removed / prev) if prev is not None else F.lit(0.0)
+        pct = F.coalesce(F.try_divide(F.lit(100.0) * removed, prev), F.lit(0.0)) if prev is not None else F.lit(0.0)
         return F.struct(
             F.lit(name).alias("stage"),
             F.lit(n).cast("bigint").alias("step"),
@@ -204,7 +204,7 @@ def cell_footprint(raw: DataFrame, tables: dict[str, DataFrame],
     return both.select(
         "raw_cells",
         "table_cells",
-        (F.lit(100.0) * (F.col("raw_cells") - F.col("table_cells")) / F.col("raw_cells"))
+        F.try_divide(F.lit(100.0) * (F.col("raw_cells") - F.col("table_cells")), F.col("raw_cells"))
         .cast("double").alias("saved_pct"),
     )
 
@@ -278,6 +278,6 @@ def data_quality_scorecard(raw: DataFrame) -> DataFrame:
         F.col("rows").cast("bigint"),
         F.col("missing").cast("bigint"),
         F.col("invalid").cast("bigint"),
-        (F.lit(100.0) * (F.col("rows") - F.col("missing") - F.col("invalid")) / F.col("rows"))
+        F.try_divide(F.lit(100.0) * (F.col("rows") - F.col("missing") - F.col("invalid")), F.col("rows"))
         .cast("double").alias("valid_pct"),
     )

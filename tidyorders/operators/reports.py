@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidyorders.operators.dimensions import SENTINEL_DATE, checked_broadcast
+from tidyorders.operators.dimensions import SENTINEL_DATE
 
 REVENUE = "decimal(38,2)"
 
@@ -37,7 +37,7 @@ def real_date(c: str = "order_date") -> Column:
 
 
 def items_with_products(items: DataFrame, products: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    dim = checked_broadcast(products, "product_id", *cols)
+    dim = products.select("product_id", *cols)
     return items.join(dim, "product_id", "inner")
 
 
@@ -69,7 +69,7 @@ def revenue_by_month(items: DataFrame, orders: DataFrame) -> DataFrame:
 def revenue_by_state(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, distinct orders and distinct customers per customer state."""
     joined = items.join(orders.select("order_id", "customer_id"), "order_id", "inner").join(
-        checked_broadcast(customers, "customer_id", "state"), "customer_id", "inner"
+        customers.select("customer_id", "state"), "customer_id", "inner"
     )
     return joined.groupBy("state").agg(
         revenue_sum().alias("revenue"),
@@ -170,7 +170,7 @@ def order_details(customers: DataFrame, products: DataFrame, orders: DataFrame,
     joined = (
         items.join(orders.select("order_id", "customer_id", "order_date"), "order_id", "inner")
         .join(customers.select("customer_id", "full_name", "email"), "customer_id", "inner")
-        .join(checked_broadcast(products, "product_id", "product_name"), "product_id", "inner")
+        .join(products.select("product_id", "product_name"), "product_id", "inner")
     )
     return joined.orderBy("order_id", "order_item_id").limit(k).select(
         "order_id", "full_name", "email", "order_date", "product_name", "quantity", "unit_price"
@@ -193,7 +193,7 @@ def clean_flat_export(customers: DataFrame, products: DataFrame, orders: DataFra
     joined = (
         items.join(orders, "order_id", "inner")
         .join(customers.drop("identity_key"), "customer_id", "inner")
-        .join(checked_broadcast(products, "product_id", "product_name", "category"), "product_id", "inner")
+        .join(products.select("product_id", "product_name", "category"), "product_id", "inner")
     )
     return joined.select(
         "order_item_id", "order_id", "order_date", "status", "customer_id", "full_name", "email",

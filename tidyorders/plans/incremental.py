@@ -28,7 +28,8 @@ LEDGER_SCHEMA = "file_id bigint, received_at timestamp_ntz, rows_read bigint"
 
 def _committed(ws: Workspace) -> DataFrame:
     if ws.exists("ledger"):
-        return ws.load("ledger")
+        # A stop during the first write leaves a folder without any file to infer a schema from.
+        return ws.spark.read.schema(f"{LEDGER_SCHEMA}, batch int").parquet(ws.path("ledger"))
     return ws.spark.createDataFrame([], f"{LEDGER_SCHEMA}, batch int")
 
 

@@ -9,6 +9,8 @@ an earlier run of the same job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from tidyorders.operators import (
     reports,
     validate,
 )
+from tidyorders.operators.keys import pin
 from tidyorders.operators.staging import clean_staging as _clean
 from tidyorders.operators.staging import clean_staging_with_raw
 from tidyorders.plans import pipeline
@@ -35,13 +38,18 @@ from tidyorders.plans.incremental import incremental_file_load as _incremental_l
 from tidyorders.plans.roundtrip import round_trip
 from tidyorders.sources import raw as raw_layer
 from tidyorders.sources.csv_export import read_csv, write_csv
-from tidyorders.sources.tables import TARGET_SCHEMAS, read_export_files, read_export_rows, read_table
+from tidyorders.sources.tables import TARGET_SCHEMAS, read_export_files, read_export_rows, read_table, table_path
 from tidyorders.sources.workspace import Workspace
 from tidyorders.streaming import jobs as streams
 
 
 def _ws(spark: SparkSession, tables_dir: str, job: str) -> Workspace:
-    """The job's workspace for this input folder (state never mixes inputs)."""
+    """A new workspace for one run of the job, so that results of earlier runs stay readable."""
+    return Workspace.for_job(spark, job, tables_dir).child(f"run-{uuid.uuid4().hex}")
+
+
+def _state(spark: SparkSession, tables_dir: str, job: str) -> Workspace:
+    """The lasting workspace of a job that continues where its last run on this input ended."""
     return Workspace.for_job(spark, job, tables_dir)
 
 
@@ -124,12 +132,12 @@ def build_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job with validated load; one summary row per target table."""
-    return pipeline.normalize_export(read_export_rows(spark, tables_dir), _ws(spark, tables_dir, "normalize_export"))
+    return pipeline.normalize_export(read_export_rows(spark, tables_dir), _state(spark, tables_dir, "normalize_export"))
 
 
 def load_validated_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations per declared rule; the tables are loaded only when all are 0."""
-    ws = _ws(spark, tables_dir, "load_validated_tables")
+    ws = _state(spark, tables_dir, "load_validated_tables")
     _stages, tables = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
     report, _committed = pipeline.load_tables(tables, ws)
     return report.where("rule <> 'rows'")
@@ -406,7 +414,7 @@ def export_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger of files loaded batch by batch in arrival order."""
-    ws = _ws(spark, tables_dir, "incremental_file_load")
+    ws = _state(spark, tables_dir, "incremental_file_load")
     return _incremental_load(read_export_rows(spark, tables_dir), read_export_files(spark, tables_dir), ws)
 
 
@@ -487,25 +495,36 @@ def _read_master(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def upsert_customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge this load's customers into the earlier customers table, keeping ids."""
-    ws = _ws(spark, tables_dir, "upsert_customer_master")
-    _s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
+    """Merge this load's customers into the earlier customers table, keeping ids.
+
+    The merged table is stored as ``customer_master`` with the master's own columns. A row
+    keeps its ``loaded_at`` as long as its values stay the same, also when the job runs again.
+    """
+    _s, t = _tables(spark, tables_dir, "upsert_customer_master")
     old = _read_master(spark, tables_dir, "customer_master")
-    merged = ws.save(master.upsert_customers(old, t.customers), "merged_customers")
-    stamped = merged.join(old.select("identity_key", "loaded_at"), "identity_key", "left").withColumn(
-        "loaded_at",
-        F.when(F.col("change") == "unchanged", F.col("loaded_at")).otherwise(F.localtimestamp()),
+    merged = pin(master.upsert_customers(old, t.customers))
+    state = _state(spark, tables_dir, "upsert_customer_master")
+    values = [c for c in old.columns if c != "loaded_at"]
+    written = old
+    if state.exists("customer_master"):
+        written = old.unionByName(pin(state.load("customer_master"))).groupBy(*values).agg(F.max("loaded_at").alias("loaded_at"))
+    same = [merged[c].eqNullSafe(written[c]) for c in values]
+    stamped = merged.join(written, same, "left").select(
+        *(merged[c] for c in values), F.coalesce(written["loaded_at"], F.localtimestamp()).alias("loaded_at")
     )
-    ws.save(stamped, "customer_master")
+    state.save(stamped.select(*old.columns), "customer_master")
     return merged
 
 
 def upsert_product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge this load's products into the earlier products table, keeping ids."""
-    ws = _ws(spark, tables_dir, "upsert_product_master")
-    _s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
-    merged = master.upsert_products(_read_master(spark, tables_dir, "product_master"), t.products)
-    return ws.save(merged, "product_master")
+    """Merge this load's products into the earlier products table, keeping ids.
+
+    The merged table is stored as ``product_master`` with the master's own columns.
+    """
+    _s, t = _tables(spark, tables_dir, "upsert_product_master")
+    merged = pin(master.upsert_products(_read_master(spark, tables_dir, "product_master"), t.products))
+    _state(spark, tables_dir, "upsert_product_master").save(merged.drop("change"), "product_master")
+    return merged
 
 
 def customer_changes_since_last_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -599,31 +618,36 @@ def dirty_export_fixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
+def _export_source(tables_dir: str) -> str:
+    """What a stream of export lines reads: the table's one file, or the files in its folder."""
+    return f"{table_path(tables_dir, 'export_rows')}*"
+
+
 def _stream_paths(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, str]:
-    ws = _ws(spark, tables_dir, job)
+    ws = _state(spark, tables_dir, job)
     return ws.path("sink"), ws.path("checkpoint")
 
 
 def stream_clean_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink, ckpt = _stream_paths(spark, tables_dir, "stream_clean_export")
-    return streams.stream_clean_export(spark, tables_dir, sink, ckpt, file_glob="export_rows.parquet")
+    return streams.stream_clean_export(spark, _export_source(tables_dir), sink, ckpt)
 
 
 def stream_dedup_first_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink, ckpt = _stream_paths(spark, tables_dir, "stream_dedup_first_arrival")
-    return streams.stream_dedup_first_arrival(spark, tables_dir, sink, ckpt, file_glob="export_rows.parquet")
+    return streams.stream_dedup_first_arrival(spark, _export_source(tables_dir), sink, ckpt)
 
 
 def stream_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink, ckpt = _stream_paths(spark, tables_dir, "stream_arrivals_by_day")
     return streams.stream_arrivals_by_day(
-        spark, tables_dir, read_export_files(spark, tables_dir), sink, ckpt, file_glob="export_rows.parquet"
+        spark, _export_source(tables_dir), read_export_files(spark, tables_dir), sink, ckpt
     )
 
 
 def stream_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink, ckpt = _stream_paths(spark, tables_dir, "stream_latest_status")
-    return streams.stream_latest_status(spark, tables_dir, sink, ckpt, file_glob="export_rows.parquet")
+    return streams.stream_latest_status(spark, _export_source(tables_dir), sink, ckpt)
 
 
 def orders_without_identity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ staged AS (
     lower(replace(trim(product_name, ' '), '  ', ' ')) AS product_key,
     upper(substr(trim(category, ' '), 1, 1)) || lower(substr(trim(category, ' '), 2)) AS clean_category,
     CASE WHEN regexp_matches(trim(unit_price, ' '), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
-         THEN try_cast(try_cast(trim(unit_price, ' ') AS DECIMAL(38,10)) AS DECIMAL(18,2)) END AS clean_unit_price,
+         THEN try_cast(try_cast(regexp_replace(trim(unit_price, ' '), '(\.[0-9]{3})[0-9]+$', '\1') AS DECIMAL(38,3)) AS DECIMAL(18,2)) END AS clean_unit_price,
     CASE WHEN quantity IS NULL OR trim(quantity, ' ') = '' THEN CAST(1 AS BIGINT)
          WHEN regexp_matches(trim(quantity, ' '), '^[+-]?[0-9]+$')
          THEN try_cast(trim(quantity, ' ') AS BIGINT) END AS clean_quantity,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyorders.operators.dimensions import checked_broadcast
 from tidyorders.operators.keys import assign_dense_ids
 from tidyorders.sources.tables import EXPORT_TEXT_COLUMNS, RAW_EXPORT_SCHEMA
 from tidyorders.sources.workspace import Workspace
@@ -58,7 +57,7 @@ def land_raw_layer(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFr
     Landed lines carry the file's name, source system and receipt time; the
     twelve text fields pass through unchanged.
     """
-    meta = checked_broadcast(files, "file_id", "file_name", "source_system", "received_at")
+    meta = files.select("file_id", "file_name", "source_system", "received_at")
     landed = rows.join(meta, "file_id", "inner").select(*RAW_COLUMNS)
     unknown = rows.join(meta.select("file_id"), "file_id", "left_anti")
     return landed, unknown
