@@ -188,7 +188,7 @@ def learn_weights(seen: pd.DataFrame, rounds: int = 60) -> np.ndarray:
 
 
 def score_documents(
-    docs: DataFrame, trained: str = "true", block_bytes: int = 6_000_000, part_names: int = 2_000_000, held_blocks: int = 8
+    docs: DataFrame, trained: str = "true", block_bytes: int = 4_000_000, part_names: int = 800_000, held_blocks: int = 8
 ) -> DataFrame:
     """The log10 probability of every document (``doc_id``, ``text``) under a model of some of them.
 

@@ -140,7 +140,7 @@ def repeated_names(
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("part", pa.int32()), ("docs", pa.binary()), ("names", pa.binary()), ("tuples", pa.binary()), ("known", pa.bool_())])
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", 4_000_000):
             held = [(row, *name(*values)) for row, *values in zip(batch.column(0).to_pylist(), *batch.columns[1:])]
             held = [x for x in held if len(x[1])]
             if not held:
@@ -271,7 +271,7 @@ def _per_document(answers: DataFrame, prefix: str) -> DataFrame:
 
 
 def remove_repeated_text(
-    docs: DataFrame, length: int = 200, keep: tuple[str, ...] = (), part_names: int = 2_000_000
+    docs: DataFrame, length: int = 200, keep: tuple[str, ...] = (), part_names: int = 600_000
 ) -> DataFrame:
     """Each document (``doc_id``, ``text`` as UTF-8) without its repeated strings.
 
@@ -302,7 +302,7 @@ def remove_repeated_text(
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text", 4_000_000):
             sizes, spans, kept = [], [], []
             for text, *answers in zip(*batch.columns[1:6]):
                 data = _bytes(text)
