@@ -9,7 +9,6 @@ from tidyorders.plans import jobs
 from tidyorders.plans.oracles import ORACLE_SQL
 
 ORDERED = {"revenue_by_category", "revenue_by_category_from_export", "order_details", "top_customers_by_revenue"}
-SLOW = {"incremental_file_load", "round_trip_tables"}
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
