@@ -105,9 +105,14 @@ def inject_missing(copied: DataFrame) -> DataFrame:
     )
 
 
+def _same_letters(styled: Column, text: Column) -> Column:
+    """The text in another case, or as it is where that case spells it with other letters."""
+    return F.when(F.lower(styled) == F.lower(text), styled).otherwise(text)
+
+
 def _styled(text: Column, key: Column) -> Column:
     """The text in title, upper or lower case by the key's last base-3 digit, padded by the next one."""
-    cased = _pick(key, [F.initcap(text), F.upper(text), F.lower(text)])
+    cased = _pick(key, [_same_letters(styled, text) for styled in (F.initcap(text), F.upper(text), F.lower(text))])
     side = F.floor(key / 3)
     return _pick(side, [cased, F.concat(cased, F.lit(" ")), F.concat(F.lit(" "), cased)])
 
@@ -137,13 +142,17 @@ def _phone_text(c: Column, r: Column) -> Column:
 
 
 def _date_text(d: Column, k: Column) -> Column:
-    """The date in one of the layouts that the date standardizer knows; rarely none at all."""
-    layouts = [F.date_format(d, layout) for layout in sorted(("yyyy-MM-dd", "dd-MM-yyyy", "M/d/yyyy", "M/d/yy"))]
-    return F.when(F.pmod(k, F.lit(211)) == 0, F.lit("unknown")).otherwise(_pick(k, layouts))
+    """The date in one of the layouts that the date standardizer knows.
 
+    Two digits only stand for the years that they are read back as, 1969 to 2068.
+    """
+    full = F.date_format(d, "yyyy-MM-dd")
+    short = F.when(F.year(d).between(1969, 2068), F.date_format(d, "M/d/yy")).otherwise(full)
+    return _pick(k, [short, F.date_format(d, "M/d/yyyy"), F.date_format(d, "dd-MM-yyyy"), full])
 
-def inject_format_noise(copied: DataFrame) -> DataFrame:
-    """Render every field of the copied rows as text with key-chosen noise.
+
+def noisy_fields() -> list[Column]:
+    """Every export field of a copied row as text with key-chosen noise.
 
     Names and emails vary in case and padding, phones take six formats (or
     are blank or cut to seven digits), dates four formats, statuses any
@@ -159,17 +168,18 @@ def inject_format_noise(copied: DataFrame) -> DataFrame:
     city = F.when(F.pmod(c, F.lit(7)) == 0, F.lower("city")).otherwise(F.col("city"))
     city = F.when(F.pmod(c, F.lit(11)) == 0, F.concat(city, F.lit(" "))).otherwise(city)
     name = F.col("product_name")
-    name = F.when(F.pmod(k, F.lit(11)) == 0, F.upper(name)).otherwise(name)
-    name = F.when(F.pmod(k, F.lit(7)) == 0, F.regexp_replace(name, " ", "  ")).otherwise(name)
+    name = F.when(F.pmod(k, F.lit(11)) == 0, _same_letters(F.upper(name), name)).otherwise(name)
+    # Spaces that are double already would not come back from another doubling.
+    doubled = (F.pmod(k, F.lit(7)) == 0) & ~name.contains("  ")
+    name = F.when(doubled, F.replace(name, F.lit(" "), F.lit("  "))).otherwise(name)
     quantity = F.when(F.pmod(r, F.lit(67)) == 0, F.lit("")).otherwise(
         (F.lit(1) + F.pmod(F.pmod(k, F.lit(19)), F.lit(5))).cast("string")
     )
     status = F.when(F.pmod(k, F.lit(97)) == 0, F.lit("on hold")).otherwise(
         _styled(_pick(F.floor(k / 9), [F.lit(s) for s in STATUSES]), k)
     )
-    return copied.select(
-        F.col("seq").alias("_seq"),
-        "order_id",
+    return [
+        F.col("order_id"),
         _styled(F.col("customer_name"), k).alias("customer_name"),
         email_text.alias("email"),
         _phone_text(c, r).alias("phone"),
@@ -181,11 +191,18 @@ def inject_format_noise(copied: DataFrame) -> DataFrame:
         quantity.alias("quantity"),
         _date_text(F.col("order_date"), k).alias("order_date"),
         status.alias("status"),
-    )
+    ]
+
+
+def inject_format_noise(copied: DataFrame) -> DataFrame:
+    """The copied rows with noise in how their fields are written, and their arrival position ``_seq``."""
+    return copied.select(F.col("seq").alias("_seq"), *noisy_fields())
 
 
 def dirty_export(orders: DataFrame, customer: DataFrame, nation: DataFrame, region: DataFrame,
                  part: DataFrame) -> DataFrame:
-    """The full twelve-column dirty export with its arrival position ``_seq``."""
-    flat = flatten_export(orders, customer, nation, region, part)
-    return inject_format_noise(inject_duplicates(flat))
+    """The full twelve-column dirty export with its arrival position ``_seq``; a few dates are lost."""
+    copied = inject_duplicates(flatten_export(orders, customer, nation, region, part))
+    lost = F.pmod("order_key", F.lit(211)) == 0
+    noisy = copied.select(F.col("seq").alias("_seq"), *noisy_fields(), lost.alias("_lost"))
+    return noisy.withColumn("order_date", F.when(F.col("_lost"), "unknown").otherwise(F.col("order_date"))).drop("_lost")

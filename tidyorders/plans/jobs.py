@@ -27,7 +27,9 @@ from tidyorders.operators import (
     noise,
     profile,
     quality,
+    recovery,
     reports,
+    reviews,
     validate,
 )
 from tidyorders.operators.keys import pin
@@ -36,6 +38,7 @@ from tidyorders.operators.staging import clean_staging_with_raw
 from tidyorders.plans import pipeline
 from tidyorders.plans.incremental import incremental_file_load as _incremental_load
 from tidyorders.plans.roundtrip import round_trip
+from tidyorders.sources import inbox
 from tidyorders.sources import raw as raw_layer
 from tidyorders.sources.csv_export import read_csv, write_csv
 from tidyorders.sources.tables import TARGET_SCHEMAS, read_export_files, read_export_rows, read_table, table_path
@@ -381,6 +384,16 @@ def ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def land_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land delivered CSV files (``inbox_files``) as raw order lines; malformed records go to quarantine."""
+    return inbox.land_csv_exports(read_table(spark, tables_dir, "inbox_files"), _ws(spark, tables_dir, "land_csv_exports"))
+
+
+def load_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the four tables from all usable lines; the others become dead letters."""
+    return pipeline.load_with_quarantine(read_export_rows(spark, tables_dir), _state(spark, tables_dir, "load_with_quarantine"))
+
+
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead-letter table: one row per export line and failed reason."""
     ws = _ws(spark, tables_dir, "quarantine_bad_rows")
@@ -567,6 +580,26 @@ def transitive_customer_identity(spark: SparkSession, tables_dir: str) -> DataFr
     return identity.transitive_clusters(s.with_identity)
 
 
+def customer_merge_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers that transitive identity matching would merge, written as a review list."""
+    ws = _ws(spark, tables_dir, "customer_merge_candidates")
+    s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
+    found = reviews.customer_merge_candidates(identity.transitive_clusters(s.with_identity), t.customers)
+    return ws.save(found, "review_list")
+
+
+def business_key_merge_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-pass merges across different order ids, written as a review list."""
+    merges = reviews.business_key_merges(_clean(read_export_rows(spark, tables_dir)))
+    return _ws(spark, tables_dir, "business_key_merge_review").save(merges, "review_list")
+
+
+def audit_attribute_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where lines disagree on what the tables store once per customer or product."""
+    s, t = _tables(spark, tables_dir, "audit_attribute_dependencies")
+    return reviews.attribute_dependencies(s.with_identity, t.customers, t.products)
+
+
 # ---------------------------------------------------------------- approximate
 
 
@@ -615,6 +648,11 @@ def dirty_export_fixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return noise.dirty_export(*_star(spark, tables_dir))
 
 
+def measure_cleaning_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per field, how many lines of an export dirtied on purpose clean back to their known value."""
+    return recovery.cleaning_recovery(noise.flatten_export(*_star(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------- streaming
 
 

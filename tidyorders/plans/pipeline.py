@@ -21,12 +21,15 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidyorders.functions.standardize import with_standard_date
 from tidyorders.operators import dedup, dimensions
-from tidyorders.operators.staging import add_identity_key, clean_staging
 from tidyorders.operators.keys import pin
+from tidyorders.operators.quality import unusable_reasons
+from tidyorders.operators.staging import add_identity_key, clean_staging, staging_columns
 from tidyorders.operators.validate import validation_report
-from tidyorders.sources.tables import TARGET_SCHEMAS, TARGET_TABLES, conform
+from tidyorders.sources.tables import EXPORT_TEXT_COLUMNS, TARGET_SCHEMAS, TARGET_TABLES, conform
 from tidyorders.sources.workspace import Workspace
 
 
@@ -77,7 +80,11 @@ def run_stages(raw: DataFrame, ws: Workspace, write_all: bool = True) -> Stages:
     workspace; otherwise only ``staging_with_identity`` is written (the one
     stage that several builders read) and the others stay lazy.
     """
-    staged = clean_staging(raw)
+    return run_passes(clean_staging(raw), ws, write_all)
+
+
+def run_passes(staged: DataFrame, ws: Workspace, write_all: bool = True) -> Stages:
+    """Deduplicate staged lines and add their identity, as ``run_stages`` does."""
     if write_all:
         staged = ws.save(staged, "staging_orders")
     p1 = dedup.dedup_keep_first(staged)
@@ -103,12 +110,18 @@ def tables_from_export(raw: DataFrame, ws: Workspace, write_all: bool = False) -
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    """Replace a small file by renaming a new one over it, so that readers never see half of it."""
+    sc = spark.sparkContext
+    hadoop, conf = sc._jvm.org.apache.hadoop.fs, sc._jsc.hadoopConfiguration()
+    target, fresh = hadoop.Path(path), hadoop.Path(f"{path}.{uuid.uuid4().hex}")
+    out = fresh.getFileSystem(conf).create(fresh, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    rename = getattr(hadoop, "Options$Rename")
+    options = sc._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(fresh.getFileSystem(conf).getUri(), conf)
+    files.rename(fresh, target, options)
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
@@ -154,6 +167,24 @@ def load_tables(tables: Tables, ws: Workspace) -> tuple[DataFrame, bool]:
     return report_df, True
 
 
+def load_with_quarantine(raw: DataFrame, ws: Workspace) -> DataFrame:
+    """Load the tables from all usable lines and set the others aside with their reasons.
+
+    Unusable lines leave before any duplicate is dropped, so they never displace a
+    good copy. Returns the rows of each table and of the quarantine.
+    """
+    dated = with_standard_date(raw, "order_date", "_order_date")
+    staged = dated.select(*staging_columns(), F.struct(*EXPORT_TEXT_COLUMNS).alias("original"))
+    marked = ws.save(staged.withColumn("reasons", unusable_reasons()), "marked_lines")
+    dead = ws.save(marked.where(F.size("reasons") > 0).select("row_seq", "file_id", "original.*", "reasons"), "dead_letters")
+    tables = build_tables(run_passes(marked.where(F.size("reasons") == 0).drop("original", "reasons"), ws))
+    report, committed = load_tables(tables, ws)
+    if not committed:
+        raise ValueError(f"usable lines break a rule: {report.where('violations > 0 AND rule <> \'rows\'').collect()}")
+    counts = report.where("rule = 'rows'").select("table_name", F.col("violations").alias("row_count"))
+    return counts.unionByName(dead.agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit("quarantine")))
+
+
 def normalize_export(raw: DataFrame, ws: Workspace) -> DataFrame:
     """The whole job; returns one summary row per target table.
 

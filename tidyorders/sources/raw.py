@@ -18,13 +18,14 @@ def read_raw_export(spark: SparkSession, path: str) -> DataFrame:
     The schema is declared, never inferred, and nothing is trimmed. A plain
     CSV file cannot tell an empty field from a missing one: an unquoted empty
     field reads as null, a quoted one (``""``) as the empty string; the
-    standardizers treat both as blank. Each line keeps where it came from: the
+    standardizers treat both as blank. A quoted field may hold line breaks, so
+    a file is read by one task. Each line keeps where it came from: the
     file, the byte offset of its split and its place inside the split, all
     taken on the scan before any shuffle (see ``add_arrival_order``).
     """
     df = (
         spark.read.schema(RAW_EXPORT_SCHEMA)
-        .options(header=True, quote='"', escape='"', multiLine=False, emptyValue="",
+        .options(header=True, quote='"', escape='"', multiLine=True, emptyValue="",
                  ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="PERMISSIVE")
         .csv(path)
     )
