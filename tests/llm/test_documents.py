@@ -191,6 +191,24 @@ def test_toxic_words_are_learned(spark):
     assert scored.where("doc_id >= 900 and predicted = 1").count() == 0
 
 
+def test_few_documents_teach_toxic_words_of_every_language(spark):
+    # The insults are made up for this test. They begin like ordinary words, and each language has its own.
+    pick = random.Random(8)
+    plain = [f"{start}{sentence(n, 1)}" for n, start in enumerate(["zurg", "quam", "blor"] * 60)]
+    rows = []
+    for n in range(240):
+        words = pick.choices(plain, k=40)
+        if n % 4 == 0:
+            words[7] = words[20] = ["zurgle", "quambit", "blorfen"][n // 4 % 3]
+        rows.append((n, " ".join(words), int(n % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.detect_toxic_documents(table.drop("toxic"), table.select("doc_id", "toxic"))
+    held_out = scored.where("held_out").join(table, "doc_id").collect()
+    for insult in ("zurgle", "quambit", "blorfen"):
+        assert {row.predicted for row in held_out if insult in row.text.split()} == {1}
+    assert sum(row.predicted > row.toxic for row in held_out) <= len(held_out) / 10
+
+
 def test_benchmark_items_are_found(spark):
     items = [(n, sentence(100 + n, 30) + ". " + sentence(200 + n, 5) + ".") for n in range(6)] + [(9, None), (10, "too short")]
     filler = [sentence(300 + n, 80) for n in range(40)]

@@ -8,44 +8,51 @@ texts that trained neither dictionary.
 
 Plain letters make this noisy: short windows share many chance letter runs with
 any dictionary. So a text is first rewritten as one random-looking eight-byte
-code per word beginning. A shared beginning then saves the same number of bytes
-everywhere, and chance matches do not occur.
+code per word. A shared word then saves the same number of bytes everywhere, and
+chance matches do not occur.
+
+All words of the training texts compete for a place by how strongly they tell the
+classes apart. How many of them the dictionaries hold is calibrated as well: few
+documents can vouch for few words only, and words that differ by chance add noise.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BEGINNING = re.compile(r"\b\w{1,4}")
+from tidyorders.llm.store import Steps
+
+WORD = re.compile(r"\w+")
 # 32 words: zstandard starts to skip positions after 256 bytes without a match.
 WINDOW_BYTES = 256
 # Compressible tail: zstandard stores a block as it is unless it saves a few bytes anyway.
 TAIL = bytes(32)
 KNOWN_CODES = 1 << 18
+CODE_BYTES = 8
 
 
 class Codes(dict):
-    """The eight-byte code of each word beginning, remembered while there are few."""
+    """The eight-byte code of each word, remembered while there are few."""
 
-    def __missing__(self, beginning: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= KNOWN_CODES:
             self.clear()
-        self[beginning] = code = xxhash.xxh64_digest(beginning.encode("utf-8", "replace"))
+        self[word] = code = xxhash.xxh64_digest(word.encode("utf-8", "replace"))
         return code
 
 
 def windows(text: str, codes: Codes) -> list[bytes]:
     """The coded text in windows; one at least, also for an empty text."""
-    coded = b"".join([codes[x] for x in BEGINNING.findall(text.lower())])
+    coded = b"".join([codes[x] for x in WORD.findall(text.lower())])
     return [
         coded[at : at + WINDOW_BYTES] + TAIL
         for at in range(0, max(1, len(coded)), WINDOW_BYTES)
@@ -64,7 +71,8 @@ class ToxicityModel:
         found = []
         for content in (self.toxic, self.ordinary):
             # Equal sizes make offsets, and so the cost of a match, alike.
-            padded = content.rjust(size, b"\0")
+            # zstandard doesn't index the last bytes; without a tail the last word would never match.
+            padded = content.rjust(size, b"\0") + b"\xff" * 16
             dictionary = zstandard.ZstdCompressionDict(padded, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             settings = zstandard.ZstdCompressionParameters(
                 strategy=zstandard.STRATEGY_FAST, min_match=5, window_log=15, hash_log=13,
@@ -76,24 +84,28 @@ class ToxicityModel:
 
     def savings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         """Each batch with the largest saving in a window, in bytes, of each ``text``."""
-        toxic, ordinary = self.compressors()
-        codes = Codes()
-        for batch in batches:
-            most = np.zeros(batch.num_rows)
-            parts, owners, held = [], [], 0
-            for row, text in enumerate(batch.column("text")):
-                for window in windows(text.as_py() or "", codes):
-                    parts.append(window)
-                    owners.append(row)
-                    held += len(window)
-                if held > 4_000_000 or row == batch.num_rows - 1:
-                    sizes = [
-                        np.array([len(x) for x in by.multi_compress_to_buffer(parts, threads=1)])
-                        for by in (ordinary, toxic)
-                    ]
-                    np.maximum.at(most, np.array(owners), (sizes[0] - sizes[1]).astype(float))
-                    parts, owners, held = [], [], 0
-            yield batch, most
+        for batch, most in _savings([self], batches):
+            yield batch, most[0]
+
+
+def _savings(models: list[ToxicityModel], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch with the largest saving in a window of each ``text``, one row per model."""
+    compressors = [model.compressors() for model in models]
+    codes = Codes()
+    for batch in batches:
+        most = np.zeros((len(models), batch.num_rows))
+        parts, owners, held = [], [], 0
+        for row, text in enumerate(batch.column("text")):
+            for window in windows(text.as_py() or "", codes):
+                parts.append(window)
+                owners.append(row)
+                held += len(window)
+            if held > 4_000_000 or row == batch.num_rows - 1:
+                for best, pair in zip(most, compressors):
+                    toxic, ordinary = (np.array([len(x) for x in by.multi_compress_to_buffer(parts, threads=1)]) for by in pair)
+                    np.maximum.at(best, np.array(owners), (ordinary - toxic).astype(float))
+                parts, owners, held = [], [], 0
+        yield batch, most
 
 
 def _texts(docs: DataFrame, labels: DataFrame, fold: str, sample_docs: int) -> DataFrame:
@@ -109,15 +121,15 @@ def _texts(docs: DataFrame, labels: DataFrame, fold: str, sample_docs: int) -> D
     return texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("toxic", "text")
 
 
-def _typical(counts: list, here: int, there: int, totals: dict, size: int, ratio: float) -> bytes:
-    """Codes of the beginnings that one class has ``ratio`` times as often, the commonest last."""
-    codes = Codes()
-    typical = sorted(
-        (row["docs"][here], row["beginning"])
-        for row in counts
-        if (row["docs"][here] + 0.5) / (totals[here] + 1) > ratio * (row["docs"][there] + 0.5) / (totals[there] + 1)
-    )
-    return b"".join(codes[beginning] for _, beginning in typical[-(size // 8) :])
+def _evidence(totals: dict[int, int]) -> Column:
+    """How strongly a word tells the classes apart: the log-likelihood ratio, negative for ordinary words."""
+    docs = sum(totals.values())
+    having = F.col("ordinary") + F.col("toxic")
+    cells = []
+    for name, total in (("ordinary", totals[0]), ("toxic", totals[1])):
+        for seen, expected in ((F.col(name), having * total / docs), (total - F.col(name), (docs - having) * total / docs)):
+            cells.append(F.when(seen > 0, seen * F.ln(seen / expected)).otherwise(0.0))
+    return F.when(F.col("toxic") * totals[0] > F.col("ordinary") * totals[1], 1).otherwise(-1) * sum(cells[1:], cells[0])
 
 
 def train_toxicity(
@@ -126,61 +138,60 @@ def train_toxicity(
     fold: str = "true",
     sample_docs: int = 20_000,
     dictionary_bytes: int = 4096,
-    least_share: float = 0.02,
-    ratio: float = 100.0,
 ) -> ToxicityModel:
     """Learn from labelled documents (``doc_id``, ``toxic`` 0 or 1) for which ``fold`` holds.
 
     At most ``sample_docs`` documents train the dictionaries and as many others
-    calibrate the threshold. A word beginning enters a dictionary when at least
-    ``least_share`` of that class's documents have it, and ``ratio`` times the share
-    of the other class. Without labelled documents of both classes nothing is toxic.
+    calibrate the threshold and the number of words in the dictionaries, which have at most
+    ``dictionary_bytes``. Without labelled documents of both classes nothing is toxic.
     """
     parity = "pmod(crc32(cast(concat('half', doc_id) as binary)), 4)"
 
-    def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = sorted(set(BEGINNING.findall((text.as_py() or "").lower()))) + [""]
-                yield pa.record_batch([pa.array([toxic] * len(found), pa.int32()), pa.array(found)], ["toxic", "beginning"])
-
-    counts = (
-        _texts(docs, labels, f"({fold}) and {parity} <> 0", sample_docs)
-        .mapInArrow(beginnings, "toxic int, beginning string")
-        .groupBy("beginning")
-        .agg(F.array(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).alias("docs"))
-    )
-    total = counts.where("beginning = ''").first()
-    if total is None or min(total["docs"]) == 0:
+                found = sorted(set(WORD.findall((text.as_py() or "").lower())))
+                yield pa.record_batch([pa.array([toxic] * len(found), pa.int32()), pa.array(found, pa.string())], ["toxic", "word"])
+
+    training = _texts(docs, labels, f"({fold}) and {parity} <> 0", sample_docs)
+    totals = {row["toxic"]: row["count"] for row in training.groupBy("toxic").count().collect()}
+    if len(totals) < 2:
         return ToxicityModel(b"", b"", float("inf"))
-    totals = dict(enumerate(total["docs"]))
-    # A share of a bounded number of documents bounds the rows that come back.
-    common = counts.where("beginning <> ''").where(
-        f"docs[0] > {least_share * totals[0]} or docs[1] > {least_share * totals[1]}"
-    ).collect()
-    kept = [[row for row in common if row["docs"][k] > least_share * totals[k]] for k in (0, 1)]
-    model = ToxicityModel(
-        _typical(kept[1], 1, 0, totals, dictionary_bytes, ratio),
-        _typical(kept[0], 0, 1, totals, dictionary_bytes, ratio),
+    counts = training.mapInArrow(words, "toxic int, word string").groupBy("word").agg(
+        F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic")
     )
+    telling = Steps(docs.sparkSession, "toxicity").save(counts.select("word", _evidence(totals).alias("evidence")), "words")
+    most = dictionary_bytes // CODE_BYTES
+    codes = Codes()
+    ranked = telling.orderBy(F.desc(F.abs("evidence")), "word").limit(most).collect()
+
+    def dictionary(size: int, side: int) -> bytes:
+        """Codes of one class's words among the ``size`` most telling ones; the best come last, where matches are cheapest."""
+        return b"".join(codes[row["word"]] for row in reversed(ranked[:size]) if row["evidence"] * side > 0)
+
+    sizes = sorted({size for k in range(most.bit_length()) for size in (1 << k, 3 << k) if size <= most})
+    models = [ToxicityModel(dictionary(size, 1), dictionary(size, -1)) for size in sizes]
 
     def saving(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, most in model.savings(batches):
-            yield pa.record_batch([batch.column(0), pa.array(most)], ["toxic", "saving"])
+        for batch, savings in _savings(models, batches):
+            for k, most in enumerate(savings):
+                yield pa.record_batch([pa.array([k] * len(most), pa.int32()), batch.column(0), pa.array(most)], ["model", "toxic", "saving"])
 
     seen = (
         _texts(docs, labels, f"({fold}) and {parity} = 0", sample_docs)
-        .mapInArrow(saving, "toxic int, saving double")
-        .groupBy("saving")
+        .mapInArrow(saving, "model int, toxic int, saving double")
+        .groupBy("model", "saving")
         .agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic"))
         .orderBy("saving")
         .collect()
     )
-    return ToxicityModel(model.toxic, model.ordinary, _threshold(seen))
+    limits = [_threshold([row for row in seen if row["model"] == k]) for k in range(len(models))]
+    best = min(range(len(models)), key=lambda k: limits[k][1])
+    return replace(models[best], threshold=limits[best][0])
 
 
-def _threshold(seen: list) -> float:
-    """The positive saving with the fewest errors, halfway to the next lower one seen."""
+def _threshold(seen: list) -> tuple[float, float]:
+    """The positive saving with the fewest errors, halfway to the next lower one seen, and these errors."""
     best, fewest = 1.0, float("inf")
     below = 0.0
     missed = 0
@@ -191,7 +202,7 @@ def _threshold(seen: list) -> float:
         missed += row["toxic"]
         flagged -= row["ordinary"]
         below = row["saving"]
-    return best
+    return best, fewest
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
