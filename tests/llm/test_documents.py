@@ -222,3 +222,13 @@ def test_benchmark_items_are_found(spark):
     )
     assert {row.doc_id: row.item_ids for row in found.where("contaminated").collect()} == {100: [0], 101: [1]}
     assert found.count() == len(rows)
+
+
+def test_a_leak_is_found_however_often_it_was_copied(spark):
+    items = [(n, sentence(400 + n, 30)) for n in range(4)]
+    rows = [(n, f"{items[0][1]} {sentence(500, 20)}") for n in range(150)]
+    rows += [(1000 + n, sentence(600 + n, 30)) for n in range(150)]
+    found = decontamination.find_contaminated(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {row.doc_id: row.item_ids for row in found.where("contaminated").collect()} == {n: [0] for n in range(150)}

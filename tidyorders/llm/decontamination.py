@@ -144,9 +144,8 @@ def _sum_by_word(coded: DataFrame, words: int, width: int, add: Callable[..., np
 
 
 def word_weights(having: np.ndarray, passages: int) -> np.ndarray:
-    """Inverse document frequencies; 0 for words in a twentieth of all passages or more."""
-    weights = np.log((passages + 1) / (having + 0.5)).clip(0)
-    weights[having > max(passages / 20, 100)] = 0
+    """Smoothed inverse document frequencies, 1 at least: an item stays findable however often it was copied."""
+    weights = 1 + np.log((passages + 1) / (having + 0.5)).clip(0)
     weights[0] = 0
     return weights.astype(np.float32)
 
