@@ -149,6 +149,16 @@ def test_lengths_fit_a_budget_exactly():
         assert abs((taken * lengths).sum() - budget) <= min(abs(x - budget) for x in sums) + 2
 
 
+def test_a_mix_takes_short_and_long_documents_alike():
+    import numpy as np
+
+    assert mixing.fit_lengths(np.array([10, 7, 6]), np.array([1, 1, 1]), 13).tolist() == [0, 1, 1]
+    lengths, once = np.arange(1, 2001), np.ones(2000, np.int64)
+    taken = mixing.fit_lengths(lengths, once, 1_000_500)
+    assert (taken * lengths).sum() == 1_000_500
+    assert abs(taken[:1000].mean() - taken[1000:].mean()) < 0.05
+
+
 def test_licences(spark):
     mit = licences.LICENCES[1][1]
     rows = [

@@ -6,8 +6,8 @@ add up to it:
 
 1. Documents are counted by source and exact length.
 2. Per source, the budget is spread over the lengths in proportion, which keeps
-   the source's own mix of short and long texts. Bounded-knapsack dynamic
-   programming over the lengths left closes the gap of less than one document.
+   the source's own mix of short and long texts. A gap of several documents is
+   left, and bounded-knapsack dynamic programming over the lengths left fills it.
 3. A seeded hash picks the documents of each length.
 
 Only counts by length ever meet in one task; no group of documents does.
@@ -26,9 +26,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of one length are dealt into as many hash ranges, so that a length
 #: that very many documents share is still chosen from in parallel.
 RANGES = 256
+#: The proportional step leaves a gap of about so many average documents.
+GAP_DOCS = 8
 
 
-def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: float) -> np.ndarray:
+def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: float, seed: int = 42) -> np.ndarray:
     """How many documents of each length to take so that the taken words come nearest the budget.
 
     ``lengths`` are distinct and positive. The result is exact whenever some choice
@@ -39,18 +41,23 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: float) -> np.nd
         return np.zeros(len(lengths), np.int64)
     if budget >= total:
         return counts.astype(np.int64)
-    taken = np.floor(counts * (budget / total)).astype(np.int64)
+    random = np.random.default_rng(seed)
+    order = np.argsort(lengths, kind="stable")
+    share = max(0.0, budget - GAP_DOCS * total / counts.sum()) / total
+    # Rounding the running sum, not each length, gives rare lengths their share as well.
+    taken = np.zeros(len(lengths), np.int64)
+    taken[order] = np.diff(np.floor(np.cumsum(counts[order]) * share + random.random()), prepend=0).astype(np.int64)
+    taken = np.minimum(taken, counts)
     gap = int(round(budget)) - int((lengths * taken).sum())
-    for k in np.argsort(-lengths, kind="stable"):
-        more = min(int(counts[k] - taken[k]), gap // int(lengths[k]))
-        taken[k] += more
-        gap -= more * int(lengths[k])
-    # The greedy step leaves less than one document of any length that is left.
-    return taken + _knapsack(lengths, counts - taken, gap)
+    while gap < 0:
+        k = random.choice(np.nonzero(taken)[0])
+        taken[k] -= 1
+        gap += int(lengths[k])
+    return taken + _knapsack(lengths, counts - taken, gap, random.permutation(order))
 
 
-def _knapsack(lengths: np.ndarray, spare: np.ndarray, gap: int) -> np.ndarray:
-    """Spare documents whose lengths add up nearest to the gap; sums over twice the gap are worse than none."""
+def _knapsack(lengths: np.ndarray, spare: np.ndarray, gap: int, order: np.ndarray) -> np.ndarray:
+    """Spare documents, tried in ``order``, whose lengths add up nearest to the gap; sums over twice the gap are worse than none."""
     chosen = np.zeros(len(lengths), np.int64)
     if gap <= 0:
         return chosen
@@ -58,7 +65,7 @@ def _knapsack(lengths: np.ndarray, spare: np.ndarray, gap: int) -> np.ndarray:
     reached = np.zeros(2 * gap + 1, bool)
     reached[0] = True
     pieces = []
-    for k in np.argsort(lengths, kind="stable"):
+    for k in order:
         left, size = int(min(spare[k], 2 * gap // lengths[k])), 1
         while left and not reached[gap]:
             size = min(size, left)
@@ -148,7 +155,8 @@ def mix_sources(
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         size, target = group["source_size"].iloc[0], group["target"].iloc[0]
         whole = int(target // size)
-        take = fit_lengths(group["size"].to_numpy(), group["docs"].to_numpy(), target - whole * size)
+        group = group.sort_values("size")
+        take = fit_lengths(group["size"].to_numpy(), group["docs"].to_numpy(), target - whole * size, seed)
         return pd.DataFrame({"source": group["source"], "size": group["size"], "whole": whole, "take": take})
 
     fitted = (
