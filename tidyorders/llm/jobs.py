@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyorders.llm.decontamination import find_contaminated
+from tidyorders.llm.fill_in_middle import digest_fill_in_middle
 from tidyorders.llm.licences import scan_licences
 from tidyorders.llm.mixing import mix_sources
 from tidyorders.llm.near_duplicates import near_duplicate_groups
 from tidyorders.llm.nearest_vectors import nearest_vectors
 from tidyorders.llm.ngram_model import score_held_out_documents
+from tidyorders.llm.packing import pack_documents
 from tidyorders.llm.repeated_text import digest_without_repeats
 from tidyorders.llm.store import Steps
 from tidyorders.llm.token_counts import count_section_tokens
@@ -76,3 +78,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each document."""
     return near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def middle_last_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the documents rearranged for learning to fill in the middle."""
+    return digest_fill_in_middle(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of each document stand in the training sequences."""
+    return pack_documents(_table(spark, folder, "documents"))

@@ -12,20 +12,16 @@ token counts exactly once.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How the byte-pair vocabulary splits a text before merging.
-PATTERN = (
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
+from tidyorders.llm.token_ids import ByteTokens
+
 RESULT = "doc_id long, section int, start_char long, end_char long, tokens long, doc_tokens long"
 
 
@@ -68,15 +64,12 @@ def count_section_tokens(docs: DataFrame, vocabulary: str | None = None) -> Data
         ranks = docs.sparkSession.sparkContext.broadcast(lines.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.value.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={})
-        lengths = np.zeros(max(tokens.values()) + 1, np.int64)
-        lengths[list(tokens.values())] = list(map(len, tokens))
+        tokens = ByteTokens(ranks.value)
         for batch in batches:
             rows: list[tuple[np.ndarray, ...]] = []
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = value.as_py() or ""
-                token_ends = np.cumsum(lengths[encoding.encode_to_numpy(text, disallowed_special=())])
+                token_ends = np.cumsum(tokens.lengths[tokens.encode(text)])
                 starts, ends = paragraphs(text)
                 if text.isascii():
                     first, last = starts, ends
