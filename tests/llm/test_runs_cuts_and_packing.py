@@ -16,7 +16,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tidyorders.llm import fill_in_middle, packing, periodic_runs
-from tidyorders.llm.token_ids import ByteTokens
+from tidyorders.llm.token_ids import ByteTokens, WordTokens
 
 SCHEMA = "doc_id long, text string, form int, ids string, runs string"
 
@@ -128,9 +128,14 @@ def test_ids_are_those_of_the_tokenizers_library():
     theirs = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     theirs.encode_special_tokens = True
     with open(vocabulary("byte_bpe_50k.tiktoken"), "rb") as file:
-        ours = ByteTokens(file.read())
-    for text in texts:
-        assert ours.encode(text).tolist() == theirs.encode(text, add_special_tokens=False).ids
+        data = file.read()
+    ours, by_word = ByteTokens(data), WordTokens(data, most_words=100)
+    for part in (texts[:900], texts[900:]):
+        ids, offsets = by_word.encode(pa.array([text.encode() for text in part] + [None], pa.binary()))
+        assert offsets[-1] == offsets[-2] == len(ids)
+        for text, start, end in zip(part, offsets, offsets[1:]):
+            expected = theirs.encode(text, add_special_tokens=False).ids
+            assert ours.encode(text).tolist() == expected == ids[start:end].tolist()
 
 
 def test_packing_places_every_id_once(spark):
@@ -176,7 +181,7 @@ def test_neighbours_follow_the_bm25_order():
         total = 0.0
         for term in set(query.tolist()):
             often = int((ids == term).sum())
-            rarity = np.log(1 + (40 - holding[term] + 0.5) / (holding[term] + 0.5))
+            rarity = max(0, np.log((40 - holding[term] + 0.5) / (holding[term] + 0.5)))
             total += rarity * often * 2.2 / (often + 1.2 * (0.25 + 0.75 * len(ids) / mean))
         return total
 

@@ -26,9 +26,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyorders.llm.flat_texts import spread
-from tidyorders.llm.store import Steps
-from tidyorders.llm.token_ids import ByteTokens
+from tidyorders.llm.flat_texts import pieces, spread
+from tidyorders.llm.store import Steps, small_batches
+from tidyorders.llm.token_ids import WordTokens
 
 SATURATION, LENGTH_SHARE = 1.2, 0.75  # the usual k1 and b of BM25
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -38,7 +38,8 @@ class Bm25:
     """BM25 weights of terms in documents, from counts over the whole corpus."""
 
     def __init__(self, holding: np.ndarray, docs: int, mean_length: float):
-        self.rarity = np.log1p((docs - holding + 0.5) / (holding + 0.5))
+        # Terms of half the documents and more tell nothing.
+        self.rarity = np.maximum(np.log((docs - holding + 0.5) / (holding + 0.5)), 0)
         self.mean_length = mean_length
         self._place = np.zeros(len(holding), np.int64)
 
@@ -58,7 +59,7 @@ class Shard:
     """An inverted index over some documents, which hands out each of them once."""
 
     def __init__(self, docs: list[np.ndarray], weigh: Bm25):
-        found = [weigh.terms(ids) for ids in docs]
+        found = [(terms[weights > 0], weights[weights > 0]) for terms, weights in map(weigh.terms, docs)]
         self.terms = [terms for terms, _ in found]
         terms = np.concatenate(self.terms)
         order = np.argsort(terms, kind="stable")
@@ -111,30 +112,29 @@ def pack_shard(docs: list[np.ndarray], weigh: Bm25, window: int) -> Iterator[tup
                 line = shard.neighbours(doc) if start < len(docs[doc]) else iter(())
 
 
-def tokenize(docs: DataFrame, vocabulary: str | None, end_id: int) -> DataFrame:
-    """``doc_id`` and the token ids of each text with ``end_id`` behind them, as little-endian 32-bit numbers."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as lines:
-        ranks = docs.sparkSession.sparkContext.broadcast(lines.read())
+def tokenize(docs: DataFrame, ranks: bytes, end_id: int, kind: np.dtype) -> DataFrame:
+    """``doc_id`` and the token ids of each text with ``end_id`` behind them, as numbers of a ``kind``."""
+    ranks = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = ByteTokens(ranks.value)
-        for batch in batches:
-            ids = [np.append(tokens.encode(text.as_py() or ""), end_id).astype("<u4").tobytes() for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        tokens = WordTokens(ranks.value)
+        for batch in small_batches(batches, "text"):
+            ids, offsets = tokens.encode(batch.column(1))
+            closed = np.insert(ids, offsets[1:], end_id).astype(kind)
+            yield pa.record_batch([batch.column(0), pieces(closed.view(np.uint8), kind.itemsize * (offsets + np.arange(len(offsets))))], ["doc_id", "ids"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     return texts.mapInArrow(run, "doc_id long, ids binary")
 
 
-def count_terms(tokenized: DataFrame) -> Bm25:
+def count_terms(tokenized: DataFrame, kind: np.dtype) -> Bm25:
     """BM25 statistics over all documents; the driver gets one row per term at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holding = place = np.zeros(0, np.int64)
         for batch in batches:
             for value in batch.column(0):
-                ids = np.frombuffer(value.as_py(), "<u4")
+                ids = np.frombuffer(value.as_py(), kind)
                 more = max(0, int(ids.max()) + 1 - len(holding))
                 holding, place = np.pad(holding, (0, more)), np.pad(place, (0, more))
                 at = np.arange(len(ids))
@@ -144,7 +144,7 @@ def count_terms(tokenized: DataFrame) -> Bm25:
         yield pa.record_batch([pa.array(terms), pa.array(holding[terms])], ["term", "docs"])
 
     counts = tokenized.select("ids").mapInArrow(run, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toPandas()
-    docs, mean = tokenized.agg(F.count("*"), F.coalesce(F.avg(F.octet_length("ids") / 4), F.lit(1.0))).first()
+    docs, mean = tokenized.agg(F.count("*"), F.coalesce(F.avg(F.octet_length("ids") / kind.itemsize), F.lit(1.0))).first()
     holding = np.zeros(int(counts["term"].max()) + 1 if len(counts) else 1)
     holding[counts["term"]] = counts["docs"]
     return Bm25(holding, docs, mean)
@@ -165,14 +165,18 @@ def pack_documents(
     Repeated rows are packed each; other columns are ignored.
     """
     steps = Steps(docs.sparkSession, "packing")
-    tokenized = steps.save(tokenize(docs, vocabulary, end_id), "tokens")
-    weigh = docs.sparkSession.sparkContext.broadcast(count_terms(tokenized))
+    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
+        ranks = lines.read()
+    # Two bytes hold every id of a usual vocabulary, so half as much travels.
+    kind = np.min_scalar_type(max(ranks.count(b"\n"), end_id))
+    tokenized = steps.save(tokenize(docs, ranks, end_id, kind), "tokens")
+    weigh = docs.sparkSession.sparkContext.broadcast(count_terms(tokenized, kind))
 
     def subject(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             subjects = []
             for value in batch.column(1):
-                terms, weights = weigh.value.terms(np.frombuffer(value.as_py(), "<u4"))
+                terms, weights = weigh.value.terms(np.frombuffer(value.as_py(), kind))
                 subjects.append(int(terms[weights.argmax()]))
             yield pa.record_batch([*batch.columns, pa.array(subjects, pa.int32())], ["doc_id", "ids", "subject"])
 
@@ -186,14 +190,14 @@ def pack_documents(
             rows = []
             for doc, start, length, sequence, offset in pack_shard([ids for _, ids in held], weigh.value, window):
                 doc_id, ids = held[doc]
-                check = zlib.crc32(ids[start : start + length])
+                check = zlib.crc32(ids[start : start + length].astype("<u4"))
                 rows.append((doc_id, start, length, check, len(ids), sequences + sequence, offset))
             sequences += sequence + 1
             return pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], names)
 
         for batch in batches:
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                held.append((doc_id, np.frombuffer(value.as_py(), "<u4")))
+                held.append((doc_id, np.frombuffer(value.as_py(), kind)))
                 size += len(held[-1][1])
                 if size >= shard_tokens:
                     yield packed()
