@@ -127,16 +127,14 @@ def tokenize(docs: DataFrame, ranks: bytes, end_id: int, kind: np.dtype) -> Data
     return texts.mapInArrow(run, "doc_id long, ids binary")
 
 
-def count_terms(tokenized: DataFrame, kind: np.dtype) -> Bm25:
+def count_terms(tokenized: DataFrame, kind: np.dtype, entries: int) -> Bm25:
     """BM25 statistics over all documents; the driver gets one row per term at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holding = place = np.zeros(0, np.int64)
+        holding, place = np.zeros((2, entries), np.int64)
         for batch in batches:
             for value in batch.column(0):
                 ids = np.frombuffer(value.as_py(), kind)
-                more = max(0, int(ids.max()) + 1 - len(holding))
-                holding, place = np.pad(holding, (0, more)), np.pad(place, (0, more))
                 at = np.arange(len(ids))
                 place[ids] = at
                 holding[ids[place[ids] == at]] += 1
@@ -145,7 +143,7 @@ def count_terms(tokenized: DataFrame, kind: np.dtype) -> Bm25:
 
     counts = tokenized.select("ids").mapInArrow(run, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toPandas()
     docs, mean = tokenized.agg(F.count("*"), F.coalesce(F.avg(F.octet_length("ids") / kind.itemsize), F.lit(1.0))).first()
-    holding = np.zeros(int(counts["term"].max()) + 1 if len(counts) else 1)
+    holding = np.zeros(entries)
     holding[counts["term"]] = counts["docs"]
     return Bm25(holding, docs, mean)
 
@@ -168,9 +166,11 @@ def pack_documents(
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = lines.read()
     # Two bytes hold every id of a usual vocabulary, so half as much travels.
-    kind = np.min_scalar_type(max(ranks.count(b"\n"), end_id))
+    entries = max(int(line.split()[1]) for line in ranks.splitlines()) + 1
+    entries = max(entries, end_id + 1)
+    kind = np.min_scalar_type(entries - 1)
     tokenized = steps.save(tokenize(docs, ranks, end_id, kind), "tokens")
-    weigh = docs.sparkSession.sparkContext.broadcast(count_terms(tokenized, kind))
+    weigh = docs.sparkSession.sparkContext.broadcast(count_terms(tokenized, kind, entries))
 
     def subject(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
