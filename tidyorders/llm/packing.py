@@ -21,6 +21,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -172,13 +173,9 @@ def pack_documents(
     tokenized = steps.save(tokenize(docs, ranks, end_id, kind), "tokens")
     weigh = docs.sparkSession.sparkContext.broadcast(count_terms(tokenized, kind, entries))
 
-    def subject(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            subjects = []
-            for value in batch.column(1):
-                terms, weights = weigh.value.terms(np.frombuffer(value.as_py(), kind))
-                subjects.append(int(terms[weights.argmax()]))
-            yield pa.record_batch([*batch.columns, pa.array(subjects, pa.int32())], ["doc_id", "ids", "subject"])
+    def most_telling(values: pd.Series) -> pd.Series:
+        found = (weigh.value.terms(np.frombuffer(value, kind)) for value in values)
+        return pd.Series([int(terms[weights.argmax()]) for terms, weights in found], dtype="int32")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = TaskContext.get().partitionId() << 40
@@ -206,7 +203,7 @@ def pack_documents(
             yield packed()
 
     names = [column.split()[0] for column in PIECES.split(", ")]
-    dealt = tokenized.mapInArrow(subject, "doc_id long, ids binary, subject int").withColumn("deal", F.xxhash64("doc_id", "ids"))
+    dealt = tokenized.withColumn("subject", F.pandas_udf(most_telling, "int")("ids")).withColumn("deal", F.xxhash64("doc_id", "ids"))
     order = ["subject", "deal", "doc_id"]
     packed = dealt.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids").mapInArrow(pack, PIECES)
     return steps.save(packed, "pieces")

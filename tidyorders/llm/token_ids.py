@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from tidyorders.llm.flat_texts import SPACE, flat_bytes, pieces, spread
+from tidyorders.llm.flat_texts import SPACE, flat_bytes, pieces
 
 #: How the byte-pair vocabulary splits a text before merging.
 PATTERN = (
@@ -104,7 +104,7 @@ class WordTokens:
             self._forget()  # forgotten words are encoded again
         self._learn([word for word in distinct if word not in self.numbers])
         number = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
-        starts = self.ends[number]
-        lengths = self.ends[number + 1] - starts
-        until = np.concatenate(([0], np.cumsum(lengths)))
-        return self.ids[spread(starts, lengths)], until[np.searchsorted(borders, offsets)]
+        # Each word's ids as one binary value, so that a single take strings them together.
+        found = pieces(self.ids.view(np.uint8), 4 * self.ends).take(pa.array(number))
+        ids, until = flat_bytes(found)
+        return ids.view(np.uint32), until[np.searchsorted(borders, offsets)] // 4
