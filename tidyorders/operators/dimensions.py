@@ -12,6 +12,7 @@ from tidyorders.operators.dedup import keep_top
 from tidyorders.operators.keys import assign_dense_ids
 
 SENTINEL_DATE = datetime.date(1900, 1, 1)
+PRODUCT_VARIANT = ["raw_product_name", "clean_category", "clean_unit_price"]
 
 
 def latest_per_entity(df: DataFrame, key: str, version: str = "order_id") -> DataFrame:
@@ -32,7 +33,11 @@ def most_frequent_variant(df: DataFrame, key: str, attrs: list[str]) -> DataFram
     Combinations are counted with a partially aggregated ``groupBy``; ties go
     to the smallest attribute values in order, nulls last.
     """
-    variants = df.where(F.col(key).isNotNull()).groupBy(key, *attrs).agg(F.count(F.lit(1)).alias("_n"))
+    return most_counted_variant(df.where(F.col(key).isNotNull()).groupBy(key, *attrs).agg(F.count(F.lit(1)).alias("_n")), key, attrs)
+
+
+def most_counted_variant(variants: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """The combination of ``attrs`` with the greatest count ``_n`` per ``key``."""
     order = [F.col("_n").desc()] + [F.col(a).asc_nulls_last() for a in attrs]
     return keep_top(variants, [key], order).drop("_n")
 
@@ -42,14 +47,9 @@ def fill_sentinel(c: str, value: datetime.date = SENTINEL_DATE):
     return F.coalesce(F.col(c), F.lit(value))
 
 
-def build_customers(staged_with_identity: DataFrame) -> DataFrame:
-    """One customer per identity key, contact fields from its highest order id.
-
-    The winning row's fields are copied as they are, nulls included.
-    ``customer_id`` numbers the customers 1..n in ascending ``row_seq`` of the
-    winning rows.
-    """
-    winners = latest_per_entity(staged_with_identity, "identity_key").select(
+def customer_rows(staged_with_identity: DataFrame) -> DataFrame:
+    """The fields of each customer, with the ``row_seq`` of the line they come from."""
+    return latest_per_entity(staged_with_identity, "identity_key").select(
         "row_seq",
         sentence_case("raw_name", trim=False).alias("full_name"),
         F.col("clean_email").alias("email"),
@@ -58,6 +58,26 @@ def build_customers(staged_with_identity: DataFrame) -> DataFrame:
         F.col("clean_state").alias("state"),
         "identity_key",
     )
+
+
+def product_rows(variants: DataFrame) -> DataFrame:
+    """Products under the names of their table, from one variant of staged lines each."""
+    return variants.select(
+        F.col("raw_product_name").alias("product_name"),
+        F.col("clean_category").alias("category"),
+        F.col("clean_unit_price").alias("unit_price"),
+        "product_key",
+    )
+
+
+def build_customers(staged_with_identity: DataFrame) -> DataFrame:
+    """One customer per identity key, contact fields from its highest order id.
+
+    The winning row's fields are copied as they are, nulls included.
+    ``customer_id`` numbers the customers 1..n in ascending ``row_seq`` of the
+    winning rows.
+    """
+    winners = customer_rows(staged_with_identity)
     return assign_dense_ids(winners, "customer_id", ["row_seq"]).drop("row_seq")
 
 
@@ -68,14 +88,7 @@ def build_products(final: DataFrame) -> DataFrame:
     ``groupBy``; ties go to the smallest name, category, then price with nulls
     last. ``product_id`` numbers products 1..n in ``product_key`` order.
     """
-    best = most_frequent_variant(
-        final, "product_key", ["raw_product_name", "clean_category", "clean_unit_price"]
-    ).select(
-        F.col("raw_product_name").alias("product_name"),
-        F.col("clean_category").alias("category"),
-        F.col("clean_unit_price").alias("unit_price"),
-        "product_key",
-    )
+    best = product_rows(most_frequent_variant(final, "product_key", PRODUCT_VARIANT))
     return assign_dense_ids(best, "product_id", ["product_key"]).select(
         "product_id", "product_name", "category", "unit_price", "product_key"
     )

@@ -35,11 +35,12 @@ from tidyorders.operators import (
 from tidyorders.operators.keys import pin
 from tidyorders.operators.staging import clean_staging as _clean
 from tidyorders.operators.staging import clean_staging_with_raw
-from tidyorders.plans import pipeline
+from tidyorders.plans import deliveries, pipeline
 from tidyorders.plans.incremental import incremental_file_load as _incremental_load
 from tidyorders.plans.roundtrip import round_trip
 from tidyorders.sources import inbox
 from tidyorders.sources import raw as raw_layer
+from tidyorders.sources.buckets import BucketedTables
 from tidyorders.sources.csv_export import read_csv, write_csv
 from tidyorders.sources.tables import TARGET_SCHEMAS, read_export_files, read_export_rows, read_table, table_path
 from tidyorders.sources.workspace import Workspace
@@ -394,6 +395,13 @@ def load_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.load_with_quarantine(read_export_rows(spark, tables_dir), _state(spark, tables_dir, "load_with_quarantine"))
 
 
+def merge_new_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the tables from the export, merge the delivered files (``inbox_files``) and list the changed rows."""
+    tables = BucketedTables(_ws(spark, tables_dir, "merge_new_deliveries"))
+    deliveries.load_export(tables, read_export_rows(spark, tables_dir))
+    return deliveries.merge_deliveries(tables, read_table(spark, tables_dir, "inbox_files"))
+
+
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead-letter table: one row per export line and failed reason."""
     ws = _ws(spark, tables_dir, "quarantine_bad_rows")

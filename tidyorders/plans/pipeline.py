@@ -30,7 +30,7 @@ from tidyorders.operators.quality import unusable_reasons
 from tidyorders.operators.staging import add_identity_key, clean_staging, staging_columns
 from tidyorders.operators.validate import validation_report
 from tidyorders.sources.tables import EXPORT_TEXT_COLUMNS, TARGET_SCHEMAS, TARGET_TABLES, conform
-from tidyorders.sources.workspace import Workspace
+from tidyorders.sources.workspace import Workspace, read_text, write_text
 
 
 @dataclass
@@ -109,37 +109,9 @@ def tables_from_export(raw: DataFrame, ws: Workspace, write_all: bool = False) -
     return stages, build_tables(stages)
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small file by renaming a new one over it, so that readers never see half of it."""
-    sc = spark.sparkContext
-    hadoop, conf = sc._jvm.org.apache.hadoop.fs, sc._jsc.hadoopConfiguration()
-    target, fresh = hadoop.Path(path), hadoop.Path(f"{path}.{uuid.uuid4().hex}")
-    out = fresh.getFileSystem(conf).create(fresh, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    rename = getattr(hadoop, "Options$Rename")
-    options = sc._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    files = hadoop.FileContext.getFileContext(fresh.getFileSystem(conf).getUri(), conf)
-    files.rename(fresh, target, options)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
-
-
 def current_tables(ws: Workspace) -> dict[str, DataFrame] | None:
     """The last committed load of the four tables in ``ws``, if any."""
-    load = _read_text(ws.spark, ws.path("tables/CURRENT"))
+    load = read_text(ws.spark, ws.path("tables/CURRENT"))
     if load is None:
         return None
     return {t: ws.load(f"tables/{load}/{t}") for t in TARGET_TABLES}
@@ -163,7 +135,7 @@ def load_tables(tables: Tables, ws: Workspace) -> tuple[DataFrame, bool]:
     load = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     for name in TARGET_TABLES:
         getattr(tables, name).write.mode("errorifexists").parquet(ws.path(f"tables/{load}/{name}"))
-    _write_text(spark, ws.path("tables/CURRENT"), load)
+    write_text(spark, ws.path("tables/CURRENT"), load)
     return report_df, True
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,34 @@ def shared_folder(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small file by renaming a new one over it, so that readers never see half of it."""
+    sc = spark.sparkContext
+    hadoop, conf = sc._jvm.org.apache.hadoop.fs, sc._jsc.hadoopConfiguration()
+    target, fresh = hadoop.Path(path), hadoop.Path(f"{path}.{uuid.uuid4().hex}")
+    out = fresh.getFileSystem(conf).create(fresh, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    rename = getattr(hadoop, "Options$Rename")
+    options = sc._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(fresh.getFileSystem(conf).getUri(), conf)
+    files.rename(fresh, target, options)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    line = reader.readLine()
+    reader.close()
+    return line
+
+
 class Workspace:
     """A folder of named Parquet stages and tables owned by one job.
 
@@ -79,3 +108,9 @@ class Workspace:
         hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
+
+    def names(self, folder: str) -> list[str]:
+        """Names of the entries of a folder."""
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(folder))
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [status.getPath().getName() for status in fs.listStatus(hpath)]
