@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows, duck
 from tidyorders.operators import dedup
 from tidyorders.operators.staging import clean_staging
 from tidyorders.sources.tables import read_export_files, read_export_rows
+from tidyorders.streaming import closing
 from tidyorders.streaming import jobs as streams
+from tidyorders.plans.oracles import ORACLE_SQL
 
 
 def split_source(spark, folder, parts=4):
@@ -93,3 +96,42 @@ def test_arrivals_by_day(spark, folder):
     ).select("received_date", "source_system", F.col("lines").cast("bigint"),
              F.coalesce("new_orders", F.lit(0)).cast("bigint").alias("new_orders"))
     same(got, want)
+
+
+def test_days_close_in_order_of_receipt(spark, folder):
+    """Four deliveries in order of receipt, with a restart after two: closed days never change again."""
+    files = read_export_files(spark, folder)
+    place = files.select("file_id", F.ntile(4).over(Window.orderBy("received_at", "file_id")).alias("g"))
+    rows = read_export_rows(spark, folder).join(place, "file_id", "left")
+    stage = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    closed = {}
+    for group in (1, 2, 3, 4):
+        rows.where(F.col("g") == group).drop("g").coalesce(1).write.parquet(f"{stage}/in/part_{group}")
+        if group == 1:
+            continue  # the first run gets two deliveries at once, in two batches
+        got = closing.stream_close_order_days(
+            spark, f"{stage}/in/*", files, f"{stage}/out", f"{stage}/checkpoint", parts=2, max_files_per_trigger=1)
+        published = spark.read.parquet(f"{stage}/out/days").where("closed = 'true'")
+        assert published.count() == published.select("order_date", "part").distinct().count()
+        now = {(r.order_date, r.part): (r.lines, r.orders) for r in published.collect()}
+        assert closed.items() <= now.items() and len(now) > len(closed)
+        closed = now
+    assert_same_rows(got.collect(), duck(folder).execute(ORACLE_SQL["stream_close_order_days"]).fetchall())
+
+
+def test_files_are_released_when_complete(spark, folder):
+    """Lines and records in either order, over a restart; what is held is listed."""
+    rows, files = read_export_rows(spark, folder), read_export_files(spark, folder)
+    stage = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for group in (0, 1):
+        rows.where(F.pmod("row_seq", F.lit(2)) == group).coalesce(1).write.parquet(f"{stage}/rows/part_{group}")
+        files.where(F.pmod("file_id", F.lit(2)) == group).coalesce(1).write.parquet(f"{stage}/files/part_{group}")
+        got = closing.stream_release_complete_files(
+            spark, f"{stage}/rows/*", f"{stage}/files/*", f"{stage}/out", f"{stage}/checkpoint", max_files_per_trigger=1)
+    found = got.collect()
+    assert_same_rows(found, duck(folder).execute(ORACLE_SQL["stream_release_complete_files"]).fetchall())
+    held = {row.file_id: (row.lines, row.declared_rows) for row in closing.held_files(spark, f"{stage}/out").collect()}
+    released = {row.file_id for row in found}
+    counts = {row.file_id: row["count"] for row in rows.groupBy("file_id").count().collect()}
+    assert set(held) & released == set() and set(counts) <= set(held) | released
+    assert all(lines == counts.get(file_id, 0) and (declared is None or declared > lines or lines >= declared) for file_id, (lines, declared) in held.items())

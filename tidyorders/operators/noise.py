@@ -8,12 +8,10 @@ union; the only join is the flattening itself.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyorders.functions.standardize import STATUS_VOCABULARY
+from tidyorders.functions.standardize import DATE_FORMATS, STATUS_VOCABULARY, TWO_DIGIT_YEAR_PIVOT
 
 # Linear congruential multiplier and modulus used to scramble arrival order.
 SEQ_MULTIPLIER = 1103515245
@@ -117,44 +115,41 @@ def _styled(text: Column, key: Column) -> Column:
     return _pick(side, [cased, F.concat(cased, F.lit(" ")), F.concat(F.lit(" "), cased)])
 
 
-# How the order system writes phones: a digit of the number for each 9.
-PHONE_TEMPLATES = ("(999) 999-9999", "999-999-9999", "999.999.9999", "9999999999", "+19999999999", "1 999 999 9999")
-
-
 def _phone_text(c: Column, r: Column) -> Column:
-    """The customer's number in one of the templates; now and then without area code, or blank."""
+    """The customer's number, written in any way that the phone standardizer reads.
+
+    It keeps the digits alone and drops a leading 1. So the key decides whether a 1 comes first, and
+    which characters stand at each of the three borders. Now and then the area code or all is missing.
+    """
     digits = (F.lit(PHONE_BASE) + F.lit(PHONE_STEP) * c).cast("string")
-    written = []
-    for template in PHONE_TEMPLATES:
-        parts, used = [], 0
-        for run in re.findall("9+|[^9]+", template):
-            if run[0] == "9":
-                parts.append(F.substring(digits, used + 1, len(run)))
-                used += len(run)
-            else:
-                parts.append(F.lit(run))
-        written.append(F.concat(*parts))
+    between = [F.lit(text) for text in ("", " ", "-", "/", ".", " - ")]
+    borders = [_pick(F.floor(c / divisor), between) for divisor in (1, 6, 36)]
+    country = F.when(F.pmod(c, F.lit(3)) == 0, F.concat(F.lit("1"), borders[0])).otherwise(F.lit(""))
+    written = F.concat(country, F.substring(digits, 1, 3), borders[1], F.substring(digits, 4, 3), borders[2], F.substring(digits, 7, 4))
     return (
         F.when(F.pmod(r, F.lit(31)) == 0, F.lit(""))
         .when(F.pmod(r, F.lit(101)) == 0, F.substring(digits, 4, 7))
-        .otherwise(_pick(c, written))
+        .otherwise(written)
     )
 
 
 def _date_text(d: Column, k: Column) -> Column:
-    """The date in one of the layouts that the date standardizer knows.
+    """The date in one of the formats that the date standardizer knows.
 
-    Two digits only stand for the years that they are read back as, 1969 to 2068.
+    Two digits only stand for the years that they are read back as.
     """
-    full = F.date_format(d, "yyyy-MM-dd")
-    short = F.when(F.year(d).between(1969, 2068), F.date_format(d, "M/d/yy")).otherwise(full)
-    return _pick(k, [short, F.date_format(d, "M/d/yyyy"), F.date_format(d, "dd-MM-yyyy"), full])
+    clear = F.year(d).between(1900 + TWO_DIGIT_YEAR_PIVOT, 1999 + TWO_DIGIT_YEAR_PIVOT)
+    written = []
+    for name, *_parts, two_digits in DATE_FORMATS:
+        text = F.date_format(d, name)
+        written.append(F.when(clear, text).otherwise(F.date_format(d, DATE_FORMATS[0][0])) if two_digits else text)
+    return _pick(k, written)
 
 
 def noisy_fields() -> list[Column]:
     """Every export field of a copied row as text with key-chosen noise.
 
-    Names and emails vary in case and padding, phones take six formats (or
+    Names and emails vary in case and padding, phones take other separators (or
     are blank or cut to seven digits), dates four formats, statuses any
     case and padding, product names are upper-cased or space-doubled, categories
     lower-cased, cities lower-cased or padded, states lower-cased.

@@ -22,10 +22,14 @@ from tidyorders.operators import (
     files,
     history,
     identity,
+    levels,
     lineage,
     master,
+    misspelt,
     noise,
     profile,
+    profiles,
+    purchases,
     quality,
     recovery,
     reports,
@@ -35,7 +39,7 @@ from tidyorders.operators import (
 from tidyorders.operators.keys import pin
 from tidyorders.operators.staging import clean_staging as _clean
 from tidyorders.operators.staging import clean_staging_with_raw
-from tidyorders.plans import deliveries, pipeline
+from tidyorders.plans import deliveries, pipeline, summaries
 from tidyorders.plans.incremental import incremental_file_load as _incremental_load
 from tidyorders.plans.roundtrip import round_trip
 from tidyorders.sources import inbox
@@ -44,6 +48,7 @@ from tidyorders.sources.buckets import BucketedTables
 from tidyorders.sources.csv_export import read_csv, write_csv
 from tidyorders.sources.tables import TARGET_SCHEMAS, read_export_files, read_export_rows, read_table, table_path
 from tidyorders.sources.workspace import Workspace
+from tidyorders.streaming import closing
 from tidyorders.streaming import jobs as streams
 
 
@@ -272,6 +277,26 @@ def clean_flat_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written.select(*flat.columns)
 
 
+def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and customers at every level of category, state and month."""
+    _s, t = _tables(spark, tables_dir, "revenue_cube")
+    return levels.revenue_cube(t.customers, t.products, t.orders, t.order_items)
+
+
+def active_customers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers active in the last 28 days, for each day."""
+    _s, t = _tables(spark, tables_dir, "active_customers_by_day")
+    return levels.active_customers_by_day(t.orders)
+
+
+def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One nested document per customer, written as JSON and read back."""
+    ws = _ws(spark, tables_dir, "customer_profiles")
+    s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
+    found = profiles.customer_profiles(s.with_identity, t.customers, t.products, t.orders, t.order_items)
+    return profiles.write_documents(found, ws.path("documents"))
+
+
 def distinct_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     _s, t = _tables(spark, tables_dir, "distinct_statuses")
     return profile.value_counts(t.orders, "status", "orders")
@@ -488,6 +513,23 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.late_arrival_report(read_export_files(spark, tables_dir), read_export_rows(spark, tables_dir))
 
 
+def delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods without any file of a source system, and whether their orders came later."""
+    return levels.delivery_gaps(_clean(read_export_rows(spark, tables_dir)), read_export_files(spark, tables_dir))
+
+
+def order_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per status as known at the end of each delivery day."""
+    return levels.order_status_by_day(_clean(read_export_rows(spark, tables_dir)), read_export_files(spark, tables_dir))
+
+
+def figures_from_file_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures per month, year and in all, from summaries of which each file gets one."""
+    ws = _state(spark, tables_dir, "figures_from_file_summaries")
+    found = summaries.summarize_new_files(read_export_rows(spark, tables_dir), read_export_files(spark, tables_dir), ws)
+    return summaries.figures_by_period(found)
+
+
 def resend_delay_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _ws(spark, tables_dir, "resend_delay_distribution")
     s = pipeline.run_stages(read_export_rows(spark, tables_dir), ws, write_all=True)
@@ -608,6 +650,31 @@ def audit_attribute_dependencies(spark: SparkSession, tables_dir: str) -> DataFr
     return reviews.attribute_dependencies(s.with_identity, t.customers, t.products)
 
 
+def misspelt_customer_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose emails are one or two typing errors apart, written as a review list."""
+    ws = _ws(spark, tables_dir, "misspelt_customer_emails")
+    _s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
+    return ws.save(misspelt.misspelt_emails(t.customers), "review_list")
+
+
+# ---------------------------------------------------------------- prices and copies
+
+
+def fill_missing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every final line with its own price or the one in force on its order date."""
+    ws = _ws(spark, tables_dir, "fill_missing_prices")
+    return purchases.fill_missing_prices(pipeline.run_stages(read_export_rows(spark, tables_dir), ws).after_pass_2)
+
+
+def missed_duplicate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales that both dedup passes probably missed, written as a review list."""
+    ws = _ws(spark, tables_dir, "missed_duplicate_sales")
+    raw = read_export_rows(spark, tables_dir)
+    given = raw.select("row_seq", F.when(F.trim("quantity") != "", S.impute_quantity("quantity")).alias("quantity_given"))
+    final = pipeline.run_stages(raw, ws).after_pass_2.join(given, "row_seq")
+    return ws.save(purchases.missed_copies(ws.save(final, "final_lines")), "review_list")
+
+
 # ---------------------------------------------------------------- approximate
 
 
@@ -696,6 +763,19 @@ def stream_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.stream_latest_status(spark, _export_source(tables_dir), sink, ckpt)
 
 
+def stream_close_order_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per order day, final a week later; later lines are set aside."""
+    sink, ckpt = _stream_paths(spark, tables_dir, "stream_close_order_days")
+    return closing.stream_close_order_days(spark, _export_source(tables_dir), read_export_files(spark, tables_dir), sink, ckpt)
+
+
+def stream_release_complete_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of files that arrived with their record and all declared lines."""
+    sink, ckpt = _stream_paths(spark, tables_dir, "stream_release_complete_files")
+    files = f"{table_path(tables_dir, 'export_files')}*"
+    return closing.stream_release_complete_files(spark, _export_source(tables_dir), files, sink, ckpt)
+
+
 def orders_without_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final lines whose order is dropped for lack of any identity, with their items."""
     s, t = _tables(spark, tables_dir, "orders_without_identity")

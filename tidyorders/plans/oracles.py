@@ -705,3 +705,83 @@ ORACLE_SQL["orders_without_identity"] = _with(TABLES_CTE, """
     SELECT i.row_seq, i.order_id, i.raw_name, t.order_item_id, t.product_id, t.quantity, t.unit_price
     FROM ident i LEFT JOIN items t ON t.order_id IS NOT DISTINCT FROM i.order_id
     WHERE i.identity_key IS NULL""")
+
+ORACLE_SQL.update({
+    "fill_missing_prices": _with(PASSES_CTE, """
+        SELECT row_seq, order_id, product_key, unit_price, price_row_seq FROM (
+          SELECT a.row_seq, a.order_id, a.product_key,
+                 coalesce(a.clean_unit_price, b.clean_unit_price) AS unit_price,
+                 CASE WHEN a.clean_unit_price IS NULL THEN b.row_seq ELSE a.row_seq END AS price_row_seq,
+                 row_number() OVER (PARTITION BY a.row_seq ORDER BY b.clean_order_date DESC, b.row_seq DESC) AS _rn
+          FROM p2 a LEFT JOIN p2 b ON a.clean_unit_price IS NULL AND b.clean_unit_price IS NOT NULL
+               AND a.product_key = b.product_key AND b.clean_order_date <= a.clean_order_date) WHERE _rn = 1"""),
+    "misspelt_customer_emails": _with(TABLES_CTE, """
+        SELECT a.customer_id, b.customer_id AS other_customer_id, a.email, b.email AS other_email,
+               CAST(levenshtein(a.email, b.email) AS BIGINT) AS edits, coalesce(a.phone = b.phone, false) AS same_phone
+        FROM customers a
+        JOIN customers b
+          ON a.customer_id < b.customer_id AND abs(length(a.email) - length(b.email)) <= 2
+        WHERE levenshtein(a.email, b.email) BETWEEN 1 AND 2"""),
+    "missed_duplicate_sales": _with(PASSES_CTE + """,
+        sales AS (
+          SELECT s.*, lower(s.raw_name) AS name, CASE WHEN trim(e.quantity, ' ') <> '' THEN s.clean_quantity END AS given
+          FROM p2 s JOIN export_rows e USING (row_seq))""", """
+        SELECT b.row_seq, b.order_id, min(a.row_seq) AS original_row_seq,
+               CAST(any_value(CAST(b.clean_quantity AS DECIMAL(20,0)) * b.clean_unit_price) AS DECIMAL(38,2)) AS surplus_value
+        FROM sales a JOIN sales b
+          ON a.product_key = b.product_key AND a.clean_order_date = b.clean_order_date
+         AND a.clean_unit_price = b.clean_unit_price AND a.name = b.name AND a.row_seq < b.row_seq
+        WHERE a.product_key <> '' AND a.name <> ''
+          AND coalesce(a.clean_email = b.clean_email, true) AND coalesce(a.clean_phone = b.clean_phone, true)
+          AND coalesce(a.given = b.given, true)
+        GROUP BY b.row_seq, b.order_id"""),
+    "stream_close_order_days": _with(STAGED_CTE, """
+        SELECT clean_order_date AS order_date, count(*) FILTER (WHERE NOT late) AS lines,
+               count(DISTINCT order_id) FILTER (WHERE NOT late) AS orders, count(*) FILTER (WHERE late) AS late_lines
+        FROM (SELECT s.*, CAST(f.received_at AS DATE) - s.clean_order_date > 7 AS late
+              FROM staged s JOIN export_files f USING (file_id) WHERE s.clean_order_date IS NOT NULL)
+        GROUP BY 1"""),
+    "stream_release_complete_files": """
+        SELECT e.row_seq, e.file_id, f.source_system, f.received_at
+        FROM export_rows e JOIN export_files f USING (file_id)
+        WHERE f.declared_rows IS NULL
+           OR f.declared_rows <= (SELECT count(*) FROM export_rows x WHERE x.file_id = f.file_id)""",
+    "revenue_cube": _with(TABLES_CTE + """,
+        cells AS (
+          SELECT p.category, c.state, CAST(date_trunc('month', o.order_date) AS DATE) AS month, c.customer_id, l._v
+          FROM lines l JOIN products p USING (product_id) JOIN orders_t o USING (order_id) JOIN customers c USING (customer_id))""", f"""
+        SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(category) = 0 THEN 'category' END,
+                 CASE WHEN grouping(state) = 0 THEN 'state' END, CASE WHEN grouping(month) = 0 THEN 'month' END), ''), 'total') AS level,
+               category, state, month, {_REV} AS revenue, count(*) AS lines, count(DISTINCT customer_id) AS customers
+        FROM cells GROUP BY CUBE (category, state, month) HAVING count(*) > 0"""),
+    "active_customers_by_day": _with(TABLES_CTE + """,
+        dated AS (SELECT DISTINCT customer_id, order_date AS d FROM orders_t WHERE order_date <> DATE '1900-01-01'),
+        days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day FROM dated),
+        active AS (SELECT DISTINCT day, customer_id FROM days JOIN dated ON d BETWEEN day - 27 AND day),
+        eve AS (SELECT DISTINCT day, customer_id FROM days JOIN dated ON d BETWEEN day - 28 AND day - 1)""", """
+        SELECT coalesce(a.day, e.day) AS day, count(a.day) AS active_customers,
+               count(*) FILTER (WHERE e.day IS NULL) AS gained, count(*) FILTER (WHERE a.day IS NULL) AS lost
+        FROM active a FULL JOIN eve e ON a.day = e.day AND a.customer_id = e.customer_id GROUP BY 1"""),
+    "order_status_by_day": _with(STAGED_CTE + """,
+        seen AS (
+          SELECT s.order_id, s.clean_status, s.row_seq, f.received_at, CAST(f.received_at AS DATE) AS d
+          FROM staged s JOIN export_files f USING (file_id) WHERE s.order_id IS NOT NULL),
+        spans AS (
+          SELECT clean_status, d, lead(d) OVER (PARTITION BY order_id ORDER BY received_at, row_seq) AS until FROM seen)""", """
+        SELECT day, clean_status AS status, count(*) AS orders
+        FROM (SELECT DISTINCT CAST(received_at AS DATE) AS day FROM export_files)
+        JOIN spans ON d <= day AND (until IS NULL OR until > day) GROUP BY 1, 2"""),
+    "delivery_gaps": _with(STAGED_CTE + """,
+        gaps AS (
+          SELECT source_system, received_at AS gap_start,
+                 lead(received_at) OVER (PARTITION BY source_system ORDER BY received_at, file_id) AS gap_end
+          FROM export_files QUALIFY gap_end - gap_start > INTERVAL 168 HOUR),
+        dated AS (
+          SELECT f.source_system, f.received_at, s.order_id, s.clean_order_date
+          FROM staged s JOIN export_files f USING (file_id))""", """
+        SELECT g.source_system, g.gap_start, g.gap_end, count(l.received_at) AS lines, count(DISTINCT l.order_id) AS orders,
+               min(l.received_at) AS first_received_at
+        FROM gaps g LEFT JOIN dated l ON l.source_system = g.source_system
+             AND l.clean_order_date > CAST(g.gap_start AS DATE) AND l.clean_order_date < CAST(g.gap_end AS DATE)
+        GROUP BY 1, 2, 3"""),
+})
