@@ -33,6 +33,7 @@ from tidyorders.llm.window_names import word_names
 PASSAGE = 32
 STEP = PASSAGE // 2
 COLUMNS = 16
+PIECE = 8_192
 LOWER_BYTES = np.frombuffer(LOWER, np.uint8)
 # ASCII characters other than letters and digits part words.
 SEPARATOR = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
@@ -114,19 +115,19 @@ def _passages(borders: np.ndarray) -> np.ndarray:
     return np.repeat(first, sizes) + (np.arange(borders[-1]) - np.repeat(borders[:-1], sizes)) // PASSAGE
 
 
-def _sum_by_word(coded: DataFrame, words: int, width: int, add: Callable[..., np.ndarray]) -> np.ndarray:
-    """Add up a row of ``width`` numbers per benchmark word over all documents."""
+def _sum_by_word(coded: DataFrame, words: int, width: int, add: Callable[..., None]) -> np.ndarray:
+    """Add up a row of ``width`` numbers per benchmark word over all documents; ``add`` adds those of some words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((words + 1, width))
         for _, numbers, borders in _coded(batches):
-            # Pieces of some million words bound the memory.
-            cuts = np.unique(np.searchsorted(borders, np.arange(0, borders[-1] + 1_000_000, 1_000_000)).clip(0, len(borders) - 1))
+            # Pieces of some thousand words, or of one document, fit the processor's cache.
+            cuts = np.unique(np.searchsorted(borders, np.arange(0, borders[-1] + PIECE, PIECE)).clip(0, len(borders) - 1))
             for a, b in zip(cuts[:-1], cuts[1:]):
                 part = numbers[borders[a] : borders[b]]
                 known = part > 0
                 if known.any():
-                    total += add(part[known], _passages(borders[a : b + 1] - borders[a])[known])
+                    add(total, part[known], _passages(borders[a : b + 1] - borders[a])[known])
         for at in range(0, width, COLUMNS):
             part = total[:, at : at + COLUMNS]
             some = np.nonzero(part.any(axis=1))[0]
@@ -165,9 +166,8 @@ def latent_directions(coded: DataFrame, weights: np.ndarray, pieces: list[np.nda
     start, _ = np.linalg.qr((random @ own).T)
     weighted = start * weights[:, None]
 
-    def back(words: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    def back(total: np.ndarray, words: np.ndarray, passages: np.ndarray) -> None:
         """Passages times the start, then back onto the words of each passage."""
-        found = np.zeros((len(weights), width), np.float32)
         kept = weights[words] > 0
         words, passages = words[kept], passages[kept]
         if len(words):
@@ -176,8 +176,7 @@ def latent_directions(coded: DataFrame, weights: np.ndarray, pieces: list[np.nda
             of = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(passages))))
             order = np.argsort(words, kind="stable")
             first = np.nonzero(np.diff(words[order], prepend=-1))[0]
-            found[words[order][first]] = np.add.reduceat(latent[of[order]], first, axis=0)
-        return found
+            total[words[order][first]] += np.add.reduceat(latent[of[order]], first, axis=0)
 
     product = _sum_by_word(coded, len(weights) - 1, width, back) * weights[:, None]
     scale = np.abs(product).max() + 1.0
@@ -267,9 +266,9 @@ def find_contaminated(
 
     size = len(known.vocabulary)
 
-    def passages_with(words: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    def passages_with(total: np.ndarray, words: np.ndarray, passages: np.ndarray) -> None:
         pairs = np.unique(passages.astype(np.int64) * (size + 1) + words)
-        return np.bincount(pairs % (size + 1), minlength=size + 1)[:, None].astype(float)
+        total[:, 0] += np.bincount(pairs % (size + 1), minlength=size + 1)
 
     having = _sum_by_word(coded, size, 1, passages_with)[:, 0]
     passages = coded.agg(F.sum(F.ceil(F.octet_length("words") / (4 * PASSAGE)))).first()[0] or 0
