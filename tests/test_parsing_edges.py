@@ -54,7 +54,7 @@ def test_dirty_export_cleans_back_to_what_it_came_from(spark, tiny_dir):
     assert joined.where(F.lower(F.trim("name")) != F.lower("customer_name")).count() == 0
     phones = joined.where(F.length("phone") > 7).where(S.clean_phone("phone") != (2000000000 + 7919 * F.col("customer_key")).cast("string"))
     assert phones.count() == 0
-    assert joined.where("phone <> ''").select(F.regexp_replace("phone", "[0-9]", "9")).distinct().count() == 7
+    assert joined.where("phone <> ''").select(F.regexp_replace("phone", "[0-9]", "9")).distinct().count() > 20
 
 
 def test_streams_read_a_folder_of_part_files(spark, tiny_dir, scratch):

@@ -67,3 +67,20 @@ def test_unknown_files_are_quarantined(spark, tiny_dir):
     ledger = ws.load("raw_loaded_files")
     assert ledger.agg(F.sum("rows_loaded")).first()[0] == landed.count()
     assert landed.select("received_at").where("received_at IS NULL").count() == 0
+
+
+def test_a_stage_name_leads_to_the_latest_table(spark, tiny_dir, scratch):
+    """Results of an earlier run stay readable when the job runs again, and its stage is replaced."""
+    from tidyorders.plans import jobs
+    from tidyorders.sources.workspace import Workspace
+
+    first = jobs.build_customers(spark, tiny_dir)
+    rows = sorted(map(str, first.collect()))
+    second = jobs.build_customers(spark, tiny_dir)
+    assert sorted(map(str, first.collect())) == sorted(map(str, second.collect())) == rows
+    lasting = Workspace.for_job(spark, "build_customers", tiny_dir)
+    assert lasting.load("customers").inputFiles() == second.inputFiles() != first.inputFiles()
+    ws = Workspace(spark, scratch)
+    older = ws.save(spark.range(3), "numbers")
+    ws.save(older.selectExpr("id + 10 AS id"), "numbers")
+    assert (older.count(), ws.load("numbers").agg({"id": "max"}).first()[0]) == (3, 12)

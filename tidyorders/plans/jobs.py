@@ -3,8 +3,8 @@
 Every job reads ``export_rows`` (and, where it says so, ``export_files`` or the
 earlier load's master tables) from ``tables_dir`` and returns a DataFrame. Jobs
 that write stages or tables do so in their own workspace inside the session's
-shared checkpoint folder (see ``sources.workspace``), replacing the output of
-an earlier run of the same job.
+shared checkpoint folder (see ``sources.workspace``). A stage's name leads to the
+latest version there; DataFrames of an earlier run keep reading theirs.
 """
 
 from __future__ import annotations
@@ -53,13 +53,13 @@ from tidyorders.streaming import jobs as streams
 
 
 def _ws(spark: SparkSession, tables_dir: str, job: str) -> Workspace:
-    """A new workspace for one run of the job, so that results of earlier runs stay readable."""
-    return Workspace.for_job(spark, job, tables_dir).child(f"run-{uuid.uuid4().hex}")
+    """The lasting workspace of a job on this input; stages of the same name replace each other there."""
+    return Workspace.for_job(spark, job, tables_dir)
 
 
-def _state(spark: SparkSession, tables_dir: str, job: str) -> Workspace:
-    """The lasting workspace of a job that continues where its last run on this input ended."""
-    return Workspace.for_job(spark, job, tables_dir)
+def _run_ws(spark: SparkSession, tables_dir: str, job: str) -> Workspace:
+    """A workspace for one run alone, for output without versions."""
+    return _ws(spark, tables_dir, job).child(f"run-{uuid.uuid4().hex}")
 
 
 def _tables(spark: SparkSession, tables_dir: str, job: str, write_all: bool = False):
@@ -141,12 +141,12 @@ def build_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job with validated load; one summary row per target table."""
-    return pipeline.normalize_export(read_export_rows(spark, tables_dir), _state(spark, tables_dir, "normalize_export"))
+    return pipeline.normalize_export(read_export_rows(spark, tables_dir), _ws(spark, tables_dir, "normalize_export"))
 
 
 def load_validated_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations per declared rule; the tables are loaded only when all are 0."""
-    ws = _state(spark, tables_dir, "load_validated_tables")
+    ws = _ws(spark, tables_dir, "load_validated_tables")
     _stages, tables = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
     report, _committed = pipeline.load_tables(tables, ws)
     return report.where("rule <> 'rows'")
@@ -227,7 +227,7 @@ def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.revenue_by_month(t.order_items, t.orders)
 
 
-def revenue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_by_ws(spark: SparkSession, tables_dir: str) -> DataFrame:
     _s, t = _tables(spark, tables_dir, "revenue_by_state")
     return reports.revenue_by_state(t.order_items, t.orders, t.customers)
 
@@ -291,7 +291,7 @@ def active_customers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested document per customer, written as JSON and read back."""
-    ws = _ws(spark, tables_dir, "customer_profiles")
+    ws = _run_ws(spark, tables_dir, "customer_profiles")
     s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
     found = profiles.customer_profiles(s.with_identity, t.customers, t.products, t.orders, t.order_items)
     return profiles.write_documents(found, ws.path("documents"))
@@ -417,12 +417,12 @@ def land_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the four tables from all usable lines; the others become dead letters."""
-    return pipeline.load_with_quarantine(read_export_rows(spark, tables_dir), _state(spark, tables_dir, "load_with_quarantine"))
+    return pipeline.load_with_quarantine(read_export_rows(spark, tables_dir), _ws(spark, tables_dir, "load_with_quarantine"))
 
 
 def merge_new_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the tables from the export, merge the delivered files (``inbox_files``) and list the changed rows."""
-    tables = BucketedTables(_ws(spark, tables_dir, "merge_new_deliveries"))
+    tables = BucketedTables(_run_ws(spark, tables_dir, "merge_new_deliveries"))
     deliveries.load_export(tables, read_export_rows(spark, tables_dir))
     return deliveries.merge_deliveries(tables, read_table(spark, tables_dir, "inbox_files"))
 
@@ -443,7 +443,7 @@ def review_sample_per_defect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the four tables as headered CSV and count the rows read back."""
-    ws = _ws(spark, tables_dir, "export_tables_csv")
+    ws = _run_ws(spark, tables_dir, "export_tables_csv")
     _s, t = pipeline.tables_from_export(read_export_rows(spark, tables_dir), ws)
     frames = []
     for name, df in t.as_dict().items():
@@ -460,7 +460,7 @@ def export_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger of files loaded batch by batch in arrival order."""
-    ws = _state(spark, tables_dir, "incremental_file_load")
+    ws = _ws(spark, tables_dir, "incremental_file_load")
     return _incremental_load(read_export_rows(spark, tables_dir), read_export_files(spark, tables_dir), ws)
 
 
@@ -525,7 +525,7 @@ def order_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def figures_from_file_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Figures per month, year and in all, from summaries of which each file gets one."""
-    ws = _state(spark, tables_dir, "figures_from_file_summaries")
+    ws = _ws(spark, tables_dir, "figures_from_file_summaries")
     found = summaries.summarize_new_files(read_export_rows(spark, tables_dir), read_export_files(spark, tables_dir), ws)
     return summaries.figures_by_period(found)
 
@@ -566,7 +566,7 @@ def upsert_customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     _s, t = _tables(spark, tables_dir, "upsert_customer_master")
     old = _read_master(spark, tables_dir, "customer_master")
     merged = pin(master.upsert_customers(old, t.customers))
-    state = _state(spark, tables_dir, "upsert_customer_master")
+    state = _ws(spark, tables_dir, "upsert_customer_master")
     values = [c for c in old.columns if c != "loaded_at"]
     written = old
     if state.exists("customer_master"):
@@ -586,7 +586,7 @@ def upsert_product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     _s, t = _tables(spark, tables_dir, "upsert_product_master")
     merged = pin(master.upsert_products(_read_master(spark, tables_dir, "product_master"), t.products))
-    _state(spark, tables_dir, "upsert_product_master").save(merged.drop("change"), "product_master")
+    _ws(spark, tables_dir, "upsert_product_master").save(merged.drop("change"), "product_master")
     return merged
 
 
@@ -737,7 +737,7 @@ def _export_source(tables_dir: str) -> str:
 
 
 def _stream_paths(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, str]:
-    ws = _state(spark, tables_dir, job)
+    ws = _ws(spark, tables_dir, job)
     return ws.path("sink"), ws.path("checkpoint")
 
 

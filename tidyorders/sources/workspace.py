@@ -65,9 +65,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 class Workspace:
     """A folder of named Parquet stages and tables owned by one job.
 
-    ``save`` replaces a stage of the same name (a full refresh), then returns a
-    DataFrame that reads the written files, which cuts the lineage so later
-    steps and retries never recompute the stage.
+    ``save`` writes a new version of a stage and then points its name at it. So the name always
+    leads to the latest version, a stage that is being written is never seen, and results of an
+    earlier run stay readable. The returned DataFrame reads the written files, which cuts the
+    lineage, so later steps and retries never recompute the stage.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -94,14 +95,15 @@ class Workspace:
         return Workspace(self.spark, self.path(name))
 
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.load(name)
+        version = f"version-{uuid.uuid4().hex}"
+        df.write.partitionBy(*partition_by or []).parquet(self.path(f"{name}/{version}"))
+        write_text(self.spark, self.path(f"{name}/CURRENT"), version)
+        return self.spark.read.parquet(self.path(f"{name}/{version}"))
 
     def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The latest version of a stage, or a table that was written without versions."""
+        version = read_text(self.spark, self.path(f"{name}/CURRENT"))
+        return self.spark.read.parquet(self.path(f"{name}/{version}" if version else name))
 
     def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
