@@ -96,9 +96,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal the rows anew if the scan has fewer splits than the cluster has cores.
+
+    A Parquet file of one row group is one split, and cleaning its lines would keep one core busy.
+    Only the number of tasks changes; a large table has enough splits and stays as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def read_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The export lines with their declared all-text schema (no inference)."""
-    return spark.read.schema(EXPORT_ROWS_SCHEMA).parquet(table_path(folder, "export_rows"))
+    return use_all_cores(spark.read.schema(EXPORT_ROWS_SCHEMA).parquet(table_path(folder, "export_rows")))
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
