@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 import numpy as np
 
@@ -50,3 +51,23 @@ def test_archives_round_trip(spark, scratch):
     assert {n: row.refers_to for n, row in found.items() if row.record_type == "revisit"} == {3: 1}
     write_warc(table.limit(0), f"{scratch}/empty")
     assert read_warc(spark, f"{scratch}/empty").count() == 0
+
+
+def test_equal_pages_give_equal_archives(spark, scratch):
+    # Invented pages of uneven length, a third of them copies.
+    pages = [(n, f"http://a.example/{n}", f"<p>{n if n % 3 else 'copy'}</p>" * (20 + n % 50)) for n in range(3000)]
+    pages += [(None, "http://b.example", "<p>no id</p>"), (7, "http://a.example/again", "<p>same id</p>")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    digests = []
+    for name, rows in (("one", table.coalesce(1)), ("two", table.repartition(7))):
+        write_warc(rows, f"{scratch}/{name}", file_bytes=20_000, range_bytes=200_000)
+        files = sorted(Path(f"{scratch}/{name}").iterdir())
+        digests.append([(file.name, hashlib.sha256(file.read_bytes()).hexdigest()) for file in files if file.suffix in (".gz", ".json")])
+    assert digests[0] == digests[1] and len(digests[0]) > 8
+    found = read_warc(spark, f"{scratch}/two").toPandas()
+    assert len(found) == len(pages)
+    stored = found[found.record_type == "response"].set_index("payload_digest")["page_id"]
+    again = found[found.record_type == "revisit"]
+    # Copies come in 50 lengths, and one page of each is stored.
+    assert len(again) == 1000 - 50
+    assert (stored[again.payload_digest].to_numpy() == again.refers_to.to_numpy()).all()

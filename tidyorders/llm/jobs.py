@@ -56,7 +56,7 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as WARC files and list the records read back from them."""
     archive = f"{Steps(spark, 'warc').folder}/archive"
-    write_warc(_table(spark, folder, "pages"), archive, file_bytes=1 << 26)
+    write_warc(_table(spark, folder, "pages"), archive, file_bytes=1 << 26, range_bytes=1 << 26)
     return read_warc(spark, archive)
 
 

@@ -1,7 +1,7 @@
 """Write pages as WARC archives and read them back.
 
-The writer is deterministic: pages are range-sorted by id, headers and digests are
-made anew from the pages alone, and record ids are derived from them. Each task
+The writer is deterministic: pages are range-sorted by id, and the borders of ranges and
+files, headers, digests and record ids all derive from the pages alone. Each task
 writes its files under temporary names and rolls to the next one when the
 compressed size is reached. Only when all tasks are done are the files of the
 successful attempts renamed and listed in a manifest, so a reader that follows the
@@ -24,9 +24,11 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyorders.llm.store import Steps
+
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # RFC 4122: names that are URLs
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string"
@@ -66,36 +68,55 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, si
     return gzip.compress(head.encode() + body + b"\r\n\r\n", 6, mtime=0)
 
 
-def with_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """Add size, digest and, for repeated payloads of ``least_bytes`` or more, the page that keeps the payload."""
+def with_revisits(pages: DataFrame, steps: Steps, least_bytes: int, range_bytes: int) -> DataFrame:
+    """The pages dealt into ranges of ids, one partition each, in order.
+
+    ``range`` numbers the ranges. Where they begin follows from ids and sizes alone: a page begins one with a
+    probability of its share in ``range_bytes``, drawn by a hash of its id. A page whose payload another one
+    keeps comes after a row without payload that names it in ``refers_to``; so payloads move only once.
+    """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     full = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.col("url").cast("string").alias("url"),
-        payload.alias("payload"),
         F.octet_length(payload).cast("long").alias("size"),
         F.sha2(payload, 256).alias("digest"),
+        payload.alias("payload"),
     )
-    repeated = (
-        full.where(F.col("size") >= least_bytes)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("first_page"), F.count("*").alias("pages"))
-        .where("pages > 1")
-        .select("digest", "first_page")
-    )
-    refers_to = F.when(F.col("page_id") != F.col("first_page"), F.col("first_page"))
-    return full.join(repeated, "digest", "left").select(
-        "page_id", "url", "size", "digest", refers_to.alias("refers_to"),
-        F.when(refers_to.isNull(), F.col("payload")).alias("payload"),
+    known = steps.save(full.select("page_id", "size", "digest"), "digests")
+    # Some ids per range, which is a gigabyte or so of pages.
+    begins = known.where("page_id is not null").where(F.pmod(F.xxhash64("page_id"), F.lit(range_bytes)) < F.col("size"))
+    bounds = sorted(row.page_id for row in begins.select("page_id").distinct().collect())
+    long_ = known.where(F.col("size") >= least_bytes)
+    repeated = long_.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages")).where("pages > 1")
+    revisits = long_.join(repeated, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
+    rows = revisits.unionByName(full, allowMissingColumns=True)
+    # Pages without an id go anywhere, but always to the same place.
+    number = F.coalesce(_range_of(F.col("page_id"), bounds), F.pmod(F.xxhash64("digest"), F.lit(len(bounds) + 1)))
+    return (
+        rows.select(number.cast("int").alias("range"), "page_id", "url", "size", "digest", "refers_to", "payload")
+        .repartitionById(len(bounds) + 1, "range")
+        .sortWithinPartitions("range", "page_id", "digest", F.col("refers_to").asc_nulls_last(), "url")
     )
 
 
+def _range_of(value: Column, bounds: list[int]) -> Column:
+    """How many of the sorted ``bounds`` are at most ``value``, by binary search; null for null."""
+    # One literal, however many bounds there are.
+    table = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))))
+    further = lambda at, step: F.when((at + step <= len(bounds)) & (F.get(table, at + step - 1) <= value), at + step).otherwise(at)
+    return F.when(value.isNotNull(), F.aggregate(steps, F.lit(0), further) if bounds else F.lit(0))
+
+
 def write_warc(
-    pages: DataFrame, folder: str, file_bytes: int = 1 << 30, least_bytes: int = 100, date: str = "1970-01-01T00:00:00Z"
+    pages: DataFrame, folder: str, file_bytes: int = 1 << 30, least_bytes: int = 100, date: str = "1970-01-01T00:00:00Z",
+    range_bytes: int = 1 << 30,
 ) -> None:
     """Archive ``pages`` (``page_id``, ``url``, ``html``) into a new ``folder``.
 
-    Files roll once they have ``file_bytes`` compressed bytes. Of pages with equal
+    Every task writes a range of ids with some ``range_bytes`` of payload. Its files roll once
+    they have ``file_bytes`` compressed bytes. Of pages with equal
     payloads of at least ``least_bytes``, the one with the smallest id is stored and
     the others refer to it. A null html is an empty payload; a null url becomes a
     URN of the page id; a page without an id is always stored. ``date`` stands in
@@ -110,36 +131,36 @@ def write_warc(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, _ = _storage(folder)
-        out, name, written, records, first = None, "", 0, 0, None
-        done = []
+        out, kept = None, None
         for batch in batches:
-            for page_id, url, size, digest, refers_to, payload in zip(*(column for column in batch.columns)):
+            for row in zip(*(column for column in batch.columns)):
+                number, page_id, url, size, digest, refers_to = (x.as_py() for x in row[:6])
+                if refers_to is not None:
+                    kept = (page_id, digest, refers_to)
+                    continue
+                if out is not None and (written >= file_bytes or number != of):
+                    out.close()
+                    yield pa.record_batch([[of], [place], [name], [written], [records], [first]], schema=schema)
+                    out, place = None, place + 1 if number == of else 0
+                elif out is None:
+                    place = 0
                 if out is None:
-                    name, written, records, first = f"{uuid.uuid4().hex}.warc.gz", 0, 0, page_id.as_py()
+                    of, name, written, records, first = number, f"{uuid.uuid4().hex}.warc.gz", 0, 0, page_id
                     out = target.open_output_stream(posixpath.join(pending, name), compression=None)
-                member = record(
-                    page_id.as_py(), url.as_py(), payload.as_py() or b"", digest.as_py(), size.as_py(), refers_to.as_py(), date
-                )
-                out.write(member)
-                written += len(member)
+                first_page = kept[2] if kept and kept[:2] == (page_id, digest) else None
+                payload = row[6].as_py() if first_page is None else b""
+                written += out.write(record(page_id, url, payload, digest, size, first_page, date))
                 records += 1
-                if written >= file_bytes:
-                    out.close()
-                    out = None
-                    done.append((name, written, records, first))
         if out is not None:
             out.close()
-            done.append((name, written, records, first))
-        for row in done:
-            yield pa.record_batch([pa.array([x]) for x in row], schema=schema)
+            yield pa.record_batch([[of], [place], [name], [written], [records], [first]], schema=schema)
 
-    schema = pa.schema([("name", pa.string()), ("bytes", pa.int64()), ("records", pa.int64()), ("first_page", pa.int64())])
-    ordered = with_revisits(pages, least_bytes).repartitionByRange("page_id", "digest").sortWithinPartitions("page_id", "digest")
-    # One row per archive file, in the order of their pages.
-    files = sorted(
-        ordered.mapInArrow(write, "name string, bytes long, records long, first_page long").collect(),
-        key=lambda row: (row["first_page"] is not None, row["first_page"] or 0, row["name"]),
+    schema = pa.schema(
+        [("range", pa.int32()), ("place", pa.int32()), ("name", pa.string()), ("bytes", pa.int64()), ("records", pa.int64()), ("first_page", pa.int64())]
     )
+    ordered = with_revisits(pages, Steps(pages.sparkSession, "warc"), least_bytes, range_bytes)
+    # One row per archive file, in the order of their pages.
+    files = sorted(ordered.mapInArrow(write, "range int, place int, name string, bytes long, records long, first_page long").collect())
     manifest = []
     for number, row in enumerate(files):
         final = f"pages-{number:06d}.warc.gz"
