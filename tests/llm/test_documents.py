@@ -12,6 +12,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -120,6 +121,30 @@ def test_base_score_is_the_plain_count(docs):
     assert all(math.isfinite(row.score) and row.score <= 0 for row in rows)
 
 
+def test_score_is_the_plain_mixture(docs, monkeypatch):
+    weights = np.array([[0.1 + k / 100, 0.6 - k / 100, 0.3] for k in range(ngram_model.BUCKETS)])
+    monkeypatch.setattr(ngram_model, "learn_weights", lambda seen: weights)
+    texts = [(row.doc_id, bytes(c + 32 if 65 <= c <= 90 else c for c in (row.text or "").encode()).split() + [None]) for row in docs.collect()]
+    # The last seven rows teach nothing.
+    taught = [text for n, text in texts if n is not None and n < 9]
+    words, pairs = Counter(w for text in taught for w in text), Counter(p for text in taught for p in zip([None, *text], text))
+    total = sum(words.values())
+
+    def chance(before, word):
+        pair = pairs[before, word] / words[before] if words[before] else 0
+        return weights[int(math.log2(words[before] + 1))] @ [pair, words[word] / total, 1 / (len(words) + 1)]
+
+    expected = Counter((n, round(sum(math.log10(chance(*p)) for p in zip([None, *text], text)), 6)) for n, text in texts)
+    found = ngram_model.score_documents(docs, "doc_id < 9", part_names=50)
+    assert Counter((row.doc_id, round(row.score, 6)) for row in found.collect()) == expected
+
+
+def test_counts_pass_four_billion():
+    names, counts = np.array([5, 3, 5, 7], np.uint64), np.array([2**32 - 1, 1, 2**32 - 1, 0], np.uint32)
+    sums, distinct = ngram_model.add_counts(names, counts)
+    assert sums.tolist() == [2**33 - 2, 1, 2**33 - 2, 0] and distinct.tolist() == [1, 2**33 - 2]
+
+
 def test_model_beats_single_words_on_held_out_texts(spark):
     pick = random.Random(3)
     phrases = [sentence(n, 4) for n in range(40)]

@@ -80,10 +80,11 @@ class Distinct:
         distinct, index = np.unique(names, return_inverse=True)
         return cls(distinct, index, np.bincount(index, trained, len(distinct)).astype(np.uint32))
 
-    def cuts(self, parts: int) -> np.ndarray:
-        """Where the hash range of each part begins and ends among the names."""
-        borders = np.array([(part << 64) // parts for part in range(1, parts)], np.uint64)
-        return np.concatenate(([0], np.searchsorted(self.names, borders), [len(self.names)])).astype(np.int64)
+    def ranges(self, parts: int) -> list[tuple[int, int, int]]:
+        """The hash ranges that hold names, of ``parts`` equal ones, and where each begins and ends among the names."""
+        part = (self.names >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        starts = np.nonzero(np.diff(part, prepend=np.uint64(parts)))[0]
+        return list(zip(part[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(part)]))
 
 
 def _blocks(docs: DataFrame, trained: str, blocks: int) -> DataFrame:
@@ -93,6 +94,16 @@ def _blocks(docs: DataFrame, trained: str, blocks: int) -> DataFrame:
     ).withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
 
 
+def add_counts(names: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each name the sum of the counts of all equal ones, and the sums of the distinct names that have any."""
+    order = np.argsort(names)
+    first = np.concatenate(([True], names[order][1:] != names[order][:-1]))
+    sums = np.add.reduceat(counts[order].astype(np.uint64), np.nonzero(first)[0])
+    found = np.empty(len(names), np.uint64)
+    found[order] = sums[np.cumsum(first) - 1]
+    return found, sums[sums > 0]
+
+
 def count_ngrams(blocks: DataFrame, parts: dict[int, int]) -> DataFrame:
     """Training counts of all words and pairs, per block in the order of its distinct names."""
 
@@ -101,26 +112,23 @@ def count_ngrams(blocks: DataFrame, parts: dict[int, int]) -> DataFrame:
         rows = []
         for kind, names in ((WORD, tokens.names), (PAIR, tokens.pairs())):
             distinct = Distinct.of(names, tokens.trained)
-            cuts = distinct.cuts(parts[kind])
-            for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            for part, a, b in distinct.ranges(parts[kind]):
                 rows.append((table["block"][0].as_py(), kind, part, distinct.names[a:b].tobytes(), distinct.counts[a:b].tobytes()))
         return pa.table(list(map(pa.array, zip(*rows), asked.types)), schema=asked)
 
     def add(table: pa.Table) -> pa.Table:
         names = np.frombuffer(b"".join(table["names"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
-        order = np.argsort(names)
-        first = np.concatenate(([True], names[order][1:] != names[order][:-1])) if len(names) else np.zeros(0, bool)
-        sums = np.add.reduceat(counts[order].astype(np.int64), np.nonzero(first)[0]) if len(names) else np.zeros(0, np.int64)
-        found = np.empty(len(names), np.uint32)
-        found[order] = np.minimum(sums[np.cumsum(first) - 1], 2**32 - 1)
+        sums, distinct = add_counts(names, np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32))
+        # As many bytes per count as the largest one needs.
+        sums = sums.astype(np.min_scalar_type(sums.max()))
         ends = np.cumsum([len(x.as_buffer()) // 8 for x in table["names"]])
         return pa.table(
             {
                 "block": table["block"], "kind": table["kind"], "part": table["part"],
-                "sums": pa.array([x.tobytes() for x in np.split(found, ends[:-1])], pa.binary()),
-                "distinct": pa.array(np.full(len(table), (sums > 0).sum()), pa.int64()),
-                "total": pa.array(np.full(len(table), sums.sum()), pa.int64()),
+                "sums": pa.array([x.tobytes() for x in np.split(sums, ends[:-1])], pa.binary()),
+                "width": pa.array(np.full(len(table), sums.itemsize), pa.int32()),
+                "distinct": pa.array(np.full(len(table), len(distinct)), pa.int64()),
+                "total": pa.array(np.full(len(table), distinct.sum()), pa.int64()),
             }
         )
 
@@ -129,7 +137,7 @@ def count_ngrams(blocks: DataFrame, parts: dict[int, int]) -> DataFrame:
         blocks.groupBy("block")
         .applyInArrow(ask, "block int, kind int, part int, names binary, counts binary")
         .groupBy("kind", "part")
-        .applyInArrow(add, "block int, kind int, part int, sums binary, distinct long, total long")
+        .applyInArrow(add, "block int, kind int, part int, sums binary, width int, distinct long, total long")
     )
 
 
@@ -151,7 +159,8 @@ class Counted:
         found = []
         for kind, names in ((WORD, tokens.names), (PAIR, tokens.pairs())):
             distinct = Distinct.of(names, tokens.trained)
-            sums = np.frombuffer(b"".join(answers["sums"].filter(pa.array(kinds == kind)).to_pylist()), np.uint32).astype(np.float64)
+            some = answers.filter(pa.array(kinds == kind))
+            sums = np.concatenate([np.frombuffer(x, f"<u{n}") for x, n in zip(some["sums"].to_pylist(), some["width"].to_pylist())]).astype(np.float64)
             found.append((sums - distinct.counts * deleted)[distinct.index])
             if kind == WORD:
                 end = (sums - distinct.counts * deleted)[np.searchsorted(distinct.names, END)]
@@ -188,13 +197,13 @@ def learn_weights(seen: pd.DataFrame, rounds: int = 60) -> np.ndarray:
 
 
 def score_documents(
-    docs: DataFrame, trained: str = "true", block_bytes: int = 4_000_000, part_names: int = 800_000, held_blocks: int = 8
+    docs: DataFrame, trained: str = "true", block_bytes: int = 4_000_000, part_names: int = 800_000
 ) -> DataFrame:
     """The log10 probability of every document (``doc_id``, ``text``) under a model of some of them.
 
     The model learns from documents for which ``trained`` holds (null: it doesn't). Every
-    ``held_blocks``-th block of them also teaches the mixture weights, with its own words
-    deleted from the counts. Tokens are words in lower case (A-Z) and one end per document.
+    block of them also teaches the mixture weights, with its own words deleted from the
+    counts. Tokens are words in lower case (A-Z) and one end per document.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training),
     ``train_tokens``, ``score``, and as a yardstick ``base_score``, that of single words with
@@ -224,14 +233,13 @@ def score_documents(
         return pa.Table.from_pandas(found.astype({"bucket": "int32", "pair": "Int32", "word": "Int32", "n": "int64"}), schema=taught_schema, preserve_index=False)
 
     taught_schema = pa.schema([("bucket", pa.int32()), ("pair", pa.int32()), ("word", pa.int32()), ("n", pa.int64())])
-    some = f"block % {held_blocks} = 0"
     seen = (
-        blocks.where(some).groupBy("block").cogroup(counts.where(some).groupBy("block"))
+        blocks.groupBy("block").cogroup(counts.groupBy("block"))
         .applyInArrow(held, "bucket int, pair int, word int, n long")
         .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n"))
     )
     # Rounded estimates: at most some thousand rows, however large the corpus.
-    weights = learn_weights(seen.toPandas())
+    weights = learn_weights(steps.save(seen, "held").toPandas())
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         counted = Counted.of(table, answers, deleted=False)
