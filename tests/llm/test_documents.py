@@ -250,15 +250,36 @@ def test_benchmark_items_are_found(spark):
     reworded = items[1][1].split()
     reworded[3] = reworded[9] = reworded[15] = "other"
     rows = [(n, text) for n, text in enumerate(filler)] + [
-        (100, f"{filler[0]} {items[0][1].upper()} {filler[1]}"), (101, " ".join(reworded)), (102, None), (103, ""), (104, "too short"),
+        (100, f"{filler[0]} {items[0][1].upper()} {filler[1]}"), (101, " ".join(reworded)), (102, None), (103, ""), (104, "far TOO, short!"), (105, "too"), (106, "short too"), (107, "short"),
     ]
     found = decontamination.find_contaminated(
         spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     )
-    assert {row.doc_id: row.item_ids for row in found.where("contaminated").collect()} == {100: [0], 101: [1]}
+    assert {row.doc_id: row.item_ids for row in found.where("contaminated").collect()} == {100: [0], 101: [1], 104: [10]}
     assert found.count() == len(rows)
 
 
+def test_products_are_those_of_the_whole_matrix():
+    pick = np.random.default_rng(5)
+    borders = np.array([0, 100, 100, 133, 5000])
+    numbers = pick.integers(0, 40, 5000).astype(np.int32)
+    weighted = pick.standard_normal((40, 6)).astype(np.float32)
+    weighted[0] = 0
+    passages = np.zeros((len(numbers), 40))
+    np.add.at(passages, (decontamination._passages(borders), numbers), 1)
+    expected = (passages.T @ (passages @ weighted))[1:]
+    for most_pairs in (0, 1 << 25):
+        total = np.zeros((40, 6))
+        decontamination.add_products(total, numbers, borders, weighted, most_pairs)
+        np.testing.assert_allclose(total[1:], expected, rtol=1e-3, atol=0.05)
+
+
+def test_short_items_alone(spark):
+    docs = spark.createDataFrame([(1, "say yes please"), (2, "yes"), (3, None)], "doc_id long, text string")
+    found = decontamination.find_contaminated(docs, spark.createDataFrame([(7, "Yes, please."), (8, "?"), (9, "")], "item_id long, text string"))
+    assert sorted((row.doc_id, row.item_ids) for row in found.collect()) == [(1, [7]), (2, []), (3, [])]
+
+
 def test_a_leak_is_found_however_often_it_was_copied(spark):
     items = [(n, sentence(400 + n, 30)) for n in range(4)]
     rows = [(n, f"{items[0][1]} {sentence(500, 20)}") for n in range(150)]

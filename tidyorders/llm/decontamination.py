@@ -9,7 +9,7 @@
    candidates for it.
 4. A candidate counts if the longest common subsequence of words covers enough of the
    item, or somewhat less of it and the item's answer (its last sentence) stands there
-   word by word.
+   word by word. Items of a few words are looked up as they are.
 
 The benchmark is the query set: it and what derives from its words fit in memory. No
 table over the documents does, and none is gathered anywhere.
@@ -23,17 +23,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyorders.llm.flat_texts import pieces as pieces_of
 from tidyorders.llm.near_duplicates import LOWER
-from tidyorders.llm.store import Steps
+from tidyorders.llm.store import Steps, small_batches
 from tidyorders.llm.window_names import word_names
 
 PASSAGE = 32
 STEP = PASSAGE // 2
 COLUMNS = 16
 PIECE = 8_192
+BLOCK = 512
+TEXT_BYTES = 1 << 18
 LOWER_BYTES = np.frombuffer(LOWER, np.uint8)
 # ASCII characters other than letters and digits part words.
 SEPARATOR = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
@@ -47,21 +51,44 @@ def _words(text: str | bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Benchmark:
-    """Items as numbers of their words in ``vocabulary``, from 1, and the words of their answers."""
+    """Items as numbers of their words in ``vocabulary``, from 1, and the words of their answers.
+
+    ``short`` has the items with too few words for a passage, by their words.
+    """
 
     ids: list[int]
     items: list[np.ndarray]
     answers: list[np.ndarray]
     vocabulary: np.ndarray
+    short: dict[tuple[int, ...], list[int]]
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]], least_words: int) -> "Benchmark":
-        named = [(item_id, text, _words(text)) for item_id, text in rows if text]
-        named = [x for x in named if len(x[2]) >= least_words]
+        named = [(item_id, text, _words(text)) for item_id, text in rows]
         vocabulary = np.unique(np.concatenate([x[2] for x in named] + [np.zeros(0, np.uint64)]))
         number = lambda words: np.searchsorted(vocabulary, words) + 1
+        short: dict[tuple[int, ...], list[int]] = {}
+        for item_id, _, words in named:
+            if 0 < len(words) < least_words:
+                short.setdefault(tuple(number(words).tolist()), []).append(item_id)
+        named = [x for x in named if len(x[2]) >= max(least_words, 1)]
         last = [_words(re.split(r"(?<=[.?!])\s+", text.strip())[-1]) for _, text, _ in named]
-        return cls([x[0] for x in named], [number(x[2]) for x in named], [number(x) for x in last], vocabulary)
+        return cls([x[0] for x in named], [number(x[2]) for x in named], [number(x) for x in last], vocabulary, short)
+
+    def short_items(self, words: np.ndarray, borders: np.ndarray) -> dict[int, set[int]]:
+        """The short items whose words stand in a document one after the other, by its place."""
+        found: dict[int, set[int]] = {}
+        for size in {len(x) for x in self.short}:
+            at = np.arange(len(words) - size + 1)
+            for k, some in enumerate(zip(*(x for x in self.short if len(x) == size))):
+                at = at[np.isin(words[at + k], some)]
+            doc = np.searchsorted(borders, at, side="right") - 1
+            inside = at + size <= borders[doc + 1]
+            for place, start in zip(doc[inside].tolist(), at[inside].tolist()):
+                ids = self.short.get(tuple(words[start : start + size].tolist()))
+                if ids:
+                    found.setdefault(place, set()).update(ids)
+        return found
 
     def numbers(self, names: np.ndarray) -> np.ndarray:
         """The number of each word, 0 for words that no item has."""
@@ -80,18 +107,23 @@ class Benchmark:
         return np.array(owners, np.int64), pieces
 
 
-def common_words(item: np.ndarray, text: np.ndarray) -> int:
-    """Length of the longest common subsequence, with one bit per word of the item."""
+def word_places(item: np.ndarray) -> dict[int, int]:
+    """The places of each word in an item, one bit each."""
     places: dict[int, int] = {}
     for k, word in enumerate(item.tolist()):
         places[word] = places.get(word, 0) | 1 << k
-    full = (1 << len(item)) - 1
+    return places
+
+
+def common_words(places: dict[int, int], size: int, text: np.ndarray) -> int:
+    """Length of the longest common subsequence of a text and an item of ``size`` words."""
+    full = (1 << size) - 1
     state = full
     for word in text.tolist():
         if word in places:
             match = state & places[word]
             state = ((state + match) | (state - match)) & full
-    return len(item) - state.bit_count()
+    return size - state.bit_count()
 
 
 def _stands_in(words: np.ndarray, text: np.ndarray) -> bool:
@@ -115,19 +147,23 @@ def _passages(borders: np.ndarray) -> np.ndarray:
     return np.repeat(first, sizes) + (np.arange(borders[-1]) - np.repeat(borders[:-1], sizes)) // PASSAGE
 
 
+def _known_words(numbers: np.ndarray, borders: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The benchmark words of some documents and their passages, in pieces that fit the processor's cache, or of one document."""
+    cuts = np.unique(np.searchsorted(borders, np.arange(0, borders[-1] + PIECE, PIECE)).clip(0, len(borders) - 1))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        part = numbers[borders[a] : borders[b]]
+        known = part > 0
+        if known.any():
+            yield part[known], _passages(borders[a : b + 1] - borders[a])[known]
+
+
 def _sum_by_word(coded: DataFrame, words: int, width: int, add: Callable[..., None]) -> np.ndarray:
-    """Add up a row of ``width`` numbers per benchmark word over all documents; ``add`` adds those of some words."""
+    """Add up a row of ``width`` numbers per benchmark word over all documents; ``add`` adds those of some documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((words + 1, width))
         for _, numbers, borders in _coded(batches):
-            # Pieces of some thousand words, or of one document, fit the processor's cache.
-            cuts = np.unique(np.searchsorted(borders, np.arange(0, borders[-1] + PIECE, PIECE)).clip(0, len(borders) - 1))
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                part = numbers[borders[a] : borders[b]]
-                known = part > 0
-                if known.any():
-                    add(total, part[known], _passages(borders[a : b + 1] - borders[a])[known])
+            add(total, numbers, borders)
         for at in range(0, width, COLUMNS):
             part = total[:, at : at + COLUMNS]
             some = np.nonzero(part.any(axis=1))[0]
@@ -151,6 +187,35 @@ def word_weights(having: np.ndarray, passages: int) -> np.ndarray:
     return weights.astype(np.float32)
 
 
+def add_products(total: np.ndarray, numbers: np.ndarray, borders: np.ndarray, weighted: np.ndarray, most_pairs: int = 1 << 25) -> None:
+    """Multiply passages with ``weighted``, a row per word, and what comes out with the passages again.
+
+    Both products together are one with the table of how often two words share a passage. That
+    table is made if it is small, for the number of words and at all; else the products are
+    made one after the other.
+    """
+    size = len(weighted)
+    if size**2 <= min(most_pairs, 256 * len(numbers)):
+        pairs, one = np.zeros(size**2, np.uint32), np.uint32(1)
+        for words, passages in _known_words(numbers, borders):
+            total += np.bincount(words, minlength=size)[:, None] * weighted
+            for lag in range(1, PASSAGE):
+                same = np.nonzero(passages[lag:] == passages[:-lag])[0]
+                if not len(same):
+                    break
+                np.add.at(pairs, words[same].astype(np.int64) * size + words[same + lag], one)
+        table = pairs.reshape(size, size).astype(np.float32)
+        total += table @ weighted + table.T @ weighted
+        return
+    for words, passages in _known_words(numbers, borders):
+        first = np.nonzero(np.diff(passages, prepend=-1))[0]
+        latent = np.add.reduceat(weighted[words], first, axis=0)
+        of = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(passages))))
+        order = np.argsort(words, kind="stable")
+        first = np.nonzero(np.diff(words[order], prepend=-1))[0]
+        total[words[order][first]] += np.add.reduceat(latent[of[order]], first, axis=0)
+
+
 def latent_directions(coded: DataFrame, weights: np.ndarray, pieces: list[np.ndarray], rank: int, seed: int = 11) -> np.ndarray:
     """Main right singular vectors of the TF-IDF matrix of all passages, by randomised SVD.
 
@@ -166,17 +231,8 @@ def latent_directions(coded: DataFrame, weights: np.ndarray, pieces: list[np.nda
     start, _ = np.linalg.qr((random @ own).T)
     weighted = start * weights[:, None]
 
-    def back(total: np.ndarray, words: np.ndarray, passages: np.ndarray) -> None:
-        """Passages times the start, then back onto the words of each passage."""
-        kept = weights[words] > 0
-        words, passages = words[kept], passages[kept]
-        if len(words):
-            first = np.nonzero(np.diff(passages, prepend=-1))[0]
-            latent = np.add.reduceat(weighted[words], first, axis=0)
-            of = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(passages))))
-            order = np.argsort(words, kind="stable")
-            first = np.nonzero(np.diff(words[order], prepend=-1))[0]
-            total[words[order][first]] += np.add.reduceat(latent[of[order]], first, axis=0)
+    def back(total: np.ndarray, numbers: np.ndarray, borders: np.ndarray) -> None:
+        add_products(total, numbers, borders, weighted)
 
     product = _sum_by_word(coded, len(weights) - 1, width, back) * weights[:, None]
     scale = np.abs(product).max() + 1.0
@@ -190,49 +246,81 @@ class Retrieval:
 
     known: Benchmark
     directions: np.ndarray
-    telling: np.ndarray
     targets: np.ndarray
     owners: np.ndarray
     shortest: float
-
-    def candidates(self, words: np.ndarray, cosine: float) -> list[tuple[int, int]]:
-        """Starts of passages and the items that they resemble."""
-        at = np.nonzero(self.telling[words])[0]
-        if not len(at):
-            return []
-        half = at // STEP
-        first = np.nonzero(np.diff(half, prepend=-1))[0]
-        halves = np.add.reduceat(self.directions[words[at]], first, axis=0)
-        # A passage is two halves in a row; only those with a telling word exist here.
-        row = np.full(half[-1] + 3, len(halves))
-        row[half[first] + 1] = np.arange(len(halves))
-        halves = np.concatenate((halves, np.zeros((1, halves.shape[1]), np.float32)))
-        starts = np.unique(np.concatenate((half[first], half[first] + 1)))
-        found = []
-        for some in np.array_split(starts, len(starts) // 4096 + 1):
-            latent = halves[row[some]] + halves[row[some + 1]]
-            length = np.linalg.norm(latent, axis=1)
-            some, latent, length = (x[length >= self.shortest] for x in (some, latent, length))
-            near, piece = np.nonzero(latent @ self.targets.T >= cosine * length[:, None])
-            found += zip(((some[near] - 1) * STEP).tolist(), self.owners[piece].tolist())
-        return sorted(set(found))
-
-    def search(self, words: np.ndarray, overlap: float, overlap_with_answer: float, cosine: float) -> tuple[list[int], float]:
-        """The items found in one document, and the largest overlap with any."""
+    places: list[dict[int, int]]
+
+    def candidates(self, words: np.ndarray, borders: np.ndarray, cosine: float) -> np.ndarray:
+        """Which items passages resemble: a row of document, start and item for each, in order."""
+        sizes = np.diff(borders)
+        # A passage is two halves in a row. An empty half parts documents, so passages reach a half beyond their ends.
+        counts = -(-sizes // STEP) + 1
+        first = np.cumsum(counts) - counts + 1
+        halves = np.zeros((counts.sum() + 1, STEP), np.int32)
+        halves.ravel()[np.arange(len(words)) + np.repeat(first * STEP - borders[:-1], sizes)] = words
+        found = [np.zeros(0, np.int64)]
+        one = np.empty((BLOCK + 1, self.directions.shape[1]), np.float32)
+        for at in range(0, len(halves) - 1, BLOCK):
+            some = np.ascontiguousarray(halves[at : at + BLOCK + 1].T)
+            summed = self.directions[some[0]]
+            for column in some[1:]:
+                summed += np.take(self.directions, column, axis=0, out=one[: len(column)], mode="clip")
+            latent = summed[:-1] + summed[1:]
+            length = np.sqrt(np.einsum("ij,ij->i", latent, latent))
+            least = np.where(length >= self.shortest, cosine * length, np.inf).astype(np.float32)
+            near, piece = np.divmod(np.flatnonzero(latent @ self.targets.T >= least[:, None]), len(self.targets))
+            found.append((near + at) * len(self.known.items) + self.owners[piece])
+        half, item = np.divmod(np.unique(np.concatenate(found)), len(self.known.items))
+        doc = np.searchsorted(first - 1, half, side="right") - 1
+        return np.stack([doc, (half - first[doc]) * STEP, item], axis=1)
+
+    def search(self, words: np.ndarray, candidates: list[list[int]], overlap: float, overlap_with_answer: float) -> tuple[list[int], float]:
+        """Which of the candidates (start and item) a document contains, and the largest overlap with any."""
+        present = np.zeros(len(self.directions), bool)
+        hopes = []
+        for start, item in candidates:
+            own = self.known.items[item]
+            around = words[max(0, start - len(own)) : start + PASSAGE + len(own)]
+            # No more words can be in order than are there at all.
+            present[around] = True
+            hopes.append((np.count_nonzero(present[own]) / len(own), item, around))
+            present[around] = False
         ids: set[int] = set()
         most = 0.0
-        for start, item in self.candidates(words, cosine):
-            own = self.known.items[item]
+        for hope, item, around in sorted(hopes, key=lambda x: -x[0]):
+            if hope < min(overlap, overlap_with_answer) and hope <= most:
+                break
             if self.known.ids[item] in ids:
                 continue
-            around = words[max(0, start - len(own)) : start + PASSAGE + len(own)]
-            share = common_words(own, around) / len(own)
+            size = len(self.known.items[item])
+            share = common_words(self.places[item], size, around) / size
             most = max(most, share)
             if share >= overlap or share >= overlap_with_answer and _stands_in(self.known.answers[item], around):
                 ids.add(self.known.ids[item])
         return sorted(ids), most
 
 
+def _fit(coded: DataFrame, known: Benchmark, rank: int) -> Retrieval:
+    """Learn the latent directions of all documents' passages and place the benchmark's pieces among them."""
+    size = len(known.vocabulary)
+
+    def passages_with(total: np.ndarray, numbers: np.ndarray, borders: np.ndarray) -> None:
+        for words, passages in _known_words(numbers, borders):
+            pairs = np.unique(passages.astype(np.int64) * (size + 1) + words)
+            total[:, 0] += np.bincount(pairs % (size + 1), minlength=size + 1)
+
+    having = _sum_by_word(coded, size, 1, passages_with)[:, 0]
+    passages = coded.agg(F.sum(F.ceil(F.octet_length("words") / (4 * PASSAGE)))).first()[0] or 0
+    weights = word_weights(having, passages)
+    owners, pieces = known.pieces()
+    directions = (latent_directions(coded, weights, pieces, rank) * weights[:, None]).astype(np.float32)
+    targets = np.stack([directions[piece].sum(axis=0) for piece in pieces])
+    lengths = np.linalg.norm(targets, axis=1)
+    targets /= np.maximum(lengths, 1e-9)[:, None]
+    return Retrieval(known, directions, targets, owners, float(lengths.min()) / 4, [word_places(item) for item in known.items])
+
+
 def find_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -246,8 +334,8 @@ def find_contaminated(
 
     Returns one row per document: ``contaminated``, the ``item_ids`` found, and the largest
     ``overlap`` (share of an item's words found in order; 0 without a candidate). Null and
-    empty texts contain nothing. Items of fewer than ``least_words`` words are too short to
-    tell from chance and are left out. Case, punctuation and spacing don't matter. Repeated
+    empty texts contain nothing. Items of fewer than ``least_words`` words have too little to
+    compare: they are found where their words stand one after the other. Case, punctuation and spacing don't matter. Repeated
     rows give repeated results; other columns are ignored.
     """
     steps = Steps(docs.sparkSession, "decontamination")
@@ -255,34 +343,31 @@ def find_contaminated(
     known = Benchmark.of(sorted(map(tuple, rows)), least_words)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            coded = [known.numbers(_words(text.as_py())).astype("<i4").tobytes() for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(coded, pa.binary())], ["doc_id", "words"])
+        for batch in small_batches(batches, "text", TEXT_BYTES):
+            # White space between the texts keeps their words apart.
+            data = np.frombuffer(b"\n".join([*batch.column(1).to_pylist(), b""]), np.uint8)
+            ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64) + 1)
+            starts, names = word_names(LOWER_BYTES[data], SEPARATOR)
+            borders = np.concatenate(([0], np.searchsorted(starts, ends))) * 4
+            yield pa.record_batch([batch.column(0), pieces_of(known.numbers(names).view(np.uint8), borders)], ["doc_id", "words"])
 
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     coded = steps.save(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).mapInArrow(code, "doc_id long, words binary"), "coded")
-    if not known.items:
+    if not known.items and not known.short:
         return coded.select("doc_id", F.lit(False).alias("contaminated"), F.array().cast("array<long>").alias("item_ids"), F.lit(0.0).alias("overlap"))
 
-    size = len(known.vocabulary)
-
-    def passages_with(total: np.ndarray, words: np.ndarray, passages: np.ndarray) -> None:
-        pairs = np.unique(passages.astype(np.int64) * (size + 1) + words)
-        total[:, 0] += np.bincount(pairs % (size + 1), minlength=size + 1)
-
-    having = _sum_by_word(coded, size, 1, passages_with)[:, 0]
-    passages = coded.agg(F.sum(F.ceil(F.octet_length("words") / (4 * PASSAGE)))).first()[0] or 0
-    weights = word_weights(having, passages)
-    owners, pieces = known.pieces()
-    directions = (latent_directions(coded, weights, pieces, rank) * weights[:, None]).astype(np.float32)
-    targets = np.stack([directions[piece].sum(axis=0) for piece in pieces])
-    lengths = np.linalg.norm(targets, axis=1)
-    targets /= np.maximum(lengths, 1e-9)[:, None]
-    retrieval = Retrieval(known, directions, weights > 0, targets, owners, float(lengths.min()) / 4)
+    retrieval = _fit(coded, known, rank) if known.items else None
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, numbers, borders in _coded(batches):
-            found = [retrieval.search(numbers[a:b], *limits) for a, b in zip(borders[:-1], borders[1:])]
+            near = retrieval.candidates(numbers, borders, cosine) if retrieval else np.zeros((0, 3), np.int64)
+            cuts = np.searchsorted(near[:, 0], np.arange(batch.num_rows + 1))
+            found = [
+                retrieval.search(numbers[a:b], near[c:d, 1:].tolist(), overlap, overlap_with_answer) if c < d else ([], 0.0)
+                for a, b, c, d in zip(borders[:-1], borders[1:], cuts[:-1], cuts[1:])
+            ]
+            for place, ids in known.short_items(numbers, borders).items():
+                found[place] = sorted(ids.union(found[place][0])), 1.0
             yield pa.record_batch(
                 [
                     batch.column(0), pa.array([bool(ids) for ids, _ in found], pa.bool_()),
@@ -291,5 +376,4 @@ def find_contaminated(
                 ["doc_id", "contaminated", "item_ids", "overlap"],
             )
 
-    limits = (overlap, overlap_with_answer, cosine)
     return coded.mapInArrow(search, FOUND)
