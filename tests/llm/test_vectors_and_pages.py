@@ -30,6 +30,24 @@ def test_recall_against_brute_force(spark):
     assert hits / (150 * 20) >= 0.9
 
 
+def test_recall_with_very_uneven_lengths(spark):
+    rows = np.random.default_rng(2).standard_t(2, size=(4000, 16)).astype(np.float32)
+    table = spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = nearest_vectors(table).toPandas()
+    scores = rows[::20].astype(np.float64) @ rows.T.astype(np.float64)
+    scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    hits = sum(len(set(best[query // 20]) & set(near["vec_id"])) for query, near in found.groupby("query_id"))
+    assert hits / (200 * 20) >= 0.9
+
+
+def test_equal_scores_go_by_the_smaller_id(spark):
+    # A hundred different vectors that are all equally near to the first one.
+    rows = [(0, [1.0, 0.0, 0.0])] + [(n, [0.5, float(n % 10), float(n // 10)]) for n in range(100, 0, -1)]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id = 0").orderBy("rank").collect()
+    assert [row.vec_id for row in found] == list(range(1, 21))
+
+
 def test_few_vectors_return_all_candidates(spark):
     schema = "vec_id long, embedding array<float>"
     found = nearest_vectors(spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 1.0]), (2, [2.0, 1.0])], schema)).collect()

@@ -12,8 +12,9 @@
   exact.
 
 The largest inner product becomes the smallest distance when every vector gets one more
-component that gives all of them the same length. Equal vectors are searched as one, so
-copies never crowd a list.
+component that gives all of them the same length. Among much longer vectors that component
+would make short ones look alike, so each band of similar lengths has lists of its own, and
+queries search all bands. Equal vectors are searched as one, so copies never crowd a list.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from pyspark.sql import functions as F
 from tidyorders.llm.store import Steps
 
 
+BANDS = 40
+
+
 def distances(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Squared distances of each row to each centroid."""
     found = (rows**2).sum(axis=1)[:, None] + (centroids**2).sum(axis=1) - 2 * rows @ centroids.T
@@ -155,30 +159,47 @@ def nearest_vectors(
     targets = steps.save(
         asked.groupBy("vector").agg(F.min("vec_id").alias("target")), "targets"
     )
-    longest = points.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") ** 2)))).first()[0]
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") ** 2))
+    longest = points.agg(F.max(length)).first()[0]
     if longest is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = points.select("vector", F.xxhash64("point").alias("pick")).orderBy("pick").limit(sample_rows).select("vector").toArrow()
-    index = ListIndex.fit(_matrix(sample["vector"]), longest, list_sample)
+    # Lengths in a band differ by the square root of 2 at most; the last one has all that are shorter still.
+    points = points.withColumn("band", F.least(F.floor(-2 * F.log2(length / longest)), F.lit(BANDS - 1)).cast("int"))
+    sample = points.select("vector", "band", F.xxhash64("point").alias("pick")).orderBy("pick").limit(sample_rows).toArrow()
+    sampled, band_of = _matrix(sample["vector"]), sample["band"].to_numpy()
+    indexes, first_list = {}, {}
+    for band in sorted(row.band for row in points.select("band").distinct().collect()):
+        first_list[band] = sum(len(index.centroids) for index in indexes.values())
+        some = sampled[band_of == band]
+        # A band too rare for the sample is one list.
+        indexes[band] = ListIndex.fit(some if len(some) else np.zeros((1, sampled.shape[1])), longest * 2 ** (-band / 2), list_sample)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
-                lists = index.lists(lengthened(_matrix(part.column(0)), longest), border_ratio, 8)
-                yield pa.record_batch([*part.columns, pa.array(lists, pa.list_(pa.int32()))], ["vector", "ids", "lists"])
+                rows, band_of = _matrix(part.column(0)), part.column(2).to_numpy()
+                lists = [np.zeros(0, np.int64)] * len(rows)
+                for band in np.unique(band_of).tolist():
+                    own = np.nonzero(band_of == band)[0]
+                    for row, found in zip(own, indexes[band].lists(lengthened(rows[own], indexes[band].longest), border_ratio, 8)):
+                        lists[row] = found + first_list[band]
+                yield pa.record_batch([part.column(0), part.column(1), pa.array(lists, pa.list_(pa.int32()))], ["vector", "ids", "lists"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.column_stack([_matrix(batch.column(0)), np.zeros(batch.num_rows)]) if batch.num_rows else np.zeros((0, 1))
-            # A longer query has the same neighbours; at this length it is comparable with the centroids.
-            rows *= longest / np.maximum(np.sqrt((rows**2).sum(axis=1)), 1e-300)[:, None]
-            lists = [index.walk(row, search_ratio, 8, width) for row in rows]
+            rows /= np.maximum(np.sqrt((rows**2).sum(axis=1)), 1e-300)[:, None]
+            # A longer query has the same neighbours; at a band's length it is comparable with the centroids.
+            lists = [
+                np.concatenate([index.walk(row * index.longest, search_ratio, 8, width) + first_list[band] for band, index in indexes.items()])
+                for row in rows
+            ]
             yield pa.record_batch([*batch.columns, pa.array(lists, pa.list_(pa.int32()))], ["vector", "target", "lists"])
 
     kind = f"array<{usable.schema['vector'].dataType.elementType.simpleString()}>"
     posted = steps.save(
-        points.select("vector", "ids").mapInArrow(assign, f"vector {kind}, ids array<long>, lists array<int>")
+        points.select("vector", "ids", "band").mapInArrow(assign, f"vector {kind}, ids array<long>, lists array<int>")
         .select("vector", "ids", F.explode("lists").alias("list")), "postings",
     )
     wanted = steps.save(
@@ -204,11 +225,14 @@ def nearest_vectors(
             posts = posts.take(pa.array(np.argsort([ids[0].as_py() for ids in posts["ids"]], kind="stable")))
             rows, ids = _matrix(posts["vector"]), posts["ids"].to_pylist()
             targets, queries = asks["target"].to_numpy(), _matrix(asks["vector"])
+            # The product's last bits depend on how it is summed.
+            unsure = 1e-12 * np.sqrt((rows**2).sum(axis=1).max() * (queries**2).sum(axis=1))
             for at in range(0, len(queries), 256):
                 near = queries[at : at + 256] @ rows.T
-                for target, query, score in zip(targets[at:], queries[at:], near):
-                    # A little more than k + 1, since the product's last bits depend on how it is summed.
-                    best = np.argpartition(-score, min(2 * k, len(score) - 1))[: 2 * k + 1]
+                place = max(len(rows) - k - 1, 0)
+                least = np.partition(near, place, axis=1)[:, place] - unsure[at : at + 256]
+                for target, query, score, enough in zip(targets[at:], queries[at:], near, least):
+                    best = np.nonzero(score >= enough)[0]
                     exact = (rows[best] * query).sum(axis=1)
                     pairs = sorted((-x, vec_id) for x, row in zip(exact, best) for vec_id in ids[row])[: k + 1]
                     found.append((np.full(len(pairs), target), np.array([x[1] for x in pairs]), -np.array([x[0] for x in pairs])))
