@@ -48,9 +48,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents of the weighted mix, with the words (``taken``) that it takes from each."""
+    """The documents of the weighted mix, with the words (``taken``) that it takes from each.
+
+    The mix's columns take the place of those with the same names. Documents without an id are in no mix.
+    """
     mix = mix_sources(docs).where("taken > 0").dropDuplicates(["doc_id"])
-    return docs.join(mix, "doc_id")
+    return docs.drop(*(name for name in mix.columns if name != "doc_id")).join(mix, "doc_id")
 
 
 STAGES = [
