@@ -67,6 +67,20 @@ def test_repeated_text_equals_brute_force(docs):
     assert sorted(map(tuple, rows)) == brute_repeats(texts, 200)
 
 
+def test_repeated_text_is_the_same_with_many_parts_and_buckets(docs):
+    few = repeated_text.digest_without_repeats(docs).collect()
+    many = repeated_text.remove_repeated_text(docs, part_names=100, bucket_bytes=4_000).collect()
+    assert sorted((row.n_bytes, hashlib.sha256(row.kept).hexdigest()) for row in many) == sorted((row.n_bytes, row.kept_sha256) for row in few)
+
+
+def test_answers_on_repeated_text_travel_by_bucket_not_by_document(spark):
+    docs = np.arange(5_000)
+    asked = repeated_text.questions([(int(doc), np.arange(8, dtype=np.uint64) << np.uint64(40), np.ones(8, np.uint64)) for doc in docs], 4)
+    found = repeated_text.answered(spark.createDataFrame(asked.to_pandas(), repeated_text.NAMES), 3).toArrow()
+    assert found.num_rows <= 4 * 3 * 2
+    assert sum(len(told) for told, _ in repeated_text.told_by_document(found).values()) >= 8 * len(docs)
+
+
 def test_repeated_text_keeps_columns_and_bytes(docs):
     kept = repeated_text.remove_repeated_text(docs, keep=("source", "row")).collect()
     assert {row.others.row for row in kept} == {1}
