@@ -41,6 +41,18 @@ def test_recall_with_very_uneven_lengths(spark):
     assert hits / (200 * 20) >= 0.9
 
 
+def test_recall_without_clusters(spark):
+    rows = np.random.default_rng(3).normal(size=(6000, 64)).astype(np.float32)
+    table = spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(rows)], "vec_id long, embedding array<float>")
+    # Many short lists, as a large table has; no few of them hold most neighbours.
+    found = nearest_vectors(table, list_sample=4).toPandas()
+    scores = rows[::20].astype(np.float64) @ rows.T.astype(np.float64)
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    hits = sum(len(set(best[query // 20]) & set(near["vec_id"])) for query, near in found.groupby("query_id"))
+    assert hits / (300 * 20) >= 0.9
+
+
 def test_equal_scores_go_by_the_smaller_id(spark):
     # A hundred different vectors that are all equally near to the first one.
     rows = [(0, [1.0, 0.0, 0.0])] + [(n, [0.5, float(n % 10), float(n // 10)]) for n in range(100, 0, -1)]

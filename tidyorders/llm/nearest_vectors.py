@@ -6,8 +6,10 @@
   vectors near a border also join the lists next to it.
 * **Choice of lists.** The centroids form a neighbourhood graph in memory. A query walks
   it greedily and keeps the lists whose centroids are not much farther than the
-  nearest one.
-* **Search.** Queries meet the vectors of their lists in tasks of bounded size; a list or
+  nearest one. How many lists are enough depends on the vectors: some queries are first
+  compared with all vectors, and the search is widened until it finds what they found.
+* **Search.** Short neighbouring lists stand on one shelf and are searched together.
+  Queries meet the vectors of their shelves in tasks of bounded size; a shelf or
   a set of queries that is too long is cut and every piece meets every piece. Scores are
   exact.
 
@@ -85,6 +87,8 @@ class ListIndex:
     def walk(self, query: np.ndarray, ratio: float, least: int, width: int) -> np.ndarray:
         """Lists for a query: walk the graph towards it, then drop those beyond the distance ratio."""
         count = len(self.centroids)
+        if least >= count:
+            return np.arange(count)
         seen = np.zeros(count, bool)
         front = np.unique(np.linspace(0, count - 1, min(count, 32)).astype(np.int64))
         seen[front] = True
@@ -124,6 +128,31 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def _directions(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.sqrt((rows**2).sum(axis=1)), 1e-300)[:, None]
+
+
+def _true_neighbours(assigned: DataFrame, queries: np.ndarray, k: int) -> DataFrame:
+    """The lists of the ``k`` vectors nearest to each of a few queries (``query``, its number), found by comparing all."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = _matrix(batch.column(0))
+            scores = queries @ rows.T
+            # Its own vector is no find.
+            scores[(scores >= np.sqrt((rows**2).sum(axis=1)) * (1 - 1e-12))] = -np.inf
+            best = np.argpartition(-scores, min(k, len(rows)) - 1, axis=1)[:, :k]
+            query = np.repeat(np.arange(len(queries)), best.shape[1])
+            score = np.take_along_axis(scores, best, axis=1).ravel()
+            yield pa.record_batch([pa.array(query, pa.int32()), pa.array(score), batch.column(2).take(pa.array(best.ravel()))], ["query", "score", "lists"])
+
+    found = assigned.mapInArrow(compare, "query int, score double, lists array<int>").where(F.col("score") > float("-inf"))
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
+    return found.withColumn("place", place).where(F.col("place") <= k).select("query", "lists")
+
+
 def nearest_vectors(
     vectors: DataFrame,
     is_query: str = "vec_id % 20 = 0",
@@ -134,12 +163,16 @@ def nearest_vectors(
     search_ratio: float = 1.25,
     width: int = 128,
     piece_rows: int = 8192,
+    shelf_rows: int = 2048,
+    least_recall: float = 0.95,
+    measured: int = 64,
 ) -> DataFrame:
     """The ``k`` nearest vectors of every query (``vec_id``, ``embedding``, all equally long).
 
     Queries are the rows for which ``is_query`` holds; all other rows are their candidates,
     and so are other queries. At most ``sample_rows`` vectors shape the lists, with
-    ``list_sample`` of them each at most; all vectors are searched. Returns ``query_id``,
+    ``list_sample`` of them each at most; all vectors are searched. Of ``measured`` queries'
+    true neighbours the search finds ``least_recall`` at least. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision. Equal
     scores go by the smaller id. Vectors that are null, empty, zero, or hold nulls or
     values that aren't finite take no part. An empty input gives an empty result.
@@ -186,21 +219,47 @@ def nearest_vectors(
                         lists[row] = found + first_list[band]
                 yield pa.record_batch([part.column(0), part.column(1), pa.array(lists, pa.list_(pa.int32()))], ["vector", "ids", "lists"])
 
+    kind = f"array<{usable.schema['vector'].dataType.elementType.simpleString()}>"
+    assigned = steps.save(
+        points.select("vector", "ids", "band").mapInArrow(assign, f"vector {kind}, ids array<long>, lists array<int>"), "lists"
+    )
+    # There are no more lists than sampled vectors.
+    rows_of = np.zeros(sum(len(index.centroids) for index in indexes.values()), np.int64)
+    for row in assigned.select(F.explode("lists").alias("list")).groupBy("list").count().collect():
+        rows_of[row["list"]] = row["count"]
+    shelf_of = (np.cumsum(rows_of) - rows_of) // shelf_rows
+
+    def searched(row: np.ndarray, wider: int) -> np.ndarray:
+        """The shelves for a query of length 1; at a band's length it is comparable with the centroids."""
+        found = [
+            index.walk(np.append(row, 0) * index.longest, search_ratio, 8 * wider, width * wider) + first_list[band]
+            for band, index in indexes.items()
+        ]
+        return np.unique(shelf_of[np.concatenate(found)])
+
+    some = _directions(_matrix(targets.orderBy(F.xxhash64("target")).limit(measured).select("vector").toArrow()["vector"]))
+    wider = 1
+    if len(some):
+        true = [(row["query"], np.unique(shelf_of[row["lists"]])) for row in _true_neighbours(assigned, some, k).collect()]
+        while wider * 8 < len(rows_of):
+            shelves = [searched(row, wider) for row in some]
+            if sum(np.isin(own, shelves[query]).any() for query, own in true) >= least_recall * len(true):
+                break
+            wider *= 2
+
+    def shelve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shelves = [np.unique(shelf_of[lists]) for lists in batch.column(2).to_pylist()]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(shelves, pa.list_(pa.int32()))], ["vector", "ids", "lists"])
+
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.column_stack([_matrix(batch.column(0)), np.zeros(batch.num_rows)]) if batch.num_rows else np.zeros((0, 1))
-            rows /= np.maximum(np.sqrt((rows**2).sum(axis=1)), 1e-300)[:, None]
-            # A longer query has the same neighbours; at a band's length it is comparable with the centroids.
-            lists = [
-                np.concatenate([index.walk(row * index.longest, search_ratio, 8, width) + first_list[band] for band, index in indexes.items()])
-                for row in rows
-            ]
-            yield pa.record_batch([*batch.columns, pa.array(lists, pa.list_(pa.int32()))], ["vector", "target", "lists"])
+            # A longer query has the same neighbours.
+            shelves = [searched(row, wider) for row in _directions(_matrix(batch.column(0)))] if batch.num_rows else []
+            yield pa.record_batch([*batch.columns, pa.array(shelves, pa.list_(pa.int32()))], ["vector", "target", "lists"])
 
-    kind = f"array<{usable.schema['vector'].dataType.elementType.simpleString()}>"
     posted = steps.save(
-        points.select("vector", "ids", "band").mapInArrow(assign, f"vector {kind}, ids array<long>, lists array<int>")
-        .select("vector", "ids", F.explode("lists").alias("list")), "postings",
+        assigned.mapInArrow(shelve, assigned.schema).select("vector", "ids", F.explode("lists").alias("list")), "postings"
     )
     wanted = steps.save(
         targets.select("vector", "target").mapInArrow(choose, f"vector {kind}, target long, lists array<int>")
@@ -210,7 +269,7 @@ def nearest_vectors(
     def pieces(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("list").agg(F.ceil(F.count("*") / piece_rows).cast("int").alias(name))
 
-    # One row per list, and there are no more lists than sampled vectors.
+    # One row per shelf.
     cuts = F.broadcast(pieces(posted, "post_pieces").join(pieces(wanted, "ask_pieces"), "list"))
 
     def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
