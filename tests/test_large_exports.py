@@ -31,3 +31,18 @@ def test_a_long_backlog_is_loaded_in_few_batches(spark):
     batches = ws.load("ledger").groupBy("batch").agg(F.min("file_id").alias("a"), F.max("file_id").alias("b")).orderBy("batch").collect()
     assert len(batches) <= MOST_BATCHES
     assert all(earlier.a > later.b for earlier, later in zip(batches, batches[1:]))
+
+
+def test_only_lines_that_agree_with_another_are_looked_up(spark):
+    # Invented order lines: 2 lost the email of 1, 3 has another email, 4 is alone.
+    day = datetime.date(2023, 1, 2)
+    lines = [(1, "Ann", "a@shop.test", "lamp"), (2, "ANN", None, "lamp"), (3, "ann", "b@shop.test", "lamp"), (4, "Ann", None, "desk")]
+    final = spark.createDataFrame(
+        [(n, 100 + n, name, email, None, product, 5, 2, 2, day) for n, name, email, product in lines],
+        "row_seq long, order_id long, raw_name string, clean_email string, clean_phone string, product_key string, "
+        "clean_unit_price int, clean_quantity long, quantity_given long, clean_order_date date",
+    ).withColumn("clean_unit_price", F.col("clean_unit_price").cast("decimal(18,2)"))
+    found = purchases.missed_copies(final)
+    assert sorted((r.row_seq, r.original_row_seq, int(r.surplus_value)) for r in found.collect()) == [(2, 1, 10), (3, 2, 10)]
+    plan = plan_of(found)
+    assert "Window" in plan and plan.index("Generate") < plan.index("Window")

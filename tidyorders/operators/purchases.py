@@ -49,11 +49,18 @@ def missed_copies(final: DataFrame) -> DataFrame:
     Two lines match if product, date, price and name agree, and email, phone and quantity are equal
     or missing in one of them. Lines aren't compared in pairs: each files itself under its values
     with any of the three left open, and looks up what could match it. That is eight entries a
-    line, however many lines a customer has.
+    line, however many lines a customer has. Most lines agree with no other one even in the four
+    fields that must be equal; they leave before any entry is made.
     """
     same = ["product_key", "clean_order_date", "clean_unit_price", "name"]
     open_ended = ["clean_email", "clean_phone", "quantity_given"]
     lines = final.withColumn("name", F.lower("raw_name")).where("name <> '' AND product_key <> ''").dropna(subset=same)
+    alike = Window.partitionBy(*same)
+    lines = (
+        lines.select("row_seq", *same, *open_ended)
+        .withColumn("_others", F.min("row_seq").over(alike) < F.max("row_seq").over(alike))
+        .where("_others")
+    )
 
     def spread(choices: list) -> DataFrame:
         """One row per combination of a choice for each open field."""
