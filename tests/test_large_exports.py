@@ -33,6 +33,15 @@ def test_a_long_backlog_is_loaded_in_few_batches(spark):
     assert all(earlier.a > later.b for earlier, later in zip(batches, batches[1:]))
 
 
+def test_column_profile_takes_one_column_at_a_time(spark):
+    raw = spark.createDataFrame([("a", None), ("a", " "), ("bcd", None), (None, "")], "x string, y string")
+    found = profile.column_profile(raw, ("x", "y"))
+    assert sorted(map(tuple, found.collect())) == [("x", 1, 0, 2, 1, 3), ("y", 2, 2, 2, 0, 1)]
+    assert "Expand" not in plan_of(found)
+    none = profile.column_profile(raw.limit(0), ("x",)).first()
+    assert tuple(none) == ("x", 0, 0, 0, None, None)
+
+
 def test_only_lines_that_agree_with_another_are_looked_up(spark):
     # Invented order lines: 2 lost the email of 1, 3 has another email, 4 is alone.
     day = datetime.date(2023, 1, 2)

@@ -1,8 +1,8 @@
 """Data-quality profiles of the raw export and the cleaned tables.
 
-Per-column profiles compute every column's figures in one aggregate pass and
-then unpivot the single result row, so the export is scanned once however many
-columns are profiled.
+Most per-column figures are computed in one aggregate pass whose single result row
+is then unpivoted, so the export is scanned once however many columns are profiled.
+Exact distinct counts take each column on its own.
 """
 
 from __future__ import annotations
@@ -100,18 +100,27 @@ def count_missing_values(raw: DataFrame, columns: tuple[str, ...] = EXPORT_TEXT_
 
 
 def column_profile(raw: DataFrame, columns: tuple[str, ...] = EXPORT_TEXT_COLUMNS) -> DataFrame:
-    """Nulls, blanks, distinct values and character lengths per text column."""
-    aggs = []
-    for c in columns:
-        aggs += [
-            F.count_if(F.col(c).isNull()).cast("bigint").alias(f"{c}__nulls"),
-            F.count_if(F.col(c).isNotNull() & (S.trim_spaces(c) == "")).cast("bigint").alias(f"{c}__blanks"),
-            F.count_distinct(c).cast("bigint").alias(f"{c}__distinct_values"),
-            F.min(F.char_length(c)).cast("bigint").alias(f"{c}__min_length"),
-            F.max(F.char_length(c)).cast("bigint").alias(f"{c}__max_length"),
-        ]
-    metrics = ["nulls", "blanks", "distinct_values", "min_length", "max_length"]
-    return unpivot_metrics(raw.agg(*aggs), "column_name", list(columns), metrics)
+    """Nulls, blanks, distinct values and character lengths per text column.
+
+    Each column is first reduced to its different values on its own. So a task holds the values of
+    one column at a time, and reads only that column.
+    """
+
+    def profile(c: str) -> DataFrame:
+        values = raw.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+
+        def rows(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+
+        return values.agg(
+            rows(F.col("value").isNull()).alias("nulls"),
+            rows(S.trim_spaces("value") == "").alias("blanks"),
+            F.count("value").cast("bigint").alias("distinct_values"),
+            F.min(F.char_length("value")).cast("bigint").alias("min_length"),
+            F.max(F.char_length("value")).cast("bigint").alias("max_length"),
+        ).select(F.lit(c).alias("column_name"), "*")
+
+    return _union([profile(c) for c in columns])
 
 
 def approx_spelling_counts(raw: DataFrame, columns: tuple[str, ...] = EXPORT_TEXT_COLUMNS,
