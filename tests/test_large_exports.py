@@ -33,6 +33,29 @@ def test_a_long_backlog_is_loaded_in_few_batches(spark):
     assert all(earlier.a > later.b for earlier, later in zip(batches, batches[1:]))
 
 
+def test_cube_counts_customers_without_grouping_by_them_at_each_level(spark):
+    # Invented sales: (customer, product, month, price).
+    sales = [(1, 1, 1, 5), (1, 1, 2, 7), (1, 2, 2, 1), (2, 1, 1, 2), (2, 3, 1, 3), (3, 3, 2, 4), (3, 3, 2, 4)]
+    category, state = {1: "Home", 2: "Bath", 3: None}, {1: "NV", 2: "NV", 3: None}
+    customers = spark.createDataFrame(list(state.items()), "customer_id long, state string")
+    products = spark.createDataFrame(list(category.items()), "product_id long, category string")
+    orders = spark.createDataFrame([(n, c, datetime.date(2023, m, 9)) for n, (c, _, m, _) in enumerate(sales)], "order_id long, customer_id long, order_date date")
+    items = spark.createDataFrame([(n, p, 1, v) for n, (_, p, _, v) in enumerate(sales)], "order_id long, product_id long, quantity long, unit_price int")
+    cube = levels.revenue_cube(customers, products, orders, items.withColumn("unit_price", F.col("unit_price").cast("decimal(18,2)")))
+    expected: dict[tuple, list] = {}
+    for c, p, m, value in sales:
+        cell = {"category": category[p], "state": state[c], "month": datetime.date(2023, m, 1)}
+        for kept in range(8):
+            level = [d for n, d in enumerate(cell) if kept >> n & 1]
+            row = expected.setdefault((",".join(level) or "total", *(cell[d] if d in level else None for d in cell)), [0, 0, set()])
+            row[0], row[1] = row[0] + value, row[1] + 1
+            row[2].add(c)
+    found = {(r.level, r.category, r.state, r.month): (int(r.revenue), r.lines, r.customers) for r in cube.collect()}
+    assert found == {at: (value, lines, len(who)) for at, (value, lines, who) in expected.items()}
+    above = plan_of(cube).split("Generate")[0]
+    assert "customer_id" not in above
+
+
 def test_column_profile_takes_one_column_at_a_time(spark):
     raw = spark.createDataFrame([("a", None), ("a", " "), ("bcd", None), (None, "")], "x string, y string")
     found = profile.column_profile(raw, ("x", "y"))

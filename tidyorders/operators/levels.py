@@ -15,8 +15,9 @@ ACTIVE_DAYS = 28
 def revenue_cube(customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Revenue, lines and exact distinct customers at each of the eight levels of category, state and month.
 
-    Lines are first added up per customer and cell. The levels are then built from these sums, and a
-    customer counts once per row of a level because it is part of the grouping until the last step.
+    Lines are first added up per customer and cell. A customer has several cells in most rows of a
+    level and counts in the first of them only. Sorting a customer's cells in three ways finds these
+    for all levels, so no task has to remember every customer at every level.
     """
     dims = ["category", "state", "month"]
     lines = (
@@ -25,16 +26,28 @@ def revenue_cube(customers: DataFrame, products: DataFrame, orders: DataFrame, i
         .join(customers.select("customer_id", "state"), "customer_id")
     )
     cells = lines.groupBy("customer_id", *dims).agg(F.sum(line_value()).alias("revenue"), F.count("*").alias("lines"))
+    # Each order of the dimensions serves the levels that it begins with.
+    for order in (["category", "state", "month"], ["state", "month", "category"], ["month", "category", "state"]):
+        for kept in range(len(dims)):
+            first = _first([d for d in dims if d in order[:kept]])
+            if first not in cells.columns:
+                place = F.row_number().over(Window.partitionBy("customer_id", *order[:kept]).orderBy(*order[kept:]))
+                cells = cells.withColumn(first, (place == 1).cast("long"))
+    cells = cells.withColumn(_first(dims), F.lit(1).cast("long"))
     levels = [[d for n, d in enumerate(dims) if kept >> n & 1] for kept in range(8)]
-    chosen = [F.struct(F.lit(",".join(level) or "total").alias("level"), *(F.col(d) if d in level else F.lit(None).cast(cells.schema[d].dataType).alias(d) for d in dims)) for level in levels]
-    placed = cells.select("customer_id", "revenue", "lines", F.explode(F.array(*chosen)).alias("at"))
-    per_customer = placed.groupBy("at", "customer_id").agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
-    totals = per_customer.groupBy("at").agg(
-        revenue_sum(F.col("revenue")).alias("revenue"), F.sum("lines").alias("lines"), F.count("*").alias("customers")
+    chosen = [F.struct(F.struct(F.lit(",".join(level) or "total").alias("level"), *(F.col(d) if d in level else F.lit(None).cast(cells.schema[d].dataType).alias(d) for d in dims)).alias("at"), F.col(_first(level)).alias("first")) for level in levels]
+    placed = cells.select("revenue", "lines", F.inline(F.array(*chosen)))
+    totals = placed.groupBy("at").agg(
+        revenue_sum(F.col("revenue")).alias("revenue"), F.sum("lines").alias("lines"), F.sum("first").alias("customers")
     )
     return totals.select("at.*", "revenue", "lines", "customers")
 
 
+def _first(level: list[str]) -> str:
+    """The column that marks a customer's first cell in each row of a level."""
+    return "_".join(["first", *level])
+
+
 def _calendar(days: DataFrame, day: str) -> DataFrame:
     """Every day from the first to the last."""
     ends = days.agg(F.min(day).alias("a"), F.max(day).alias("b")).where("a IS NOT NULL")
