@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tidyorders.operators import levels, profile, purchases
+from tidyorders.plans import pipeline
 from tidyorders.plans.incremental import MOST_BATCHES, incremental_file_load
 from tidyorders.sources.tables import EXPORT_ROWS_SCHEMA
 from tidyorders.sources.workspace import Workspace
@@ -78,3 +79,13 @@ def test_only_lines_that_agree_with_another_are_looked_up(spark):
     assert sorted((r.row_seq, r.original_row_seq, int(r.surplus_value)) for r in found.collect()) == [(2, 1, 10), (3, 2, 10)]
     plan = plan_of(found)
     assert "Window" in plan and plan.index("Generate") < plan.index("Window")
+
+
+def test_first_pass_finds_copies_without_moving_lines(spark):
+    # Invented order lines: two copies of one purchase and another purchase.
+    line = ("1001", "Ann Example", "ann@shop.test", "2025550101", "Reno", "NV", "Desk Lamp", "Home", "5.00", "1", "2023-01-02", "Shipped")
+    rows = spark.createDataFrame([(1, 1, *line), (2, 1, "1002", *line[1:]), (3, 1, "1003", "Bo Example", None, *line[3:])], EXPORT_ROWS_SCHEMA)
+    stages = pipeline.run_stages(rows, Workspace(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")), write_all=False)
+    assert "Exchange" not in stages.after_pass_1._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.row_seq for r in stages.after_pass_1.collect()) == [1, 3]
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("tidyorders_")]
