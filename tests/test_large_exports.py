@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tidyorders.operators import levels, profile, purchases
+from tidyorders.operators import dedup, levels, profile, purchases
 from tidyorders.plans import pipeline
 from tidyorders.plans.incremental import MOST_BATCHES, incremental_file_load
 from tidyorders.sources.tables import EXPORT_ROWS_SCHEMA
@@ -89,3 +89,14 @@ def test_first_pass_finds_copies_without_moving_lines(spark):
     assert "Exchange" not in stages.after_pass_1._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.row_seq for r in stages.after_pass_1.collect()) == [1, 3]
     assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("tidyorders_")]
+
+
+def test_lineage_of_the_first_pass_moves_no_lines(spark):
+    # Invented order lines: a purchase that came three times.
+    line = ("Ann Example", "ann@shop.test", "2025550101", "Reno", "NV", "Desk Lamp", "Home", "5.00", "1", "2023-01-02", "Shipped")
+    rows = spark.createDataFrame([(1, 1, "1001", *line), (2, 1, "1001", *line), (3, 2, "1002", *line)], EXPORT_ROWS_SCHEMA)
+    stages = pipeline.run_stages(rows, Workspace(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")))
+    moves = dedup.dedup_lineage(stages.staged, stages.after_pass_1, stages.after_pass_2)
+    assert sorted(map(tuple, moves.collect())) == [(2, 1, 1, True), (3, 1, 1, False)]
+    first = moves.where("pass = 1")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in first

@@ -63,27 +63,22 @@ def dedup_lineage(staged: DataFrame, after_pass_1: DataFrame | None = None,
                   after_pass_2: DataFrame | None = None) -> DataFrame:
     """Every line a pass removed, with the pass and the line it was folded into.
 
-    Survivors come from the group-limited passes; removed lines are an
-    anti-join on ``row_seq`` and then look up their group's survivor with an
-    equi-join on the group key. The survivor side holds one row per group, so
-    a hot group only skews the probe side, which adaptive execution splits.
+    In the first pass a line looks up the earliest line of its own group, which needs no
+    shuffle where ``staged`` is stored in buckets of that key. In the second pass removed
+    lines are an anti-join on ``row_seq`` and then look up their group's survivor with an
+    equi-join on the order id. The survivor side holds one row per group, so a hot group
+    only skews the probe side, which adaptive execution splits.
     """
     kept1 = after_pass_1 if after_pass_1 is not None else dedup_keep_first(staged)
     kept2 = after_pass_2 if after_pass_2 is not None else dedup_keep_most_complete(kept1)
 
-    def who(df: DataFrame) -> DataFrame:
-        return df.select("row_seq", "order_id", *business_key_columns())
-
-    gone1 = who(staged).join(kept1.select("row_seq"), "row_seq", "left_anti")
-    pass1 = gone1.alias("r").join(
-        who(kept1).alias("k"),
-        [F.col(f"r.{k}").eqNullSafe(F.col(f"k.{k}")) for k in BUSINESS_KEY],
-        "inner",
-    ).select(
-        F.col("r.row_seq").alias("removed_row_seq"),
+    lines = staged.select("row_seq", "order_id", *business_key_columns())
+    earliest = F.first(F.struct("row_seq", "order_id")).over(Window.partitionBy(*BUSINESS_KEY).orderBy("row_seq"))
+    pass1 = lines.withColumn("_kept", earliest).where("row_seq <> _kept.row_seq").select(
+        F.col("row_seq").alias("removed_row_seq"),
         F.lit(1).cast("bigint").alias("pass"),
-        F.col("k.row_seq").alias("kept_row_seq"),
-        F.coalesce(F.col("r.order_id") == F.col("k.order_id"), F.lit(False)).alias("same_order_id"),
+        F.col("_kept.row_seq").alias("kept_row_seq"),
+        F.coalesce(F.col("order_id") == F.col("_kept.order_id"), F.lit(False)).alias("same_order_id"),
     )
     gone2 = kept1.select("row_seq", "order_id").join(kept2.select("row_seq"), "row_seq", "left_anti")
     pass2 = gone2.alias("r").join(
