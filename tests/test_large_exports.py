@@ -100,3 +100,23 @@ def test_lineage_of_the_first_pass_moves_no_lines(spark):
     assert sorted(map(tuple, moves.collect())) == [(2, 1, 1, True), (3, 1, 1, False)]
     first = moves.where("pass = 1")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in first
+
+
+def test_second_pass_finds_final_lines_without_moving_whole_lines(spark):
+    # Invented order lines: order 1001 came again with another product, then without its email.
+    line = ("1001", "Ann Example", "ann@shop.test", "2025550101", "Reno", "NV", "Desk Lamp", "Home", "5.00", "1", "2023-01-02", "Shipped")
+    later, poorer = (*line[:6], "Floor Lamp", *line[7:]), (*line[:2], None, *line[3:])
+    other, unnumbered = ("1002", *line[1:6], "Shelf", *line[7:]), (None, *line[1:6], "Chair", *line[7:])
+    rows = [(n, 1, *text) for n, text in enumerate((line, later, poorer, line, other, unnumbered), start=1)]
+    raw = spark.createDataFrame(rows, EXPORT_ROWS_SCHEMA)
+    stages = pipeline.run_stages(raw, Workspace(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")))
+    assert sorted(r.row_seq for r in stages.after_pass_1.collect()) == [1, 2, 3, 5, 6]
+    assert sorted(r.row_seq for r in stages.after_pass_2.collect()) == [2, 5, 6]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = dedup.dedup_keep_most_complete(stages.after_pass_1)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    lines, moved = plan.split("Exchange", 1)
+    assert "clean_city" in lines and "clean_city" not in moved

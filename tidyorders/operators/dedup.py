@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 BUSINESS_KEY = ("_who", "product_key", "clean_order_date", "clean_quantity")
 
+#: A hash of the business key. Stages stored in buckets of this column bring copies together without a shuffle.
+PURCHASE = "purchase_hash"
+
 
 def business_key_columns() -> list[Column]:
     """(email, else case-sensitive name), product key, order date, quantity."""
@@ -25,6 +28,15 @@ def business_key_columns() -> list[Column]:
     ]
 
 
+def add_purchase_hash(df: DataFrame) -> DataFrame:
+    return df.withColumn(PURCHASE, F.hash(*business_key_columns()))
+
+
+def _purchase_keys(df: DataFrame) -> list[str]:
+    """The business key, led by its hash where the lines have one."""
+    return [PURCHASE, *BUSINESS_KEY] if PURCHASE in df.columns else list(BUSINESS_KEY)
+
+
 def keep_top(df: DataFrame, keys: list[Column | str], order: list[Column]) -> DataFrame:
     """Keep the first row of every group of ``keys`` under ``order``.
 
@@ -42,7 +54,7 @@ def dedup_keep_first(df: DataFrame, order: str = "row_seq") -> DataFrame:
     """
     cols = df.columns
     keyed = df.withColumn("_who", F.coalesce("clean_email", "raw_name"))
-    return keep_top(keyed, list(BUSINESS_KEY), [F.col(order).asc()]).select(*cols)
+    return keep_top(keyed, _purchase_keys(df), [F.col(order).asc()]).select(*cols)
 
 
 def most_complete_order() -> list[Column]:
@@ -55,8 +67,19 @@ def most_complete_order() -> list[Column]:
 
 
 def dedup_keep_most_complete(df: DataFrame, keys: tuple[str, ...] = ("order_id",)) -> DataFrame:
-    """Pass 2: one row per ``keys`` (nulls together), most complete then latest."""
-    return keep_top(df, list(keys), most_complete_order())
+    """Pass 2: one row per ``keys`` (nulls together), most complete then latest.
+
+    Lines of the first pass that have a purchase hash stay where they are: only what decides
+    between them is shuffled, and the winners are looked up in the buckets of their purchases.
+    """
+    if PURCHASE not in df.columns:
+        return keep_top(df, list(keys), most_complete_order())
+    given = [F.when(F.col(c).isNotNull(), True).alias(c) for c in ("clean_email", "clean_phone")]
+    winners = keep_top(df.select(*keys, "row_seq", PURCHASE, *given), list(keys), most_complete_order())
+    winners = winners.select(F.col(PURCHASE).alias("_purchase"), F.col("row_seq").alias("_winner"))
+    # As a range, row_seq is no join key, for which both sides would have to be shuffled.
+    same = (F.col(PURCHASE) == F.col("_purchase")) & F.col("row_seq").between(F.col("_winner"), F.col("_winner"))
+    return df.join(winners, same, "left_semi")
 
 
 def dedup_lineage(staged: DataFrame, after_pass_1: DataFrame | None = None,
@@ -72,8 +95,9 @@ def dedup_lineage(staged: DataFrame, after_pass_1: DataFrame | None = None,
     kept1 = after_pass_1 if after_pass_1 is not None else dedup_keep_first(staged)
     kept2 = after_pass_2 if after_pass_2 is not None else dedup_keep_most_complete(kept1)
 
-    lines = staged.select("row_seq", "order_id", *business_key_columns())
-    earliest = F.first(F.struct("row_seq", "order_id")).over(Window.partitionBy(*BUSINESS_KEY).orderBy("row_seq"))
+    keys = _purchase_keys(staged)
+    lines = staged.select("row_seq", "order_id", *keys[: -len(BUSINESS_KEY)], *business_key_columns())
+    earliest = F.first(F.struct("row_seq", "order_id")).over(Window.partitionBy(*keys).orderBy("row_seq"))
     pass1 = lines.withColumn("_kept", earliest).where("row_seq <> _kept.row_seq").select(
         F.col("row_seq").alias("removed_row_seq"),
         F.lit(1).cast("bigint").alias("pass"),

@@ -85,12 +85,13 @@ def run_stages(raw: DataFrame, ws: Workspace, write_all: bool = True) -> Stages:
 
 def run_passes(staged: DataFrame, ws: Workspace, write_all: bool = True) -> Stages:
     """Deduplicate staged lines and add their identity, as ``run_stages`` does."""
-    # Copies of a purchase agree in these columns, so the first pass finds them in one bucket.
-    staged = ws.save_grouped(staged, "staging_orders", ["product_key", "clean_order_date", "clean_quantity"])
+    # Copies of a purchase have one hash, so the first pass finds them in one bucket.
+    staged = ws.save_grouped(dedup.add_purchase_hash(staged), "staging_orders", [dedup.PURCHASE])
     p1 = dedup.dedup_keep_first(staged)
     if write_all:
-        p1 = ws.save(p1, "staging_orders_deduped")
-    p2 = dedup.dedup_keep_most_complete(p1)
+        p1 = ws.save_grouped(p1, "staging_orders_deduped", [dedup.PURCHASE])
+    # In the order of their ids, lines take less space.
+    p2 = dedup.dedup_keep_most_complete(p1).drop(dedup.PURCHASE).sortWithinPartitions("order_id")
     if write_all:
         p2 = ws.save(p2, "staging_final")
     ident = ws.save(add_identity_key(p2), "staging_with_identity")
