@@ -120,3 +120,14 @@ def test_second_pass_finds_final_lines_without_moving_whole_lines(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     lines, moved = plan.split("Exchange", 1)
     assert "clean_city" in lines and "clean_city" not in moved
+
+
+def test_usable_lines_are_stored_without_their_original_text(spark):
+    # Invented order lines: the second has no readable date.
+    line = ("1001", "Ann Example", "ann@shop.test", "2025550101", "Reno", "NV", "Desk Lamp", "Home", "5.00", "1", "2023-01-02", "Shipped")
+    bad = ("1002", *line[1:10], "someday", line[11])
+    ws = Workspace(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    found = pipeline.load_with_quarantine(spark.createDataFrame([(1, 1, *line), (2, 1, *bad)], EXPORT_ROWS_SCHEMA), ws)
+    assert {r.table_name: r.row_count for r in found.collect()} == {"customers": 1, "products": 1, "orders": 1, "order_items": 1, "quarantine": 1}
+    assert [(r.row_seq, r.order_id, r.order_date) for r in ws.load("dead_letters").collect()] == [(2, "1002", "someday")]
+    assert [r.row_seq for r in ws.load("marked_lines").where("original IS NOT NULL").collect()] == [2]
